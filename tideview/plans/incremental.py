@@ -1,0 +1,168 @@
+"""Incremental maintenance of the shipping view from batches of changes.
+
+State is the five tables' present rows, each with the ``seq`` that inserted
+it, plus one *tombstone* per deleted key: the largest DELETE position seen.
+Key-mode replay keeps an inserted row exactly when no later DELETE of its key
+exists, so applying a batch is order-free:
+
+* new tombstones = max(old, batch deletes) per key;
+* added rows   = batch inserts not already held (same ``seq``) that are
+  later than their key's new tombstone -- a late insert that an earlier-seen,
+  later-positioned delete already removed never appears;
+* removed rows = held rows older than a batch delete of their key.
+
+Redelivered lines and replayed batches therefore change nothing.  The
+*effective* change set of each table (added +1, removed -1) is exact even for
+logs that are not well formed, so the view's change follows from the delta
+rule of the counting method, summing over the six inputs in chain order::
+
+    dV = sum_i V(new_1, ..., new_(i-1), d_i, old_(i+1), ..., old_6)
+
+with the chain (supplier nation, supplier, customer nation, customer,
+orders, line items).  Each term starts from one small change set; its joins
+against the stored tables are equi-joins that the planner can broadcast from
+the change side when it is small.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tideview.functions.predicates import DEFAULT_NATIONS, nation_in, shipdate_between
+from tideview.functions.text import volume
+from tideview.schemas import DELETE_KEYS, TABLES, columns
+
+GROUP = ["supp_nation", "cust_nation", "l_shipdate"]
+
+
+@dataclass
+class TableChange:
+    rows: DataFrame  # present rows after the batch: seq + wire columns
+    tombstones: DataFrame  # delete key + del_seq
+    delta: DataFrame  # seq + wire columns + w (+1 added, -1 removed)
+
+
+def empty_rows(spark, table: str) -> DataFrame:
+    from tideview.schemas import struct_type
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("seq", T.LongType()), *struct_type(table).fields])
+    return spark.createDataFrame([], schema)
+
+
+def empty_tombstones(spark, table: str) -> DataFrame:
+    from tideview.schemas import struct_type
+    from pyspark.sql import types as T
+
+    fields = {f.name: f for f in struct_type(table).fields}
+    schema = T.StructType([fields[k] for k in DELETE_KEYS[table]] + [T.StructField("del_seq", T.LongType())])
+    return spark.createDataFrame([], schema)
+
+
+def apply_table(rows: DataFrame, tombstones: DataFrame, batch: DataFrame, table: str) -> TableChange:
+    """Apply one batch of decoded changes (``seq``, ``weight``, wire columns) to a table."""
+    keys = DELETE_KEYS[table]
+    cols = columns(table)
+    batch = batch.dropDuplicates(["seq"])
+    batch_del = batch.where(F.col("weight") < 0).groupBy(*keys).agg(F.max("seq").alias("del_seq"))
+    new_tombs = tombstones.unionByName(batch_del).groupBy(*keys).agg(F.max("del_seq").alias("del_seq"))
+    inserts = batch.where(F.col("weight") > 0).select("seq", *cols)
+    fresh = inserts.join(rows.select("seq"), "seq", "left_anti")
+    added = (
+        fresh.join(new_tombs, keys, "left")
+        .where(F.col("del_seq").isNull() | (F.col("seq") > F.col("del_seq")))
+        .select("seq", *cols)
+    )
+    hit = rows.join(batch_del, keys, "left")
+    removed = hit.where(F.col("del_seq").isNotNull() & (F.col("seq") < F.col("del_seq"))).select("seq", *cols)
+    kept = hit.where(F.col("del_seq").isNull() | (F.col("seq") > F.col("del_seq"))).select("seq", *cols)
+    new_rows = kept.unionByName(added)
+    delta = added.withColumn("w", F.lit(1)).unionByName(removed.withColumn("w", F.lit(-1)))
+    return TableChange(new_rows, new_tombs, delta)
+
+
+# --- the view over weighted relations ----------------------------------------
+
+
+def _relations(tables: dict[str, DataFrame], nations) -> dict[str, DataFrame]:
+    """The view's inputs, filtered and pruned, each with a weight column ``w``."""
+    def w(df: DataFrame) -> DataFrame:
+        return df if "w" in df.columns else df.withColumn("w", F.lit(1))
+
+    nation = w(tables["nation"]).where(nation_in("n_name", nations))
+    return {
+        "n1": nation.select(F.col("n_nationkey").alias("s_nationkey"), F.col("n_name").alias("supp_nation"), F.col("w").alias("w_n1")),
+        "supplier": w(tables["supplier"]).select("s_suppkey", "s_nationkey", F.col("w").alias("w_s")),
+        "n2": nation.select(F.col("n_nationkey").alias("c_nationkey"), F.col("n_name").alias("cust_nation"), F.col("w").alias("w_n2")),
+        "customer": w(tables["customer"]).select("c_custkey", "c_nationkey", F.col("w").alias("w_c")),
+        "orders": w(tables["orders"]).select("o_orderkey", "o_custkey", F.col("w").alias("w_o")),
+        "lineitem": w(tables["lineitem"]).where(shipdate_between()).select(
+            "l_orderkey", "l_suppkey", "l_shipdate", volume().alias("volume"), F.col("w").alias("w_l")
+        ),
+    }
+
+
+CHAIN = ("n1", "supplier", "n2", "customer", "orders", "lineitem")
+
+
+def weighted_view(r: dict[str, DataFrame]) -> DataFrame:
+    """Group sums of ``w * volume`` and ``w`` over the six-way join of weighted inputs."""
+    sn = r["supplier"].join(r["n1"], "s_nationkey").drop("s_nationkey")
+    cn = r["customer"].join(r["n2"], "c_nationkey").drop("c_nationkey")
+    ocn = r["orders"].join(cn, F.col("o_custkey") == F.col("c_custkey"))
+    j = (
+        r["lineitem"]
+        .join(sn, F.col("l_suppkey") == F.col("s_suppkey"))
+        .join(ocn, F.col("l_orderkey") == F.col("o_orderkey"))
+        .where(F.col("supp_nation") != F.col("cust_nation"))
+    )
+    weight = F.col("w_l") * F.col("w_s") * F.col("w_n1") * F.col("w_o") * F.col("w_c") * F.col("w_n2")
+    return j.groupBy(*GROUP).agg(
+        F.sum(weight * F.col("volume")).cast("decimal(38,4)").alias("volume"),
+        F.sum(weight).cast("long").alias("cnt"),
+    )
+
+
+def view_delta(
+    old: dict[str, DataFrame],
+    new: dict[str, DataFrame],
+    delta: dict[str, DataFrame],
+    changed: set[str],
+    nations=DEFAULT_NATIONS,
+) -> DataFrame | None:
+    """The change of the view for the given effective changes (None when nothing changed)."""
+    r_old, r_new, r_d = _relations(old, nations), _relations(new, nations), _relations(delta, nations)
+    source = {"n1": "nation", "n2": "nation"}
+    terms = []
+    for i, name in enumerate(CHAIN):
+        if source.get(name, name) not in changed:
+            continue
+        rel = {n: (r_new[n] if j < i else r_d[n] if j == i else r_old[n]) for j, n in enumerate(CHAIN)}
+        terms.append(weighted_view(rel))
+    if not terms:
+        return None
+    out = terms[0]
+    for t in terms[1:]:
+        out = out.unionByName(t)
+    return (
+        out.groupBy(*GROUP)
+        .agg(F.sum("volume").cast("decimal(38,4)").alias("volume"), F.sum("cnt").cast("long").alias("cnt"))
+        .where((F.col("volume") != 0) | (F.col("cnt") != 0))
+    )
+
+
+def merge_view(view: DataFrame, dview: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New view (groups with cnt != 0) and the change feed: new totals of touched groups."""
+    both = view.select(*GROUP, "volume", "cnt").unionByName(dview.select(*GROUP, "volume", "cnt"))
+    totals = both.groupBy(*GROUP).agg(
+        F.sum("volume").cast("decimal(38,4)").alias("volume"), F.sum("cnt").cast("long").alias("cnt")
+    )
+    feed = totals.join(dview.select(*GROUP), GROUP, "left_semi")
+    return totals.where(F.col("cnt") != 0), feed
+
+
+def table_names() -> tuple[str, ...]:
+    return TABLES
