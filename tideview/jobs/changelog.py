@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideview.functions import duckdb_sql as dsql
 from tideview.operators.scan import DEFAULT_BUCKET_WIDTH, number_rows, running_max
+from tideview.schemas import TABLES
 from tideview.sources import changelog as cl
 
 # One hour, in seconds: producer times further behind are reported as late.
@@ -115,3 +117,38 @@ def late_lines(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.unix_micros("_latest_before") - F.unix_micros("logged_at") > F.lit(LATE_AFTER_SECONDS * 1_000_000))
         .select("seq", "logged_at", "behind_seconds")
     )
+
+
+# --- the same results stated in SQL over the stored log ------------------------
+
+CHANGELOG_SCAN_SQL = (
+    "SELECT seq, any_value(feed) AS feed, any_value(line) AS line, any_value(logged_at) AS logged_at "
+    "FROM change_log GROUP BY seq"
+)
+CHANGELOG_SEQUENCE_SQL = (
+    "SELECT seq, row_number() OVER (ORDER BY seq) - 1 AS position, to_timestamp(0) AS event_time "
+    "FROM (SELECT DISTINCT seq FROM change_log)"
+)
+CHANGELOG_PARSE_SQL = f"WITH {dsql.CHECKED_CHANGES_CTE} SELECT seq, op, table_name, f AS fields FROM split"
+CHANGELOG_VALIDATE_SQL = (
+    f"WITH {dsql.CHECKED_CHANGES_CTE} SELECT seq, op, table_name, "
+    "CAST(CASE WHEN op = 'INSERT' THEN 1 ELSE -1 END AS INTEGER) AS weight FROM checked WHERE reason IS NULL"
+)
+CHANGELOG_REJECTS_SQL = f"WITH {dsql.CHECKED_CHANGES_CTE} SELECT seq, line, reason FROM checked WHERE reason IS NOT NULL"
+CHANGELOG_ROUTE_SQL = (
+    f"WITH {dsql.CHECKED_CHANGES_CTE} SELECT table_name, op, count(*) AS changes "
+    "FROM checked WHERE reason IS NULL GROUP BY ALL"
+)
+DECODE_SQL = {t: dsql.decoded_sql(t).replace(" AS weight,", "::INTEGER AS weight,", 1) for t in TABLES}
+NATION_ROLES_SQL = (
+    f"WITH {dsql.CHECKED_CHANGES_CTE}, d AS ({dsql.decode_select('nation')}) "
+    "SELECT r.role, d.seq, CAST(d.weight AS INTEGER) AS weight, d.n_nationkey, d.n_name "
+    "FROM d, (VALUES ('supplier'), ('customer')) r(role)"
+)
+REDELIVERED_LINES_SQL = "SELECT seq, count(*) AS copies FROM change_log GROUP BY seq HAVING count(*) > 1"
+LATE_LINES_SQL = (
+    "SELECT seq, logged_at, (epoch_us(m) - epoch_us(logged_at)) // 1000000 AS behind_seconds FROM ("
+    " SELECT seq, logged_at, max(logged_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m"
+    " FROM (SELECT seq, any_value(logged_at) AS logged_at FROM change_log GROUP BY seq) WHERE logged_at IS NOT NULL)"
+    f" WHERE epoch_us(m) - epoch_us(logged_at) > {LATE_AFTER_SECONDS * 1_000_000}"
+)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tideview.functions import duckdb_sql as dsql
 from tideview.operators.sketches import approx_distinct, heavy_hitters
 from tideview.plans import replay as rp
 from tideview.sources.tables import read_base_tables
@@ -150,3 +151,39 @@ def live_rows(spark: SparkSession, folder: str) -> DataFrame:
 def waiting_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Base line items held back because a referenced row is missing."""
     return waiting(read_base_tables(spark, folder))
+
+
+# --- the same results stated in SQL over the stored tables ----------------------
+
+TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in BASE_NAMES.values()
+)
+HOT_JOIN_KEYS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY rows DESC, l_suppkey) AS INTEGER) AS rank, l_suppkey, rows, "
+    "rows / (SELECT count(*) FROM base_lineitem) AS share FROM "
+    "(SELECT l_suppkey, count(*) AS rows FROM base_lineitem GROUP BY l_suppkey) "
+    f"ORDER BY rows DESC, l_suppkey LIMIT {TOP_KEYS}"
+)
+LINENUMBER_COLLISIONS_SQL = (
+    "SELECT l_orderkey, l_linenumber, count(*) AS rows, count(DISTINCT l_partkey) AS parts "
+    "FROM base_lineitem GROUP BY ALL HAVING count(DISTINCT l_partkey) > 1"
+)
+MISSING_REFERENCES_SQL = " UNION ALL ".join(
+    f"SELECT '{edge}' AS edge, CAST({fk} AS BIGINT) AS missing_key, count(*) AS waiting_rows FROM base_{child} "
+    f"WHERE {fk} NOT IN (SELECT {pk} FROM base_{parent}) GROUP BY {fk}"
+    for edge, child, fk, parent, pk in (
+        ("lineitem.l_suppkey", "lineitem", "l_suppkey", "supplier", "s_suppkey"),
+        ("lineitem.l_orderkey", "lineitem", "l_orderkey", "orders", "o_orderkey"),
+        ("orders.o_custkey", "orders", "o_custkey", "customer", "c_custkey"),
+        ("supplier.s_nationkey", "supplier", "s_nationkey", "nation", "n_nationkey"),
+        ("customer.c_nationkey", "customer", "c_nationkey", "nation", "n_nationkey"),
+    )
+)
+_LIVE = (
+    "EXISTS (SELECT 1 FROM supplier s JOIN nation n ON s.s_nationkey = n.n_nationkey WHERE s.s_suppkey = l.l_suppkey) "
+    "AND EXISTS (SELECT 1 FROM orders o JOIN customer c ON o.o_custkey = c.c_custkey "
+    "JOIN nation n ON c.c_nationkey = n.n_nationkey WHERE o.o_orderkey = l.l_orderkey)"
+)
+LIVE_ROWS_SQL = dsql.over_base(f"SELECT l.* FROM lineitem l WHERE {_LIVE}")
+WAITING_ROWS_SQL = dsql.over_base(f"SELECT l.* FROM lineitem l WHERE NOT ({_LIVE})")
+STREAM_WAITING_ROWS_SQL = dsql.over_replayed(f"SELECT l.* FROM lineitem l WHERE NOT ({_LIVE})")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideview.functions import duckdb_sql as dsql
 from tideview.functions.text import change_line, row_text, volume, volume_text
 from tideview.jobs.changelog import load
 from tideview.operators.replay import held_before, previous_change
@@ -308,3 +309,111 @@ def price_corrections(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+
+
+# --- the same results stated in SQL over the stored tables ----------------------
+
+
+def _counts_sql(names: dict[str, str], with_columns: bool = False) -> str:
+    parts = []
+    for label, table in names.items():
+        extra = f", CAST({len(columns(table))} AS INTEGER) AS column_count" if with_columns else ""
+        parts.append(f"SELECT '{label}' AS table_name{extra}, count(*) AS row_count FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+_VIEW = shipping.shipping_sql()
+REPLAY_CHANGELOG_SQL = dsql.over_replayed(_counts_sql({t: t for t in TABLES}))
+SNAPSHOT_WRITE_SQL = dsql.over_replayed(_counts_sql({t: t for t in TABLES}, with_columns=True))
+CHANGELOG_SHIPPING_CSV_SQL = dsql.over_replayed(_VIEW)
+RESULT_CSV_SQL = dsql.over_base(_VIEW)
+RESULT_LINES_SQL = dsql.over_replayed(
+    "SELECT '|' || supp_nation || '|' || cust_nation || '|' || strftime(l_shipdate, '%Y-%m-%d') || '|' "
+    f"|| CAST(volume AS VARCHAR) || '|' AS line FROM ({_VIEW})"
+)
+CUSTOM_JOIN_CHAIN_SQL = dsql.over_replayed(
+    "SELECT n.n_name AS cust_nation, count(*) AS orders, CAST(sum(o.o_totalprice) AS DECIMAL(38,2)) AS total "
+    "FROM orders o JOIN customer c ON o.o_custkey = c.c_custkey JOIN nation n ON c.c_nationkey = n.n_nationkey "
+    "GROUP BY n.n_name"
+)
+GROUP_MEMBERS_SQL = dsql.over_replayed(
+    f"SELECT supp_nation, cust_nation, l_shipdate, l_orderkey, l_partkey, l_suppkey, l_linenumber, l_extendedprice, "
+    f"l_discount, count(*) AS joined_rows FROM ({shipping.JOINED_ROWS_SQL}) "
+    "WHERE supp_nation IN ('FRANCE', 'GERMANY') AND cust_nation IN ('FRANCE', 'GERMANY') "
+    "AND supp_nation <> cust_nation AND l_shipdate BETWEEN DATE '1995-01-01' AND DATE '1996-12-31' GROUP BY ALL"
+)
+SHIPPING_VOLUME_ROW_MODE_SQL = dsql.over_row_mode(_VIEW)
+APPLY_BY_KEY_SQL = dsql.replayed_sql("lineitem")
+APPLY_BY_ROW_SQL = dsql.over_row_mode("SELECT * FROM lineitem")
+
+
+def _merged_sql(table: str) -> str:
+    keys = DELETE_KEYS[table]
+    match = " AND ".join(f"d.{k} = b.{k}" for k in keys)
+    cols = ", ".join(columns(table))
+    return (
+        f"SELECT {cols} FROM base_{table} b WHERE NOT EXISTS "
+        f"(SELECT 1 FROM d_{table} d WHERE d.weight = -1 AND {match}) "
+        f"UNION ALL SELECT {cols} FROM {table}"
+    )
+
+
+MERGED_LINEITEM_SQL = dsql.over_replayed(_merged_sql("lineitem"))
+MERGE_CHANGELOG_INTO_BASE_SQL = dsql.over_replayed(
+    " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM ({_merged_sql(t)})" for t in TABLES)
+)
+COMPACT_CHANGELOG_SQL = dsql.over_replayed(
+    " UNION ALL ".join(f"SELECT '{t}' AS table_name, 'INSERT|{t}|' || {dsql.render_sql(t)} AS line FROM {t}" for t in TABLES)
+)
+
+
+def _effective_sql(table: str) -> str:
+    keys = DELETE_KEYS[table]
+    match = " AND ".join(f"d.{k} = i.{k}" for k in keys)
+    return (
+        f"SELECT '{table}' AS table_name, i.seq AS start_seq, "
+        f"(SELECT min(d.seq) FROM d_{table} d WHERE d.weight = -1 AND {match} AND d.seq > i.seq) AS end_seq, "
+        f"regexp_replace({dsql.render_sql(table, 'i')}, '\\|$', '') AS row FROM d_{table} i WHERE i.weight = 1"
+    )
+
+
+EFFECTIVE_CHANGES_SQL = dsql.over_replayed(" UNION ALL ".join(_effective_sql(t) for t in TABLES))
+DUPLICATE_INSERTS_SQL = (
+    f"WITH {dsql.HELD_BEFORE_CTE} SELECT seq, table_name, present_rows, same_rows > 0 AS same_row "
+    "FROM held WHERE weight = 1 AND present_rows > 0"
+)
+ABSENT_DELETES_SQL = f"WITH {dsql.HELD_BEFORE_CTE} SELECT seq, table_name FROM held WHERE weight = -1 AND present_rows = 0"
+DELETE_MISMATCHES_SQL = (
+    f"WITH {dsql.HELD_BEFORE_CTE} SELECT seq, table_name, present_rows AS removed_rows "
+    "FROM held WHERE weight = -1 AND present_rows > 0 AND same_rows = 0"
+)
+CHANGELOG_WELL_FORMED_SQL = (
+    f"WITH {dsql.HELD_BEFORE_CTE}, names AS (SELECT * FROM (VALUES "
+    + ", ".join(f"('{t}')" for t in TABLES)
+    + ") v(table_name)), agg AS (SELECT table_name, "
+    "count(*) FILTER (WHERE weight = 1) AS inserts, count(*) FILTER (WHERE weight = -1) AS deletes, "
+    "count(*) FILTER (WHERE weight = 1 AND present_rows > 0) AS repeated_inserts, "
+    "count(*) FILTER (WHERE weight = -1 AND present_rows = 0) AS absent_deletes, "
+    "count(*) FILTER (WHERE weight = -1 AND present_rows > 0 AND same_rows = 0) AS mismatched_deletes "
+    "FROM held GROUP BY table_name) "
+    "SELECT n.table_name, coalesce(inserts, 0) AS inserts, coalesce(deletes, 0) AS deletes, "
+    "coalesce(repeated_inserts, 0) AS repeated_inserts, coalesce(absent_deletes, 0) AS absent_deletes, "
+    "coalesce(mismatched_deletes, 0) AS mismatched_deletes, "
+    "coalesce(repeated_inserts, 0) + coalesce(absent_deletes, 0) + coalesce(mismatched_deletes, 0) = 0 AS well_formed "
+    "FROM names n LEFT JOIN agg USING (table_name)"
+)
+FOREIGN_KEY_MOVES_SQL = dsql.over_replayed(
+    " UNION ALL ".join(
+        f"SELECT seq, '{t}' AS table_name, {k} AS key, old_nationkey, {n} AS new_nationkey FROM ("
+        f"SELECT seq, weight, {k}, {n}, lag({n}) OVER (PARTITION BY {k} ORDER BY seq) AS old_nationkey FROM d_{t}) "
+        f"WHERE weight = 1 AND old_nationkey IS NOT NULL AND old_nationkey <> {n}"
+        for t, k, n in (("supplier", "s_suppkey", "s_nationkey"), ("customer", "c_custkey", "c_nationkey"))
+    )
+)
+PRICE_CORRECTIONS_SQL = dsql.over_replayed(
+    "SELECT seq, l_orderkey, l_partkey, CAST(pp * (1 - pd) AS DECIMAL(38,4)) AS old_volume, "
+    "CAST(l_extendedprice * (1 - l_discount) AS DECIMAL(38,4)) AS new_volume FROM ("
+    "SELECT *, lag(weight) OVER w AS pw, lag(l_extendedprice) OVER w AS pp, lag(l_discount) OVER w AS pd "
+    "FROM d_lineitem WINDOW w AS (PARTITION BY l_orderkey, l_partkey ORDER BY seq)) "
+    "WHERE weight = 1 AND pw = -1 AND (pp <> l_extendedprice OR pd <> l_discount)"
+)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideview.functions.duckdb_sql import over_base
 from tideview.functions.predicates import shipdate_between
 from tideview.plans import shipping
 from tideview.sources.tables import read_base_tables, read_star_tables
@@ -73,3 +74,28 @@ def project_volume(spark: SparkSession, folder: str) -> DataFrame:
 
     items = read_base_tables(spark, folder)["lineitem"]
     return items.select("l_orderkey", "l_partkey", "l_suppkey", "l_shipdate", volume().alias("volume"))
+
+
+# --- the same results stated in SQL over the stored tables --------------------
+
+SHIPPING_VOLUME_SQL = over_base(shipping.shipping_sql())
+SHIPPING_VOLUME_STAR_SQL = shipping.shipping_sql(nations=STAR_NATIONS, money_cast=True)
+SHIPPING_VOLUME_OPEN_BOUNDS_SQL = over_base(shipping.shipping_sql(bounds="open"))
+SHIPPING_VOLUME_BY_YEAR_SQL = over_base(shipping.shipping_sql(grain="year"))
+SHIPPING_VOLUME_ALL_PAIRS_SQL = over_base(shipping.shipping_sql(nations=None, grain="year"))
+SHIPPING_VOLUME_AIR_SQL = over_base(shipping.shipping_sql(item_predicate="l.l_shipmode = 'AIR'"))
+JOIN_SNAPSHOT_SQL = over_base(shipping.JOINED_ROWS_SQL)
+FILTER_NATION_PAIR_SQL = over_base(
+    f"SELECT * FROM ({shipping.JOINED_ROWS_SQL}) WHERE supp_nation IN ('FRANCE', 'GERMANY') "
+    "AND cust_nation IN ('FRANCE', 'GERMANY') AND supp_nation <> cust_nation"
+)
+FILTER_SHIPDATE_CLOSED_SQL = (
+    "SELECT * FROM base_lineitem WHERE l_shipdate >= DATE '1995-01-01' AND l_shipdate <= DATE '1996-12-31'"
+)
+FILTER_SHIPDATE_OPEN_SQL = (
+    "SELECT * FROM base_lineitem WHERE l_shipdate > DATE '1995-01-01' AND l_shipdate < DATE '1996-12-31'"
+)
+PROJECT_VOLUME_SQL = (
+    "SELECT l_orderkey, l_partkey, l_suppkey, l_shipdate, "
+    "CAST(l_extendedprice * (1 - l_discount) AS DECIMAL(38,4)) AS volume FROM base_lineitem"
+)

@@ -133,24 +133,42 @@ def shipping_volume(
     return aggregate_volume(joined, grain)
 
 
-# The view stated in SQL over tables named nation, supplier, customer, orders
-# and lineitem; used as an independent check of the DataFrame plan.
-SHIPPING_VOLUME_SQL = """
-SELECT n1.n_name AS supp_nation,
-       n2.n_name AS cust_nation,
-       l.l_shipdate AS l_shipdate,
-       CAST(sum(l.l_extendedprice * (1 - l.l_discount)) AS DECIMAL(38,4)) AS volume,
-       CAST(count(*) AS BIGINT) AS cnt
-FROM supplier s, lineitem l, orders o, customer c, nation n1, nation n2
-WHERE s.s_suppkey = l.l_suppkey
-  AND o.o_orderkey = l.l_orderkey
-  AND c.c_custkey = o.o_custkey
-  AND s.s_nationkey = n1.n_nationkey
-  AND c.c_nationkey = n2.n_nationkey
-  AND n1.n_name IN ('FRANCE', 'GERMANY')
-  AND n2.n_name IN ('FRANCE', 'GERMANY')
-  AND n1.n_name <> n2.n_name
-  AND l.l_shipdate >= DATE '1995-01-01'
-  AND l.l_shipdate <= DATE '1996-12-31'
-GROUP BY n1.n_name, n2.n_name, l.l_shipdate
-"""
+def shipping_sql(
+    nations: tuple[str, ...] | None = DEFAULT_NATIONS,
+    bounds: str = "closed",
+    grain: str = "day",
+    item_predicate: str | None = None,
+    money_cast: bool = False,
+) -> str:
+    """The view in SQL over tables named nation, supplier, customer, orders, lineitem."""
+    price = "CAST(l.l_extendedprice AS DECIMAL(15,2))" if money_cast else "l.l_extendedprice"
+    discount = "CAST(l.l_discount AS DECIMAL(15,2))" if money_cast else "l.l_discount"
+    ship = "CAST(l.l_shipdate AS DATE)" if money_cast else "l.l_shipdate"
+    lo, hi = (">=", "<=") if bounds == "closed" else (">", "<")
+    period = f"{ship} AS l_shipdate" if grain == "day" else f"CAST(year({ship}) AS INTEGER) AS l_year"
+    where = [
+        "s.s_suppkey = l.l_suppkey", "o.o_orderkey = l.l_orderkey", "c.c_custkey = o.o_custkey",
+        "s.s_nationkey = n1.n_nationkey", "c.c_nationkey = n2.n_nationkey", "n1.n_name <> n2.n_name",
+        f"{ship} {lo} DATE '1995-01-01'", f"{ship} {hi} DATE '1996-12-31'",
+    ]
+    if nations is not None:
+        names = ", ".join(f"'{n}'" for n in nations)
+        where += [f"n1.n_name IN ({names})", f"n2.n_name IN ({names})"]
+    if item_predicate:
+        where.append(item_predicate)
+    return (
+        f"SELECT n1.n_name AS supp_nation, n2.n_name AS cust_nation, {period}, "
+        f"CAST(sum({price} * (1 - {discount})) AS DECIMAL(38,4)) AS volume, CAST(count(*) AS BIGINT) AS cnt "
+        f"FROM supplier s, lineitem l, orders o, customer c, nation n1, nation n2 "
+        f"WHERE {' AND '.join(where)} GROUP BY ALL"
+    )
+
+
+# Joined rows of the six-way join (no filters), in SQL.
+JOINED_ROWS_SQL = (
+    "SELECT l.l_orderkey, l.l_partkey, l.l_linenumber, l.l_suppkey, o.o_custkey, n1.n_name AS supp_nation, "
+    "n2.n_name AS cust_nation, l.l_shipdate, l.l_extendedprice, l.l_discount "
+    "FROM lineitem l JOIN supplier s ON s.s_suppkey = l.l_suppkey JOIN nation n1 ON s.s_nationkey = n1.n_nationkey "
+    "JOIN orders o ON o.o_orderkey = l.l_orderkey JOIN customer c ON c.c_custkey = o.o_custkey "
+    "JOIN nation n2 ON c.c_nationkey = n2.n_nationkey"
+)
