@@ -96,3 +96,9 @@ def epoch_views(spark: SparkSession, folder: str) -> DataFrame:
     return views.select(
         F.col("epoch").cast("int"), "supp_nation", "cust_nation", "l_shipdate", "volume", "cnt"
     )
+
+
+def stream_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The streamed view's change feed: new totals of every group each micro-batch touched."""
+    feed = _streamed(spark, folder, "stream-feed").feed()
+    return feed.select(F.col("batch").cast("long"), "supp_nation", "cust_nation", "l_shipdate", "volume", "cnt")

@@ -38,6 +38,7 @@ class ViewMaintainer:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keep_history = keep_history
+        self._cached: dict | None = None
 
     # --- stored state ----------------------------------------------------
 
@@ -48,36 +49,52 @@ class ViewMaintainer:
         except AnalysisException:
             return None
 
+    def _manifest(self) -> dict | None:
+        """The last committed version's record: version, batch id and table folders."""
+        if self._cached is not None:
+            return self._cached
+        commits = self._read_optional(f"{self.root}/commits/*", "json")
+        if commits is None or "version" not in commits.columns:
+            return None
+        row = commits.orderBy(F.desc("version")).first()
+        self._cached = None if row is None else row.asDict()
+        return self._cached
+
     def last_commit(self) -> tuple[int, int]:
         """(version, batch id) of the last committed version; (-1, -1) before any."""
-        commits = self._read_optional(f"{self.root}/commits/*", "json")
-        if commits is None:
-            return -1, -1
-        row = commits.agg(F.max("version").alias("v"), F.max("batch_id").alias("b")).first()
-        if row is None or row["v"] is None:
-            return -1, -1
-        return int(row["v"]), int(row["b"])
+        m = self._manifest()
+        return (-1, -1) if m is None else (int(m["version"]), int(m["batch_id"]))
 
     def _state_path(self, version: int) -> str:
         return f"{self.root}/state/v{version}"
 
+    def _paths(self, version: int | None = None) -> dict | None:
+        m = self._manifest()
+        if m is None:
+            return None
+        if version is None or version == m["version"]:
+            return m
+        rows = self.spark.read.json(f"{self.root}/commits/v{version}").first()
+        return rows.asDict()
+
     def tables(self, version: int | None = None) -> dict[str, DataFrame]:
         """Present rows of the five tables (seq + wire columns) at a version."""
-        v = self.last_commit()[0] if version is None else version
-        if v < 0:
+        paths = None if version is not None and version < 0 else self._paths(version)
+        if paths is None:
             return {t: inc.empty_rows(self.spark, t) for t in TABLES}
-        return {t: self.spark.read.parquet(f"{self._state_path(v)}/rows_{t}") for t in TABLES}
+        return {t: self.spark.read.parquet(paths[f"rows_{t}"]) for t in TABLES}
 
     def tombstones(self, version: int) -> dict[str, DataFrame]:
-        if version < 0:
+        paths = None if version < 0 else self._paths(version)
+        if paths is None:
             return {t: inc.empty_tombstones(self.spark, t) for t in TABLES}
-        return {t: self.spark.read.parquet(f"{self._state_path(version)}/tomb_{t}") for t in TABLES}
+        return {t: self.spark.read.parquet(paths[f"tomb_{t}"]) for t in TABLES}
 
     def view(self, version: int | None = None) -> DataFrame:
-        v = self.last_commit()[0] if version is None else version
-        if v < 0:
+        paths = None if version is not None and version < 0 else self._paths(version)
+        if paths is None:
             return self.spark.createDataFrame([], VIEW_DDL)
-        return self.spark.read.parquet(f"{self._state_path(v)}/view")
+        return self.spark.read.parquet(paths["view"])
 
     def feed(self) -> DataFrame:
         df = self._read_optional(f"{self.root}/feed")
@@ -115,16 +132,26 @@ class ViewMaintainer:
         stored = cl.ChangeLog(None, valid=valid)
 
         old_rows, old_tombs = self.tables(version), self.tombstones(version)
+        previous = self._paths(version) if version >= 0 else None
+        touched = {r["table_name"] for r in valid.select("table_name").distinct().collect()}
+        record: dict = {"version": new_v, "batch_id": batch_id}
         changed: set[str] = set()
+        deltas: dict[str, DataFrame] = {}
         for t in TABLES:
+            if t not in touched and previous is not None:
+                # No change to this table: the new version shares its folders.
+                record[f"rows_{t}"], record[f"tomb_{t}"] = previous[f"rows_{t}"], previous[f"tomb_{t}"]
+                deltas[t] = inc.empty_rows(spark, t).withColumn("w", F.lit(1))
+                continue
             step = inc.apply_table(old_rows[t], old_tombs[t], stored.decoded(t), t)
-            step.rows.write.mode("overwrite").parquet(f"{out}/rows_{t}")
-            step.tombstones.write.mode("overwrite").parquet(f"{out}/tomb_{t}")
+            record[f"rows_{t}"], record[f"tomb_{t}"] = f"{out}/rows_{t}", f"{out}/tomb_{t}"
+            step.rows.write.mode("overwrite").parquet(record[f"rows_{t}"])
+            step.tombstones.write.mode("overwrite").parquet(record[f"tomb_{t}"])
             step.delta.write.mode("overwrite").parquet(f"{out}/delta_{t}")
-            if not spark.read.parquet(f"{out}/delta_{t}").isEmpty():
+            deltas[t] = spark.read.parquet(f"{out}/delta_{t}")
+            if t in touched:
                 changed.add(t)
-        new_rows = {t: spark.read.parquet(f"{out}/rows_{t}") for t in TABLES}
-        deltas = {t: spark.read.parquet(f"{out}/delta_{t}") for t in TABLES}
+        new_rows = {t: spark.read.parquet(record[f"rows_{t}"]) for t in TABLES}
 
         dview = inc.view_delta(old_rows, new_rows, deltas, changed)
         old_view = self.view(version)
@@ -132,15 +159,18 @@ class ViewMaintainer:
             new_view, feed = old_view, old_view.limit(0)
         else:
             new_view, feed = inc.merge_view(old_view, dview)
-        new_view.write.mode("overwrite").parquet(f"{out}/view")
+        record["view"] = f"{out}/view"
+        new_view.write.mode("overwrite").parquet(record["view"])
         feed.write.mode("overwrite").parquet(f"{self.root}/feed/batch={batch_id}")
 
         if self.keep_history:
             self._write_history(new_v)
 
-        spark.createDataFrame([(new_v, batch_id)], "version int, batch_id long").write.mode("overwrite").json(
-            f"{self.root}/commits/v{new_v}"
-        )
+        fields = ", ".join(f"{k} string" for k in record if k not in ("version", "batch_id"))
+        spark.createDataFrame([tuple(record.values())], f"version int, batch_id long, {fields}").coalesce(1).write.mode(
+            "overwrite"
+        ).json(f"{self.root}/commits/v{new_v}")
+        self._cached = record
 
     def _write_history(self, version: int) -> None:
         """Recompute the per-position history of the view from all applied changes.
