@@ -8,7 +8,8 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-# Made up for the tests: the reference's base case, with free text replaced
+# Made up for the tests: a base log of two nations, an order, a supplier, a
+# customer and two line items, with free text replaced
 # by placeholders.  Two items of one order share a line number.
 BASE_LOG = [
     "INSERT|nation|7|GERMANY|3|note|",

@@ -1,4 +1,4 @@
-"""The view after small hand-made logs: the three golden cases and edge cases."""
+"""The view after small hand-made logs: inserts, deletes, cascades and edge cases."""
 
 from decimal import Decimal
 

@@ -1,6 +1,6 @@
 """The shipping view's join chain over signed change sets.
 
-The chain has the reference shape: supplier with its nation, line items with
+The chain has a bushy shape: supplier with its nation, line items with
 that branch; customer with its nation, orders with that branch; then the two
 branches on the order key with the nation-pair filter.  Every output row
 names the change (``*_seq``) each side came from.
