@@ -4,13 +4,16 @@
 ``tideview.plans.incremental``) and stores everything it keeps under one
 folder on shared storage:
 
-* ``state/v<n>/``  -- the five tables' present rows, their tombstones, the
-  view and the batch's effective changes, one folder per committed version;
-* ``feed/batch=<id>``   -- the change feed: new totals of every group the
+* ``lines/batch=<id>/status=valid|rejected`` -- the batch's parsed lines:
+  valid changes and the quarantine, each position read back once;
+* ``state/v<n>/tables/kind=rows|tomb|delta/table_name=<t>`` -- present rows,
+  tombstones and effective changes of the tables the batch changed (a table
+  the batch did not touch keeps its folders from the previous version);
+* ``state/v<n>/view`` -- the view;
+* ``feed/batch=<id>`` -- the change feed: new totals of every group the
   batch touched, cnt 0 included;
-* ``quarantine/batch=<id>`` -- rejected lines, each position once;
-* ``changes/batch=<id>`` -- the batch's valid changes (for history jobs);
-* ``commits/v<n>``  -- written last; a version exists only once committed.
+* ``commits/v<n>`` -- written last, naming every folder of the version; a
+  version exists only once committed.
 
 A batch whose id is already committed is skipped, so a micro-batch replayed
 after a failure changes nothing; outputs of an uncommitted batch are simply
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideview.plans import incremental as inc
-from tideview.schemas import CHANGE_LOG_SCHEMA, TABLES, columns
+from tideview.schemas import CHANGE_LOG_SCHEMA, DELETE_KEYS, TABLES, columns
 from tideview.sources import changelog as cl
 
 GROUP = inc.GROUP
@@ -82,13 +85,15 @@ class ViewMaintainer:
         paths = None if version is not None and version < 0 else self._paths(version)
         if paths is None:
             return {t: inc.empty_rows(self.spark, t) for t in TABLES}
-        return {t: self.spark.read.parquet(paths[f"rows_{t}"]) for t in TABLES}
+        return {t: self.spark.read.parquet(paths[f"rows_{t}"]).select("seq", *columns(t)) for t in TABLES}
 
     def tombstones(self, version: int) -> dict[str, DataFrame]:
         paths = None if version < 0 else self._paths(version)
         if paths is None:
             return {t: inc.empty_tombstones(self.spark, t) for t in TABLES}
-        return {t: self.spark.read.parquet(paths[f"tomb_{t}"]) for t in TABLES}
+        return {
+            t: self.spark.read.parquet(paths[f"tomb_{t}"]).select(*DELETE_KEYS[t], "del_seq") for t in TABLES
+        }
 
     def view(self, version: int | None = None) -> DataFrame:
         paths = None if version is not None and version < 0 else self._paths(version)
@@ -102,20 +107,32 @@ class ViewMaintainer:
 
     def quarantine(self) -> DataFrame:
         """Rejected lines of all committed batches, each position once."""
-        df = self._read_optional(f"{self.root}/quarantine")
+        df = self._read_optional(f"{self.root}/lines")
         if df is None:
             return self.spark.createDataFrame([], "seq bigint, line string, reason string")
-        return df.select("seq", "line", "reason").dropDuplicates(["seq"])
+        return df.where(F.col("status") == "rejected").select("seq", "line", "reason").dropDuplicates(["seq"])
 
     def changes(self) -> DataFrame | None:
         """All valid changes applied so far, each position once."""
-        df = self._read_optional(f"{self.root}/changes")
-        return None if df is None else df.drop("batch").dropDuplicates(["seq"])
+        df = self._read_optional(f"{self.root}/lines")
+        if df is None:
+            return None
+        return (
+            df.where(F.col("status") == "valid")
+            .select("seq", "line", "op", "table_name", "fields", "weight")
+            .dropDuplicates(["seq"])
+        )
 
     # --- one batch -----------------------------------------------------------
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply raw log rows (seq, line, ...) as batch ``batch_id``; idempotent."""
+        """Apply raw log rows (seq, line, ...) as batch ``batch_id``; idempotent.
+
+        Each step is one write: the batch's lines (valid and rejected, as one
+        table partitioned by status), then the state of every changed table
+        (rows, tombstones and effective changes, partitioned by kind and
+        table), then the view and the change feed, then the commit record.
+        """
         version, last_batch = self.last_commit()
         if batch_id <= last_batch:
             return
@@ -123,35 +140,65 @@ class ViewMaintainer:
         out = self._state_path(new_v)
         log = cl.ChangeLog(batch.select("seq", "line"))
 
-        # Quarantine; a line redelivered in a later batch is read back once.
-        cl.rejects(log.parsed).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
-
-        # The batch's valid changes, materialized once.
-        log.valid.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
-        valid = spark.read.parquet(f"{self.root}/changes/batch={batch_id}")
-        stored = cl.ChangeLog(None, valid=valid)
+        lines_path = f"{self.root}/lines/batch={batch_id}"
+        classified = cl.classify(log.parsed).withColumn(
+            "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+        ).withColumn("weight", F.when(F.col("op") == "INSERT", F.lit(1)).otherwise(F.lit(-1)))
+        classified.write.mode("overwrite").partitionBy("status").parquet(lines_path)
+        valid = self._read_optional(f"{lines_path}/status=valid")
+        if valid is None:
+            valid = log.valid.limit(0)
+        stored = cl.ChangeLog(None, valid=valid.select("seq", "line", "op", "table_name", "fields", "weight"))
 
         old_rows, old_tombs = self.tables(version), self.tombstones(version)
         previous = self._paths(version) if version >= 0 else None
         touched = {r["table_name"] for r in valid.select("table_name").distinct().collect()}
         record: dict = {"version": new_v, "batch_id": batch_id}
-        changed: set[str] = set()
-        deltas: dict[str, DataFrame] = {}
+        parts = []
         for t in TABLES:
             if t not in touched and previous is not None:
                 # No change to this table: the new version shares its folders.
                 record[f"rows_{t}"], record[f"tomb_{t}"] = previous[f"rows_{t}"], previous[f"tomb_{t}"]
-                deltas[t] = inc.empty_rows(spark, t).withColumn("w", F.lit(1))
                 continue
             step = inc.apply_table(old_rows[t], old_tombs[t], stored.decoded(t), t)
-            record[f"rows_{t}"], record[f"tomb_{t}"] = f"{out}/rows_{t}", f"{out}/tomb_{t}"
-            step.rows.write.mode("overwrite").parquet(record[f"rows_{t}"])
-            step.tombstones.write.mode("overwrite").parquet(record[f"tomb_{t}"])
-            step.delta.write.mode("overwrite").parquet(f"{out}/delta_{t}")
-            deltas[t] = spark.read.parquet(f"{out}/delta_{t}")
-            if t in touched:
-                changed.add(t)
-        new_rows = {t: spark.read.parquet(record[f"rows_{t}"]) for t in TABLES}
+            record[f"rows_{t}"] = f"{out}/tables/kind=rows/table_name={t}"
+            record[f"tomb_{t}"] = f"{out}/tables/kind=tomb/table_name={t}"
+            parts += [
+                step.rows.withColumn("kind", F.lit("rows")).withColumn("table_name", F.lit(t)),
+                step.tombstones.withColumn("kind", F.lit("tomb")).withColumn("table_name", F.lit(t)),
+                step.delta.withColumn("kind", F.lit("delta")).withColumn("table_name", F.lit(t)),
+            ]
+        if parts:
+            combined = parts[0]
+            for p in parts[1:]:
+                combined = combined.unionByName(p, allowMissingColumns=True)
+            combined.write.mode("overwrite").partitionBy("kind", "table_name").parquet(f"{out}/tables")
+
+        def stored_part(kind: str, t: str, cols: list[str]) -> DataFrame | None:
+            df = self._read_optional(f"{out}/tables/kind={kind}/table_name={t}")
+            return None if df is None else df.select(*cols)
+
+        new_rows, deltas, changed = {}, {}, set()
+        for t in TABLES:
+            cols = ["seq", *columns(t)]
+            if t in touched or previous is None:
+                new_rows[t] = stored_part("rows", t, cols)
+                if new_rows[t] is None:
+                    new_rows[t] = inc.empty_rows(spark, t)
+                delta = stored_part("delta", t, [*cols, "w"])
+                deltas[t] = delta if delta is not None else inc.empty_rows(spark, t).withColumn("w", F.lit(1))
+                if t in touched:
+                    changed.add(t)
+            else:
+                new_rows[t] = old_rows[t]
+                deltas[t] = inc.empty_rows(spark, t).withColumn("w", F.lit(1))
+        for t in TABLES:
+            for kind in ("rows", "tomb"):
+                path = record[f"{kind}_{t}"]
+                if path.startswith(f"{out}/") and self._read_optional(path) is None:
+                    # The table has no rows of this kind: store an empty table.
+                    empty = inc.empty_rows(spark, t) if kind == "rows" else inc.empty_tombstones(spark, t)
+                    empty.write.mode("overwrite").parquet(path)
 
         dview = inc.view_delta(old_rows, new_rows, deltas, changed)
         old_view = self.view(version)
