@@ -6,6 +6,7 @@ rerun never reads a half-written earlier run.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from tideview.operators.replay import held_before, previous_change
 from tideview.plans import replay as rp
 from tideview.plans import shipping
 from tideview.schemas import DELETE_KEYS, TABLES, columns
-from tideview.session import run_folder
+from tideview.session import run_folder, stable_folder
 from tideview.sources import changelog as cl
 from tideview.sources.tables import read_base_tables
 
@@ -155,20 +156,43 @@ def merged_lineitem(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_changelog_into_base(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the log into the base snapshot and store the five merged tables as one commit.
-
-    The merged tables are written to a new version folder; a manifest naming
-    that folder and the last applied position is written last, so readers see
-    either the old or the new version and a rerun can start after that seq.
+    """Merge the log into the base snapshot by delete key and store the merged tables.
+
+    The merged tables live in a store kept per input folder.  Each run writes
+    a new version folder (the previous one is never modified), quarantines the
+    rejected lines it read, and then writes a manifest naming the version and
+    the last applied position; that manifest is the commit, so readers see the
+    old or the new version whole.  A rerun starts from the last committed
+    version and applies only lines after its position.
     """
-    log, out = _stored_log(spark, folder, "merge")
+    store = stable_folder(spark, "merged-base", folder)
+    last = _last_manifest(spark, f"{store}/manifests")
+    log = load(spark, folder)
+    if last is None:
+        base, after, version = read_base_tables(spark, folder), None, 1
+    else:
+        base, after, version = rp.read_tables(spark, last["path"]), last["last_seq"], last["version"] + 1
+    if after is not None:
+        log = cl.ChangeLog(log.raw.where(F.col("seq") > F.lit(after)))
+    out = f"{store}/v{version}"
+    log = log.materialize(out)
     cl.rejects(log.parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    merged = rp.merge_into(read_base_tables(spark, folder), log)
-    version = f"{out}/v1"
-    rp.write_tables(merged, version)
-    last_seq = log.valid.agg(F.max("seq").alias("last_seq"))
-    last_seq.write.mode("overwrite").json(f"{out}/manifest")
-    return rp.row_counts(rp.read_tables(spark, version))
+    rp.write_tables(rp.merge_into(base, log), f"{out}/tables")
+    newest = log.valid.agg(F.max("seq").alias("m")).first()["m"]
+    last_seq = after if newest is None else max(newest, after or newest)
+    spark.createDataFrame(
+        [(version, f"{out}/tables", last_seq)], "version int, path string, last_seq long"
+    ).coalesce(1).write.mode("overwrite").json(f"{store}/manifests/v{version}")
+    return rp.row_counts(rp.read_tables(spark, f"{out}/tables"))
+
+
+def _last_manifest(spark: SparkSession, path: str) -> dict | None:
+    try:
+        rows = spark.read.schema("version int, path string, last_seq long").json(f"{path}/*")
+    except AnalysisException:
+        return None
+    row = rows.orderBy(F.desc("version")).first()
+    return None if row is None else row.asDict()
 
 
 def compact_changelog(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ retried on another machine finds the same files.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tideview/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stable_folder(spark: SparkSession, name: str, source: str) -> str:
+    """A folder under the checkpoint root kept across runs for one job and input."""
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/tideview/{name}-{digest}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -189,7 +189,7 @@ class ChangeLog:
         """
         path = f"{folder}/valid_changes"
         self.valid.write.mode("overwrite").partitionBy("table_name").parquet(path)
-        stored = self.valid.sparkSession.read.parquet(path)
+        stored = self.valid.sparkSession.read.schema(self.valid.schema).parquet(path)
         out = ChangeLog(None, valid=stored)
         out.raw, out.parsed = self.raw, self.parsed
         return out
