@@ -14,6 +14,7 @@ semi join.  Memory per task is bounded by k, whatever the data size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -47,7 +48,13 @@ def _misra_gries(key: str, k: int):
 
 
 def heavy_hitters(df: DataFrame, key: str, report_share: float, k: int = SUMMARY_SIZE) -> DataFrame:
-    """Keys holding at least ``report_share`` of the rows, with their exact counts (``est_rows``)."""
+    """Keys holding at least ``report_share`` of the rows, with their exact counts (``est_rows``).
+
+    A Misra-Gries summary of k counters keeps every key above 1/(k+1) of its
+    partition, so k is raised to at least 1/report_share: a key at the
+    reporting share holds that share of some partition and is a candidate.
+    """
+    k = max(k, math.ceil(1 / report_share) + 1)
     schema = f"{key} {dict(df.dtypes)[key]}, _n long"
     candidates = df.select(key).where(F.col(key).isNotNull()).mapInPandas(_misra_gries(key, k), schema).select(key).distinct()
     total = df.count()
