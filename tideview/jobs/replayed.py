@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tideview.functions import duckdb_sql as dsql
 from tideview.functions.text import change_line, row_text, volume, volume_text
 from tideview.jobs.changelog import load
-from tideview.operators.replay import held_before, previous_change
+from tideview.operators.replay import held_counts, previous_change
 from tideview.plans import replay as rp
 from tideview.plans import shipping
 from tideview.schemas import DELETE_KEYS, TABLES, columns
@@ -227,13 +227,8 @@ def effective_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def _held(log: cl.ChangeLog, table: str) -> DataFrame:
     """Changes of one table with rows held before them: by key and identical to the row."""
-    keys = DELETE_KEYS[table]
-    changes = log.decoded(table)
-    by_key = held_before(changes, keys, out="present_rows")
-    same = held_before(changes, keys, count_by=columns(table), out="same_rows").select("seq", "same_rows")
-    return by_key.join(same, "seq").select(
-        "seq", F.lit(table).alias("table_name"), "weight", "present_rows", "same_rows"
-    )
+    counts = held_counts(log.decoded(table), DELETE_KEYS[table], columns(table))
+    return counts.select("seq", F.lit(table).alias("table_name"), "weight", "present_rows", "same_rows")
 
 
 def _held_all(spark: SparkSession, folder: str) -> DataFrame:

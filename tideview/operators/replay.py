@@ -93,33 +93,46 @@ def key_intervals(
     )
 
 
-def held_before(
+def held_counts(
     changes: DataFrame,
     keys: Sequence[str],
-    count_by: Sequence[str] | None = None,
-    out: str = "present_rows",
+    row_columns: Sequence[str],
     width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
-    """Every change with ``out``: the rows held just before it, per ``count_by``.
-
-    Rows are replayed by ``keys`` (key mode).  With ``count_by`` equal to the
-    key this counts the rows sharing the change's key; with the whole row it
-    counts present rows identical to the change's row.  Each interval adds one
-    at its start and removes one at its end, so the rows held before a
-    position are the running sum of those steps at strictly smaller positions.
+    """Every change (``seq``, ``weight``) with the rows held just before it.
+
+    ``present_rows`` counts held rows with the change's key; ``same_rows``
+    those also identical to the change's row (key mode).  Both follow from
+    the intervals: the rows held just before an INSERT are the earlier
+    inserts of its key that end at the same DELETE (they are alive now and
+    die together), and the rows a DELETE removes are the intervals ending at
+    it.  So inserts need a running count per (key, end) and deletes a count
+    per end -- no scan over all positions.
     """
-    keys = list(keys)
-    group = list(count_by) if count_by is not None else keys
-    spans = key_intervals(changes, keys, width)
-    steps = spans.select(*group, F.col("start_seq").alias("seq"), F.lit(1).alias("_step")).unionByName(
-        spans.where(F.col("end_seq").isNotNull()).select(*group, F.col("end_seq").alias("seq"), F.lit(-1).alias("_step"))
+    keys, rows = list(keys), list(row_columns)
+    never = F.lit(9_223_372_036_854_775_807)
+    spans = key_intervals(changes, keys, width).withColumn("_end", F.coalesce("end_seq", never))
+    inserts = prefix_sums(spans, [*keys, "_end"], "start_seq", {"present_rows": F.lit(1)}, width=width)
+    inserts = prefix_sums(inserts, [*rows, "_end"], "start_seq", {"same_rows": F.lit(1)}, width=width)
+    inserts = inserts.select(
+        F.col("start_seq").alias("seq"), F.lit(1).alias("weight"),
+        F.col("present_rows").cast("long"), F.col("same_rows").cast("long"),
     )
-    marked = changes.select(*group, "seq", F.lit(0).alias("_step"), F.lit(True).alias("_is_change")).unionByName(
-        steps.withColumn("_is_change", F.lit(False))
+    ended = spans.where(F.col("end_seq").isNotNull())
+    removed = ended.groupBy(F.col("end_seq").alias("seq")).agg(F.count(F.lit(1)).alias("present_rows"))
+    identical = ended.groupBy(F.col("end_seq").alias("seq"), *rows).agg(F.count(F.lit(1)).alias("same_rows"))
+    deletes = (
+        changes.where(F.col("weight") < 0)
+        .select("seq", *rows)
+        .join(removed, "seq", "left")
+        .join(identical, ["seq", *rows], "left")
+        .select(
+            "seq", F.lit(-1).alias("weight"),
+            F.coalesce("present_rows", F.lit(0)).cast("long").alias("present_rows"),
+            F.coalesce("same_rows", F.lit(0)).cast("long").alias("same_rows"),
+        )
     )
-    summed = prefix_sums(marked, group, "seq", {out: "_step"}, inclusive=False, width=width)
-    held = summed.where("_is_change").select("seq", F.col(out).cast("long"))
-    return changes.join(held, on="seq", how="inner")
+    return inserts.unionByName(deletes)
 
 
 def previous_change(
