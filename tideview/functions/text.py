@@ -71,3 +71,12 @@ def volume_text(col: Column | str) -> Column:
     """A decimal(38,4) with exactly four places and a '-' sign; no grouping."""
     c = F.col(col) if isinstance(col, str) else col
     return c.cast("decimal(38,4)").cast("string")
+
+
+def view_line(absolute: bool = False) -> Column:
+    """A view row as ``|supp|cust|yyyy-MM-dd|volume|``; volume signed unless ``absolute``."""
+    vol = F.abs(F.col("volume")) if absolute else F.col("volume")
+    return F.concat(
+        F.lit("|"), F.col("supp_nation"), F.lit("|"), F.col("cust_nation"), F.lit("|"),
+        date_text("l_shipdate"), F.lit("|"), volume_text(vol), F.lit("|"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideview.functions import duckdb_sql as dsql
-from tideview.functions.text import change_line, row_text, volume, volume_text
+from tideview.functions.text import change_line, row_text, view_line, volume, volume_text
 from tideview.jobs.changelog import load
 from tideview.operators.replay import held_counts, previous_change
 from tideview.plans import replay as rp
@@ -101,12 +101,7 @@ def result_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The replayed view rendered as ``|supp|cust|date|volume|`` text lines."""
     tables, out = _store(spark, folder, "result-lines")
     view = shipping.shipping_volume(tables)
-    lines = view.select(
-        F.concat(
-            F.lit("|"), "supp_nation", F.lit("|"), "cust_nation", F.lit("|"),
-            F.date_format("l_shipdate", "yyyy-MM-dd"), F.lit("|"), volume_text("volume"), F.lit("|"),
-        ).alias("line")
-    )
+    lines = view.select(view_line().alias("line"))
     lines.write.mode("overwrite").text(f"{out}/lines")
     return spark.read.text(f"{out}/lines").select(F.col("value").alias("line"))
 

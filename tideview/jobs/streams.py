@@ -27,9 +27,19 @@ def _streamed(spark: SparkSession, folder: str, name: str, keep_history: bool =
     return maintainer
 
 
+# Name under which the streamed view is served to SQL users of the session.
+SERVED_VIEW = "shipping_volume_current"
+
+
 def stream_shipping_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """The FRANCE-GERMANY view maintained incrementally while the log streams in."""
-    return _streamed(spark, folder, "stream-view").view()
+    """The FRANCE-GERMANY view maintained incrementally while the log streams in.
+
+    The committed view is also registered as the temporary view
+    ``shipping_volume_current``, so SQL users read the current state.
+    """
+    view = _streamed(spark, folder, "stream-view").view()
+    view.createOrReplaceTempView(SERVED_VIEW)
+    return view
 
 
 def stream_table_snapshots(spark: SparkSession, folder: str) -> DataFrame:
