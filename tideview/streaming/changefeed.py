@@ -201,6 +201,10 @@ class ViewMaintainer:
                     empty.write.mode("overwrite").parquet(path)
 
         dview = inc.view_delta(old_rows, new_rows, deltas, changed)
+        if dview is not None:
+            # Stored once: both the new view and the change feed read it.
+            dview.write.mode("overwrite").parquet(f"{out}/view_change")
+            dview = spark.read.parquet(f"{out}/view_change")
         old_view = self.view(version)
         if dview is None:
             new_view, feed = old_view, old_view.limit(0)
