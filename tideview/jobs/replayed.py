@@ -21,6 +21,9 @@ from tideview.session import run_folder, stable_folder
 from tideview.sources import changelog as cl
 from tideview.sources.tables import read_base_tables
 
+# Layout version of the merge store; a new layout starts a new store.
+MERGE_STORE_FORMAT = 1
+
 VIEW_DDL = "supp_nation string, cust_nation string, l_shipdate date, volume decimal(38,4), cnt bigint"
 
 
@@ -160,7 +163,7 @@ def merge_changelog_into_base(spark: SparkSession, folder: str) -> DataFrame:
     old or the new version whole.  A rerun starts from the last committed
     version and applies only lines after its position.
     """
-    store = stable_folder(spark, "merged-base", folder)
+    store = stable_folder(spark, f"merged-base-v{MERGE_STORE_FORMAT}", folder)
     last = _last_manifest(spark, f"{store}/manifests")
     log = load(spark, folder)
     if last is None:
