@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tideview.functions import duckdb_sql as dsql
 from tideview.operators.scan import DEFAULT_BUCKET_WIDTH, number_rows, running_max
-from tideview.schemas import TABLES
 from tideview.sources import changelog as cl
 
 # One hour, in seconds: producer times further behind are reported as late.
@@ -139,7 +138,15 @@ CHANGELOG_ROUTE_SQL = (
     f"WITH {dsql.CHECKED_CHANGES_CTE} SELECT table_name, op, count(*) AS changes "
     "FROM checked WHERE reason IS NULL GROUP BY ALL"
 )
-DECODE_SQL = {t: dsql.decoded_sql(t).replace(" AS weight,", "::INTEGER AS weight,", 1) for t in TABLES}
+def _decode_sql(table: str) -> str:
+    return dsql.decoded_sql(table).replace(" AS weight,", "::INTEGER AS weight,", 1)
+
+
+DECODE_NATION_SQL = _decode_sql("nation")
+DECODE_SUPPLIER_SQL = _decode_sql("supplier")
+DECODE_CUSTOMER_SQL = _decode_sql("customer")
+DECODE_ORDERS_SQL = _decode_sql("orders")
+DECODE_LINEITEM_SQL = _decode_sql("lineitem")
 NATION_ROLES_SQL = (
     f"WITH {dsql.CHECKED_CHANGES_CTE}, d AS ({dsql.decode_select('nation')}) "
     "SELECT r.role, d.seq, CAST(d.weight AS INTEGER) AS weight, d.n_nationkey, d.n_name "
