@@ -30,10 +30,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tideview.functions.predicates import DEFAULT_NATIONS, nation_in, shipdate_between
 from tideview.functions.text import volume
-from tideview.schemas import DELETE_KEYS, TABLES, columns
+from tideview.schemas import DELETE_KEYS, columns, struct_type
 
 GROUP = ["supp_nation", "cust_nation", "l_shipdate"]
 
@@ -46,17 +47,13 @@ class TableChange:
 
 
 def empty_rows(spark, table: str) -> DataFrame:
-    from tideview.schemas import struct_type
-    from pyspark.sql import types as T
-
+    """An empty table: seq plus the wire columns."""
     schema = T.StructType([T.StructField("seq", T.LongType()), *struct_type(table).fields])
     return spark.createDataFrame([], schema)
 
 
 def empty_tombstones(spark, table: str) -> DataFrame:
-    from tideview.schemas import struct_type
-    from pyspark.sql import types as T
-
+    """An empty tombstone table: the delete key plus del_seq."""
     fields = {f.name: f for f in struct_type(table).fields}
     schema = T.StructType([fields[k] for k in DELETE_KEYS[table]] + [T.StructField("del_seq", T.LongType())])
     return spark.createDataFrame([], schema)
@@ -163,6 +160,3 @@ def merge_view(view: DataFrame, dview: DataFrame) -> tuple[DataFrame, DataFrame]
     feed = totals.join(dview.select(*GROUP), GROUP, "left_semi")
     return totals.where(F.col("cnt") != 0), feed
 
-
-def table_names() -> tuple[str, ...]:
-    return TABLES

@@ -47,10 +47,9 @@ def merge_into(base: dict[str, DataFrame], log: ChangeLog) -> dict[str, DataFram
     for t in TABLES:
         keys = DELETE_KEYS[t]
         changes = log.decoded(t)
-        base_rows = base[t].select(F.lit(None).cast("long").alias("seq"), F.lit(1).alias("weight"), *columns(t))
-        deletes = changes.where(F.col("weight") < 0).groupBy(*keys).agg(F.max("seq").alias("_last_delete"))
+        deleted_keys = changes.where(F.col("weight") < 0).select(*keys).distinct()
         survivors_log = apply_by_key(changes, keys).select(*columns(t))
-        survivors_base = base_rows.join(deletes, on=keys, how="left_anti").select(*columns(t))
+        survivors_base = base[t].select(*columns(t)).join(deleted_keys, on=keys, how="left_anti")
         merged[t] = survivors_base.unionByName(survivors_log)
     return merged
 

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideview.schemas import TABLES, WIRE_SCHEMAS, columns
-from tideview.schemas import TBL_LINES_SCHEMA
+from tideview.schemas import TABLES, TBL_LINES_SCHEMA, WIRE_SCHEMAS
 
 
 def typed(df: DataFrame, table: str) -> DataFrame:
@@ -78,5 +77,3 @@ def read_star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def read_tbl_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TBL_LINES_SCHEMA).parquet(path)
 
-
-__all__ = ["typed", "read_table", "read_snapshot", "read_base_tables", "read_star_tables", "read_tbl_lines", "columns"]
