@@ -89,23 +89,21 @@ def epoch_views(spark: SparkSession, folder: str) -> DataFrame:
     bounds = epoch_bounds(log.valid.select("seq"))
     raw = log.raw.select("seq", "line")
     maintainer = ViewMaintainer(spark, f"{out}/maintained")
-    previous = None
+    previous, views = None, []
     for k, last in enumerate(bounds):
         lo = F.lit(True) if previous is None else F.col("seq") > F.lit(previous)
-        batch = raw.where(lo & (F.col("seq") <= F.lit(last)))
-        maintainer.apply(batch, k)
-        maintainer.view().where(F.col("cnt") > 0).withColumn("epoch", F.lit(k)).write.mode("overwrite").parquet(
-            f"{out}/views/epoch={k}"
-        )
+        maintainer.apply(raw.where(lo & (F.col("seq") <= F.lit(last))), k)
+        # Each committed version keeps its view; the epoch reads it there.
+        views.append(maintainer.view().where(F.col("cnt") > 0).withColumn("epoch", F.lit(k)))
         previous = last
-    if not bounds:
+    if not views:
         return spark.createDataFrame(
             [], "epoch int, supp_nation string, cust_nation string, l_shipdate date, volume decimal(38,4), cnt bigint"
         )
-    views = spark.read.parquet(f"{out}/views")
-    return views.select(
-        F.col("epoch").cast("int"), "supp_nation", "cust_nation", "l_shipdate", "volume", "cnt"
-    )
+    out_df = views[0]
+    for v in views[1:]:
+        out_df = out_df.unionByName(v)
+    return out_df.select(F.col("epoch").cast("int"), "supp_nation", "cust_nation", "l_shipdate", "volume", "cnt")
 
 
 def stream_change_feed(spark: SparkSession, folder: str) -> DataFrame:
