@@ -29,3 +29,19 @@ def test_approx_distinct_within_five_percent(spark):
     est = approx_distinct(df, ["a", "b"]).first().est_keys
     exact = df.distinct().count()
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_approx_distinct_keys_on_base_tables(spark, data_root):
+    import os
+
+    from tideview.jobs.checks import approx_distinct_keys
+    from tideview.sources.tables import read_base_tables
+
+    folder = os.path.join(data_root, "sf0.01")
+    got = {r.table_name: r.est_keys for r in approx_distinct_keys(spark, folder).collect()}
+    tables = read_base_tables(spark, folder)
+    keys = {"nation": ["n_nationkey"], "supplier": ["s_suppkey"], "customer": ["c_custkey"],
+            "orders": ["o_orderkey"], "lineitem": ["l_orderkey", "l_partkey"]}
+    for t, cols in keys.items():
+        exact = tables[t].select(*cols).distinct().count()
+        assert abs(got[f"base_{t}"] - exact) <= 0.05 * exact
