@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Text that fills one key group; its keys take about a tenth of that.
-TEXT_PER_GROUP = 256 << 20
+# Text that fills one key group; its keys take up to half of that.
+TEXT_PER_GROUP = 64 << 20
+LEAST_GROUPS = 16
 NO_ID = (1 << 63) - 1
 
 
@@ -29,8 +30,7 @@ def id_column():
 def key_groups(documents: DataFrame) -> int:
     """Number of key groups for these texts."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, -(-size // TEXT_PER_GROUP))
+    return max(LEAST_GROUPS, -(-size // TEXT_PER_GROUP))
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
