@@ -176,7 +176,13 @@ def _similar_pairs(sets: DataFrame, threshold: float, stored) -> DataFrame:
     parts = connected_components(links)
     placed = prefixes.join(long.select("token"), "token").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_lists = stored(placed.join(split.select("token"), "token", "left_semi"), "open")
-    rest = open_lists.alias("l").join(open_lists.alias("r"), "token").where(f"l.id < r.id and l.component <> r.component and {possible}")
-    more = _verified(rest.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct(), sets, threshold)
+    left = placed.join(split.select("token"), "token", "left_semi")
+    order = left.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("df", "token")))["token"].alias("order"))
+    open_lists = stored(left.join(order, "id"), "open")
+    # A pair with several common tokens is met at the first of them only.
+    at_first = "element_at(array_intersect(l.order, r.order), 1) = l.token"
+    rest = open_lists.alias("l").join(
+        open_lists.alias("r"), F.expr(f"l.token = r.token and l.id < r.id and l.component <> r.component and {possible} and {at_first}")
+    )
+    more = _verified(rest.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")), sets, threshold)
     return stored(links.unionByName(more), "all-links")
