@@ -6,17 +6,15 @@ from decimal import Decimal
 import pytest
 
 from brute import decoded_changes, deltas_at, history_rows, views_by_position
-from logs import BASE_LOG, delete, item, write_log
+from logs import BAKERY, FRANCE, GERMANY, MAKER, ORDER, OVENS, SPARES, TRAYS, delete, item, write_log
 from tideview.jobs import history, streams
 
 # Made up for the tests: late references, cascades, returns, price corrections,
 # repeated inserts and absent deletes, in one log.
 TRICKY_LOG = (
-    [BASE_LOG[3], BASE_LOG[6], item(5, shipdate="1996-02-02")]
-    + [BASE_LOG[2], BASE_LOG[4], BASE_LOG[0], BASE_LOG[5], BASE_LOG[1]]
-    + [delete(BASE_LOG[1]), BASE_LOG[1], delete(BASE_LOG[6]), BASE_LOG[6].replace("|0.03|", "|0.05|")]
-    + [BASE_LOG[3], delete(item(77)), delete(BASE_LOG[4]), BASE_LOG[4], delete(BASE_LOG[5])]
-    + [BASE_LOG[5], item(6, price="-20.00")]
+    [SPARES, TRAYS, item(9, shipdate="1996-02-02"), ORDER, MAKER, FRANCE, BAKERY, GERMANY]
+    + [delete(GERMANY), GERMANY, delete(TRAYS), TRAYS.replace("|0.00|0.00|", "|0.05|0.00|"), OVENS, OVENS]
+    + [delete(item(77)), delete(MAKER), MAKER, delete(BAKERY), BAKERY, item(8, price="-20.00"), delete(SPARES)]
 )
 
 

@@ -3,17 +3,17 @@
 from decimal import Decimal
 
 from brute import decoded_changes, history_rows, views_by_position
-from logs import BASE_LOG, delete, item, write_log
-from tideview.jobs import replayed
+from logs import BAKERY, BASE_LOG, FRANCE, GERMANY, MAKER, ORDER, OVENS, TRAYS, delete, item, write_log
+from tideview.jobs import replayed, streams
 from tideview.streaming.changefeed import ViewMaintainer, row_counts, stream_change_log
 
 # Made up for the tests.  File order is not seq order: later files carry
 # smaller positions, and one line is delivered in two files.
 FILES = [
-    ([BASE_LOG[3], BASE_LOG[6], delete(BASE_LOG[6])], [10, 11, 30]),
-    ([BASE_LOG[0], BASE_LOG[1], BASE_LOG[2]], [1, 2, 3]),
-    ([BASE_LOG[4], BASE_LOG[5], "UPDATE|nation|1|X|1|c|", BASE_LOG[6]], [4, 5, 6, 12]),
-    ([BASE_LOG[6], item(5), delete(item(5))], [12, 40, 20]),
+    ([OVENS, TRAYS, delete(TRAYS)], [10, 11, 30]),
+    ([GERMANY, FRANCE, ORDER], [1, 2, 3]),
+    ([MAKER, BAKERY, "UPDATE|nation|1|X|1|c|", TRAYS], [4, 5, 6, 12]),
+    ([TRAYS, item(8), delete(item(8))], [12, 40, 20]),
 ]
 
 
@@ -53,8 +53,8 @@ def test_stream_matches_batch_and_survives_restart(spark, scratch):
     # The delete at 30 also removes the copy re-inserted at 12; the delete at
     # 20 precedes its insert at 40 and removes nothing.
     assert want == [
-        ("FRANCE", "GERMANY", "1995-03-04", Decimal("2856.1602"), 1),
-        ("FRANCE", "GERMANY", "1995-06-01", Decimal("100.0000"), 1),
+        ("GERMANY", "FRANCE", "1995-06-01", Decimal("100.0000"), 1),
+        ("GERMANY", "FRANCE", "1996-04-20", Decimal("1080.0000"), 1),
     ]
     assert _view(maintainer.view()) == want
     assert {r.table_name: r.row_count for r in row_counts(maintainer.tables()).collect()} == {
@@ -78,10 +78,19 @@ def test_stream_matches_batch_and_survives_restart(spark, scratch):
 
 def test_feed_reports_new_totals_including_zero(spark, scratch):
     source = f"{scratch}/stream"
-    parts = [(BASE_LOG, list(range(1, 8))), ([delete(BASE_LOG[1])], [8])]
+    parts = [(BASE_LOG, list(range(1, 9))), ([delete(FRANCE)], [9])]
     _write_parts(source, parts)
     maintainer = ViewMaintainer(spark, f"{scratch}/state")
     stream_change_log(spark, source, maintainer, max_files_per_trigger=1)
     feed = sorted((int(r.batch), r.volume, r.cnt) for r in maintainer.feed().collect())
-    assert feed == [(0, Decimal("5835.1660"), 2), (1, Decimal("0.0000"), 0)]
+    assert feed == [
+        (0, Decimal("60.0000"), 1), (0, Decimal("1330.5000"), 2), (1, Decimal("0.0000"), 0), (1, Decimal("0.0000"), 0),
+    ]
     assert maintainer.view().count() == 0
+
+
+def test_stream_reads_a_log_stored_as_a_folder(spark, scratch):
+    for k in range(2):
+        write_log(scratch, BASE_LOG[k::2], name=f"change_log.parquet/part-{k}.parquet", seqs=list(range(k + 1, 9, 2)))
+    want = _view(replayed.changelog_shipping_csv(spark, scratch))
+    assert want and _view(streams.stream_shipping_volume(spark, scratch)) == want

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tideview.schemas import WIRE_SCHEMAS
 
 # Surrounding white space that framing strips: spaces, tabs, CR and LF.
-_EDGE_WHITESPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+_EDGE_WHITESPACE = r"^[ \t\r\n]+|[ \t\r\n]+\z"
 
 
 def strip_edges(col: Column | str) -> Column:
@@ -22,7 +22,7 @@ def strip_edges(col: Column | str) -> Column:
 
 def split_pipes(text: Column) -> Column:
     """Drop one closing '|' and split on every '|', keeping empty pieces."""
-    return F.split(F.regexp_replace(text, r"\|$", ""), r"\|", -1)
+    return F.split(F.regexp_replace(text, r"\|\z", ""), r"\|", -1)
 
 
 def money_text(col: Column | str) -> Column:

@@ -58,9 +58,9 @@ def parse(log: DataFrame) -> DataFrame:
 
 # --- typed field checks -------------------------------------------------------
 
-_INTEGER = r"^-?[0-9]+$"
-_MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER = r"^-?[0-9]+\z"
+_MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _field_ok(value: Column, sql_type: str) -> Column:

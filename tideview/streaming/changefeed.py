@@ -259,10 +259,11 @@ def stream_change_log(
     more micro-batches, then the query stops.  Rerunning with the same
     maintainer resumes from its checkpoint.
     """
-    reader = spark.readStream.schema(CHANGE_LOG_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(CHANGE_LOG_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = reader.parquet(folder)
+    # The pattern may match files or folders of part files.
+    source = reader.parquet(f"{folder}/{file_glob}")
     query = (
         source.writeStream.foreachBatch(lambda df, batch_id: maintainer.apply(df, batch_id))
         .option("checkpointLocation", f"{maintainer.root}/checkpoint")
@@ -281,8 +282,3 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def typed_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
-    return tables[table].select(*columns(table))
-
