@@ -13,7 +13,7 @@ def test_heavy_hitters_bounds(spark):
     keys = [1] * 20000 + [2] * 1800 + [3] * 900 + [4] * 250 + [rng.randint(100, 50000) for _ in range(37050)]
     rng.shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(7)
-    got = {r.k: r.est_rows for r in heavy_hitters(df, "k", report_share=0.0075, k=32).collect()}
+    got = {r.k: r.est_rows for r in heavy_hitters(df, "k", report_share=0.0075).collect()}
     n = len(keys)
     exact = {k: keys.count(k) for k in (1, 2, 3, 4)}
     for key, count in exact.items():

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tideview.functions import duckdb_sql as dsql
 from tideview.operators.scan import DEFAULT_BUCKET_WIDTH, number_rows, running_max
+from tideview.session import run_folder
 from tideview.sources import changelog as cl
 
 # One hour, in seconds: producer times further behind are reported as late.
@@ -60,8 +61,10 @@ def changelog_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def changelog_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines failing validation with the first failing check; blank lines are skipped."""
-    return cl.rejects(load(spark, folder).parsed)
+    """Quarantine lines failing validation, with the first failing check; blank lines are skipped."""
+    out = run_folder(spark, "rejects")
+    cl.rejects(load(spark, folder).parsed).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def changelog_route(spark: SparkSession, folder: str) -> DataFrame:

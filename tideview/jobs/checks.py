@@ -134,13 +134,16 @@ def live(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def waiting(t: dict[str, DataFrame]) -> DataFrame:
-    """Line items missing some referenced row in their chain."""
+    """Line items missing some referenced row in their chain.
+
+    Semi and anti joins need no distinct keys, so a hot supplier's items can be
+    split over several tasks.
+    """
     suppliers, orders = _live_flags(t)
     items = t["lineitem"]
-    ok_s = suppliers.distinct().withColumn("_s", F.lit(True))
-    ok_o = orders.distinct().withColumn("_o", F.lit(True))
-    flagged = items.join(ok_s, "l_suppkey", "left").join(ok_o, "l_orderkey", "left")
-    return flagged.where(F.col("_s").isNull() | F.col("_o").isNull()).select(*items.columns)
+    no_supplier = items.join(suppliers, "l_suppkey", "left_anti")
+    no_order = items.join(suppliers, "l_suppkey", "left_semi").join(orders, "l_orderkey", "left_anti")
+    return no_supplier.select(*items.columns).unionByName(no_order.select(*items.columns))
 
 
 def live_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,13 @@ def shipping_volume_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return hv.view_as_of(steps, p if p is not None else -1)
 
 
+def view_at_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The view before the first valid change, at 19 evenly ranked positions, and after the last."""
+    log, steps = stored_steps(spark, folder, "at-positions")
+    marks = hv.valid_positions(log, 20)
+    return hv.view_at_each(steps, [marks[0] - 1, *marks[1:-1], marks[-1] + 1] if marks else [])
+
+
 def view_delta_between(spark: SparkSession, folder: str) -> DataFrame:
     """Change of the view between the first- and third-quarter valid positions."""
     log, steps = stored_steps(spark, folder, "delta-between")

@@ -22,7 +22,8 @@ from tideview.sources import changelog as cl
 from tideview.sources.tables import read_base_tables
 
 # Layout version of the merge store; a new layout starts a new store.
-MERGE_STORE_FORMAT = 1
+MERGE_STORE_FORMAT = 2
+MANIFEST_DDL = "version int, path string, last_seq long, base_files string, applied_lines string"
 
 VIEW_DDL = "supp_nation string, cust_nation string, l_shipdate date, volume decimal(38,4), cnt bigint"
 
@@ -48,15 +49,20 @@ def replay_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the replayed tables under their names and list them from the catalog."""
+    """Store the replayed tables under their names and list them from the catalog.
+
+    Names are given with their database, so a temporary view of the same name
+    neither hides a stored table nor is counted as one.
+    """
     log, out = _stored_log(spark, folder, "snapshot")
     tables = rp.replay(log)
+    named = {t: f"`{spark.catalog.currentDatabase()}`.{t}" for t in TABLES}
     for t in TABLES:
-        tables[t].write.mode("overwrite").option("path", f"{out}/{t}").saveAsTable(t)
-    listed = {t.name for t in spark.catalog.listTables() if t.name in TABLES}
+        tables[t].write.mode("overwrite").option("path", f"{out}/{t}").saveAsTable(named[t])
+    listed = {t.name for t in spark.catalog.listTables() if not t.isTemporary}
     parts = [
-        spark.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(t).alias("table_name"), F.lit(len(spark.table(t).columns)).alias("column_count"), "row_count"
+        spark.table(named[t]).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(t).alias("table_name"), F.lit(len(spark.table(named[t]).columns)).alias("column_count"), "row_count"
         )
         for t in TABLES
         if t in listed
@@ -138,6 +144,11 @@ def shipping_volume_row_mode(spark: SparkSession, folder: str) -> DataFrame:
     return shipping.shipping_volume(rp.replay(_stored_log(spark, folder, "row-mode")[0], mode="row"))
 
 
+def shipping_volume_open_bounds_replayed(spark: SparkSession, folder: str) -> DataFrame:
+    """The replayed view without the first and the last ship day of its range."""
+    return shipping.shipping_volume(rp.replay(_stored_log(spark, folder, "open-bounds")[0]), bounds="open")
+
+
 def apply_lineitem_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Line item changes replayed by (l_orderkey, l_partkey): one row per surviving copy."""
     return rp.replay_table(load(spark, folder), "lineitem").drop("seq")
@@ -161,15 +172,20 @@ def merge_changelog_into_base(spark: SparkSession, folder: str) -> DataFrame:
     rejected lines it read, and then writes a manifest naming the version and
     the last applied position; that manifest is the commit, so readers see the
     old or the new version whole.  A rerun starts from the last committed
-    version and applies only lines after its position.
+    version and applies only lines after its position.  It starts afresh from the
+    base tables when their files changed, or when the lines up to that position
+    are no longer those applied (a replaced log, or a line that came late).
     """
     store = stable_folder(spark, f"merged-base-v{MERGE_STORE_FORMAT}", folder)
     last = _last_manifest(spark, f"{store}/manifests")
     log = load(spark, folder)
-    if last is None:
-        base, after, version = read_base_tables(spark, folder), None, 1
+    raw = log.raw
+    base_files = _files_digest(spark, [f"{folder}/base_{t}.parquet" for t in TABLES])
+    version = 1 if last is None else last["version"] + 1
+    if last and last["base_files"] == base_files and last["applied_lines"] == _lines_digest(raw, last["last_seq"]):
+        base, after = rp.read_tables(spark, last["path"]), last["last_seq"]
     else:
-        base, after, version = rp.read_tables(spark, last["path"]), last["last_seq"], last["version"] + 1
+        base, after = read_base_tables(spark, folder), None
     if after is not None:
         log = cl.ChangeLog(log.raw.where(F.col("seq") > F.lit(after)))
     out = f"{store}/v{version}"
@@ -179,14 +195,31 @@ def merge_changelog_into_base(spark: SparkSession, folder: str) -> DataFrame:
     newest = log.valid.agg(F.max("seq").alias("m")).first()["m"]
     last_seq = after if newest is None else max(newest, after or newest)
     spark.createDataFrame(
-        [(version, f"{out}/tables", last_seq)], "version int, path string, last_seq long"
+        [(version, f"{out}/tables", last_seq, base_files, _lines_digest(raw, last_seq))], MANIFEST_DDL
     ).coalesce(1).write.mode("overwrite").json(f"{store}/manifests/v{version}")
     return rp.row_counts(rp.read_tables(spark, f"{out}/tables"))
 
 
+def _files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the names, sizes and times of all files under ``paths``."""
+    digests = []
+    for path in paths:
+        file = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        row = file.distinct().agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+        digests.append(f"{row[0]}:{row[1]}")
+    return " ".join(digests)
+
+
+def _lines_digest(raw: DataFrame, last_seq: int | None) -> str:
+    """Digest of the log's lines up to a position, redelivered ones counted once."""
+    lines = raw.where(F.col("seq") <= F.lit(last_seq)).select("seq", F.xxhash64("seq", "line").alias("hash")).distinct()
+    row = lines.agg(F.count(F.lit(1)), F.sum(F.col("hash").cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def _last_manifest(spark: SparkSession, path: str) -> dict | None:
     try:
-        rows = spark.read.schema("version int, path string, last_seq long").json(f"{path}/*")
+        rows = spark.read.schema(MANIFEST_DDL).json(f"{path}/*")
     except AnalysisException:
         return None
     row = rows.orderBy(F.desc("version")).first()
@@ -343,6 +376,7 @@ _VIEW = shipping.shipping_sql()
 REPLAY_CHANGELOG_SQL = dsql.over_replayed(_counts_sql({t: t for t in TABLES}))
 SNAPSHOT_WRITE_SQL = dsql.over_replayed(_counts_sql({t: t for t in TABLES}, with_columns=True))
 CHANGELOG_SHIPPING_CSV_SQL = dsql.over_replayed(_VIEW)
+SHIPPING_VOLUME_OPEN_BOUNDS_REPLAYED_SQL = dsql.over_replayed(shipping.shipping_sql(bounds="open"))
 RESULT_CSV_SQL = dsql.over_base(_VIEW)
 RESULT_LINES_SQL = dsql.over_replayed(
     "SELECT '|' || supp_nation || '|' || cust_nation || '|' || strftime(l_shipdate, '%Y-%m-%d') || '|' "

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tideview.functions import duckdb_sql as dsql
 from tideview.jobs.changelog import load
 from tideview.operators.signed import signed_join as join_signed
-from tideview.operators.signed import signed_sum as sum_signed
 from tideview.plans import signed_view as sv
 from tideview.session import run_folder
 
@@ -58,8 +57,7 @@ def join_lineitem_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def signed_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Shipping volume summed over the signed join: inserts add, deletes subtract."""
-    joined = sv.lineitem_orders(_log(spark, folder, "signed-sum"))
-    return sum_signed(joined, ["supp_nation", "cust_nation", "l_shipdate"], "volume")
+    return sv.net_volume(_log(spark, folder, "signed-sum"))
 
 
 # --- the same results stated in SQL over the stored log --------------------------

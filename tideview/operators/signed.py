@@ -30,13 +30,15 @@ def signed_join(left: DataFrame, right: DataFrame, on: Column, how: str = "inner
     )
 
 
-def signed_sum(changes: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Per group: exact ``sum(weight * value)`` and ``sum(weight)``; groups summing to 0 rows are dropped."""
-    return (
-        changes.groupBy(*keys)
-        .agg(
-            F.sum(F.col("weight") * F.col(value)).cast("decimal(38,4)").alias(value),
-            F.sum("weight").cast("long").alias("cnt"),
-        )
-        .where(F.col("cnt") != 0)
-    )
+def net_weights(changes: DataFrame, keys: list[str], value: str | None = None) -> DataFrame:
+    """One row per key group: the sum of ``weight`` and, if named, of ``value``.
+
+    ``value`` is a sum that already carries its weight.  Groups whose sums are all
+    zero change nothing and leave.
+    """
+    sums = [F.sum("weight").cast("long").alias("weight")]
+    left = F.col("weight") != 0
+    if value is not None:
+        sums.append(F.sum(value).cast("decimal(38,4)").alias(value))
+        left = left | (F.col(value) != 0)
+    return changes.groupBy(*keys).agg(*sums).where(left)

@@ -4,25 +4,20 @@
 with a relative standard deviation of 1% an estimate is within 5% of the
 exact count with overwhelming probability.
 
-``heavy_hitters`` finds the keys holding at least a given share of rows in
-two passes: each partition keeps a Misra-Gries summary of bounded size
-(every key holding more than 1/(k+1) of the partition's rows survives it, so
-every globally frequent key survives in at least one partition); then the
-surviving candidates -- at most k per partition -- are counted exactly with a
-semi join.  Memory per task is bounded by k, whatever the data size.
+``heavy_hitters`` takes its candidates from Spark's frequent-items sketch
+(``approx_top_k``) and counts them exactly in a second pass.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Counters kept per partition by the candidate pass.
-SUMMARY_SIZE = 256
+# Counters of the sketch per reported key: an estimate is then off by less than a tenth of the share.
+COUNTERS_PER_KEY = 64
 
 
 def approx_distinct(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
@@ -31,37 +26,15 @@ def approx_distinct(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> Da
     return df.agg(F.approx_count_distinct(key, rsd).cast("double").alias("est_keys"))
 
 
-def _misra_gries(key: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        for pdf in batches:
-            counts = pdf[key].value_counts()
-            for value, n in counts.items():
-                counters[value] = counters.get(value, 0) + int(n)
-                if len(counters) > k:
-                    # Decrement every counter by the smallest one and drop zeros.
-                    floor = min(counters.values())
-                    counters = {v: c - floor for v, c in counters.items() if c > floor}
-        yield pd.DataFrame({key: list(counters.keys()), "_n": list(counters.values())})
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, key: str, report_share: float, k: int = SUMMARY_SIZE) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, report_share: float) -> DataFrame:
     """Keys holding at least ``report_share`` of the rows, with their exact counts (``est_rows``).
 
-    A Misra-Gries summary of k counters keeps every key above 1/(k+1) of its
-    partition, so k is raised to at least 1/report_share: a key at the
-    reporting share holds that share of some partition and is a candidate.
+    At most ``1 / report_share`` keys hold that share.  The sketch hands out twice
+    as many candidates, so its error can't push one of them out.
     """
-    k = max(k, math.ceil(1 / report_share) + 1)
-    schema = f"{key} {dict(df.dtypes)[key]}, _n long"
-    candidates = df.select(key).where(F.col(key).isNotNull()).mapInPandas(_misra_gries(key, k), schema).select(key).distinct()
-    total = df.count()
-    counted = (
-        df.select(key)
-        .join(candidates, key, "left_semi")
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("est_rows"))
-    )
-    return counted.where(F.col("est_rows") >= F.lit(total * report_share)).select(key, "est_rows")
+    candidates = 2 * math.ceil(1 / report_share)
+    top = F.expr(f"approx_top_k(`{key}`, {candidates}, {candidates * COUNTERS_PER_KEY})")
+    keys = df.select(key).where(F.col(key).isNotNull())
+    frequent = keys.agg(top.alias("top")).select(F.explode("top.item").alias(key))
+    counted = keys.join(frequent, key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("est_rows"))
+    return counted.where(F.col("est_rows") >= F.lit(df.count() * report_share)).select(key, "est_rows")

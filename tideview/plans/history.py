@@ -146,6 +146,46 @@ def changes_caused_by(steps: DataFrame, ops: DataFrame, op: str, tables: list[st
     return steps.join(chosen, "seq").select("seq", *GROUP, "volume", "cnt")
 
 
+def view_at_each(steps: DataFrame, positions: list[int]) -> DataFrame:
+    """The view as of each of the given positions, with the position as first column.
+
+    Steps are first summed between neighbouring positions; only these sums, at most
+    one per group and position, count for all later positions.
+    """
+    asked = sorted(set(positions))
+    if not asked:
+        return steps.limit(0).select(F.lit(0).cast("long").alias("position"), *GROUP, "volume", "cnt")
+    points = F.array(*[F.lit(p).cast("long") for p in asked])
+    earlier = F.size(F.filter(points, lambda p: p < F.col("seq")))
+    between = (
+        steps.where(F.col("seq") <= F.lit(asked[-1])).withColumn("earlier", earlier).groupBy("earlier", *GROUP)
+        .agg(F.sum("volume").alias("volume"), F.sum("cnt").alias("cnt"))
+    )
+    later = between.withColumn("position", F.explode(F.slice(points, F.col("earlier") + 1, F.lit(len(asked)))))
+    return (
+        later.groupBy("position", *GROUP)
+        .agg(F.sum("volume").cast("decimal(38,4)").alias("volume"), F.sum("cnt").cast("long").alias("cnt"))
+        .where(F.col("cnt") > 0)
+    )
+
+
+def valid_positions(log: ChangeLog, parts: int) -> list[int]:
+    """The seqs at ranks ``floor(n * k / parts)``, k < parts, and the last, among the n valid positions.
+
+    Only these few numbers reach the driver; the ranking itself runs distributed.
+    """
+    from tideview.jobs.changelog import sequence
+
+    seqs = log.valid.select("seq")
+    n = seqs.count()
+    if n == 0:
+        return []
+    ranks = [n * k // parts for k in range(parts)] + [n - 1]
+    found = sequence(seqs).where(F.col("position").isin(*set(ranks))).select("position", "seq").collect()
+    seq_at = {r["position"]: int(r["seq"]) for r in found}
+    return [seq_at[r] for r in ranks]
+
+
 def valid_position(log: ChangeLog, fraction_num: int, fraction_den: int) -> int | None:
     """The seq at rank ``floor(n * num / den)`` among the n valid positions.
 
