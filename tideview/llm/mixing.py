@@ -17,6 +17,8 @@ from tideview.session import run_folder
 
 LEVEL_BITS = 10
 LEVELS = 6
+# Parts that a source's documents are split into when they meet their source's row.
+PARTS = 64
 MAX_PASSES = 3
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -46,6 +48,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_passes: int)
     return level.select("source", "source_size", target.alias("target"))
 
 
+def _with_source(sized: DataFrame, sources: DataFrame, on: str = "true") -> DataFrame:
+    """Documents (d) with their source's row (e), a large source spread over ``PARTS`` keys."""
+    spread = sources.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    placed = sized.withColumn("part", F.pmod("hash", F.lit(PARTS)).cast("int"))
+    return placed.alias("d").join(spread.alias("e"), F.expr(f"d.source <=> e.source and d.part = e.part and {on}"))
+
+
 def _digit(level: int) -> Column:
     return F.shiftrightunsigned("hash", 64 - LEVEL_BITS * (level + 1)).bitwiseAND((1 << LEVEL_BITS) - 1)
 
@@ -76,9 +85,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_
         edges.write.parquet(f"{folder}/edges-{level}")
         edges = spark.read.parquet(f"{folder}/edges-{level}")
         prefix = F.shiftrightunsigned("hash", 64 - LEVEL_BITS * level) if level else F.lit(0).cast("long")
-        inside = sized.withColumn("prefix", prefix).alias("d").join(
-            edges.alias("e"), F.expr("d.source <=> e.source and d.prefix = e.prefix")
-        )
+        inside = _with_source(sized.withColumn("prefix", prefix), edges, "d.prefix = e.prefix")
         sums = inside.groupBy("e.source", _digit(level).alias("digit")).agg(F.sum("size").alias("words"))
         upto = Window.partitionBy("source").orderBy("digit")
         running = sums.withColumn("upto", F.sum("words").over(upto))
@@ -96,7 +103,8 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_
     # The last bucket holds one id's rows: take it when that comes nearer to the target.
     limits = edges.select("source", "source_size", "target", "passes", "prefix", F.expr("left * 2 >= edge_words").alias("with_edge"))
     rank = F.shiftrightunsigned("hash", 64 - LEVEL_BITS * LEVELS)
-    joined = sized.alias("d").join(limits.alias("l"), F.expr("d.source <=> l.source"))
+    limits.write.parquet(f"{folder}/limits")
+    joined = _with_source(sized, spark.read.parquet(f"{folder}/limits"))
     extra = (rank < F.col("prefix")) | ((rank == F.col("prefix")) & F.coalesce("with_edge", F.lit(False)))
     passes = F.least(F.col("passes") + extra.cast("long"), F.lit(max_passes))
     return joined.select("doc_id", "size", "source_size", "target", (F.col("size") * passes).cast("long").alias("taken"))
