@@ -138,6 +138,8 @@ def test_secrets_are_found_in_nested_layers(documents, nothing):
     assert find_secrets(escaped)[1] == [(0, len(escaped), "assign")]
     twice = find_secrets(f"{packed} {packed}")[1]
     assert [s[0] for s in twice] == [0, len(packed) + 1]
+    assert [s[0] for s in find_secrets(f"{nested} {nested}")[1]] == [0, len(nested) + 1]
+    assert find_secrets("x" * 300_000 + " 5% of \\u " + quoted)[1][0][2] == "assign"
     assert find_secrets("token: abc")[1] == [] and find_secrets("AKIA" + "B" * 15)[1] == []
     assert secret_scan(documents).where("spans <> ''").count() == 0 and secret_scan(nothing).count() == 0
 

@@ -3,9 +3,9 @@
 A text is scanned as it stands, then every encoded run in it (percent escapes,
 ``\\uXXXX`` escapes, base64, and compressed data inside base64) is unwrapped and
 put on a worklist, scanned, and searched for further runs until nothing new
-appears.  A run that unwraps to a layer already seen is dropped, which ends
-cycles.  A secret found in a layer is reported at the span of the outermost run
-that holds it.
+appears.  A layer that the same run already gave is dropped, which ends cycles.
+A secret found in a layer is reported at the span of the outermost run that
+holds it.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_PERCENT = re.compile(r"[!-~]*%[0-9A-Fa-f]{2}[!-~]*")
-_ESCAPED = re.compile(r"(?:[!-\[\]-~]|\\(?!u))*(?:\\u[0-9A-Fa-f]{4}[!-\[\]-~]*)+")
+# Runs are only tried from their first character, so a long run without escapes is read once.
+_PERCENT = re.compile(r"(?<![!-~])(?=[!-~]*?%[0-9A-Fa-f]{2})[!-~]+")
+_ESCAPED = re.compile(r"(?<![!-~])(?=[!-~]*?\\u[0-9A-Fa-f]{4})[!-~]+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _KEYWORDS = ("passw", "secret", "token", "api")
 # Bytes that one compressed run may unwrap to; more marks a decompression bomb, which is left packed.
@@ -93,15 +94,13 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     by_place = lambda spans: sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
     plain = scan_layer(text)
     every = set(plain)
-    seen, work = {text}, [(start, end, layer) for start, end, layer in unwrap(text)]
+    # A layer counts as seen only inside the same outermost run, so copies of a run are all reported.
+    seen, work = set(), list(unwrap(text))
     while work:
-        start, end, layer = work.pop()
-        if layer in seen:
-            # The same layer elsewhere in the text holds the same secrets, at its own place.
-            if layer != text and (start, end) not in {(s, e) for s, e, _ in every}:
-                every |= {(start, end, kind) for _, _, kind in scan_layer(layer)}
+        run = start, end, layer = work.pop()
+        if run in seen:
             continue
-        seen.add(layer)
+        seen.add(run)
         every |= {(start, end, kind) for _, _, kind in scan_layer(layer)}
         work += [(start, end, deeper) for _, _, deeper in unwrap(layer)]
     return by_place(plain), by_place(every)
