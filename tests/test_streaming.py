@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from brute import decoded_changes, history_rows, views_by_position
 from logs import BAKERY, BASE_LOG, FRANCE, GERMANY, MAKER, ORDER, OVENS, TRAYS, delete, item, write_log
-from tideview.jobs import replayed, streams
+from tideview.jobs import history, replayed, streams
 from tideview.streaming.changefeed import ViewMaintainer, row_counts, stream_change_log
 
 # Made up for the tests.  File order is not seq order: later files carry
@@ -89,8 +89,18 @@ def test_feed_reports_new_totals_including_zero(spark, scratch):
     assert maintainer.view().count() == 0
 
 
-def test_stream_reads_a_log_stored_as_a_folder(spark, scratch):
+def test_stream_jobs_read_a_log_stored_as_a_folder(spark, scratch):
+    # Made up: a bad line, a blank line that is skipped, and an item whose supplier is missing.
+    lines = [*BASE_LOG, "UPDATE|nation|1|X|1|c|", "", item(8).replace("|31|", "|32|")]
     for k in range(2):
-        write_log(scratch, BASE_LOG[k::2], name=f"change_log.parquet/part-{k}.parquet", seqs=list(range(k + 1, 9, 2)))
+        write_log(scratch, lines[k::2], name=f"change_log.parquet/part-{k}.parquet", seqs=list(range(k + 1, len(lines) + 1, 2)))
+    rows = lambda df: sorted(map(str, df.collect()))
     want = _view(replayed.changelog_shipping_csv(spark, scratch))
     assert want and _view(streams.stream_shipping_volume(spark, scratch)) == want
+    assert _view(spark.table(streams.SERVED_VIEW)) == want
+    assert rows(streams.stream_table_snapshots(spark, scratch)) == rows(replayed.replay_changelog(spark, scratch))
+    assert sorted(r.l_partkey for r in streams.stream_lineitem_upsert(spark, scratch).collect()) == [5, 6, 7, 8]
+    assert [(r.seq, r.reason) for r in streams.stream_changelog_rejects(spark, scratch).collect()] == [(9, "op")]
+    assert [r.l_partkey for r in streams.stream_waiting_rows(spark, scratch).collect()] == [8]
+    assert rows(streams.stream_running_volume(spark, scratch)) == rows(history.running_volume(spark, scratch))
+    assert streams.stream_change_feed(spark, scratch).count() == len(want)

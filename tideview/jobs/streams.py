@@ -21,9 +21,10 @@ from tideview.streaming.changefeed import ViewMaintainer, row_counts, stream_cha
 EPOCHS = 5
 
 
-def _streamed(spark: SparkSession, folder: str, name: str, keep_history: bool = False) -> ViewMaintainer:
-    maintainer = ViewMaintainer(spark, run_folder(spark, name), keep_history=keep_history)
-    stream_change_log(spark, folder, maintainer)
+def _streamed(spark: SparkSession, folder: str, name: str, serve_as: str | None = None, **kept) -> ViewMaintainer:
+    """Stream the log through a maintainer that keeps only what the job returns."""
+    maintainer = ViewMaintainer(spark, run_folder(spark, name), **kept)
+    stream_change_log(spark, folder, maintainer, serve_as=serve_as)
     return maintainer
 
 
@@ -34,33 +35,31 @@ SERVED_VIEW = "shipping_volume_current"
 def stream_shipping_volume(spark: SparkSession, folder: str) -> DataFrame:
     """The FRANCE-GERMANY view maintained incrementally while the log streams in.
 
-    The committed view is also registered as the temporary view
+    Each committed view is also served as the temporary view
     ``shipping_volume_current``, so SQL users read the current state.
     """
-    view = _streamed(spark, folder, "stream-view").view()
-    view.createOrReplaceTempView(SERVED_VIEW)
-    return view
+    return _streamed(spark, folder, "stream-view", serve_as=SERVED_VIEW).view()
 
 
 def stream_table_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the five tables maintained from the stream."""
-    return row_counts(_streamed(spark, folder, "stream-tables").tables())
+    return row_counts(_streamed(spark, folder, "stream-tables", keep_view=False).tables())
 
 
 def stream_lineitem_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored line item table kept current by appends and key deletes."""
-    return _streamed(spark, folder, "stream-lineitem").tables()["lineitem"].select(*columns("lineitem"))
+    return _streamed(spark, folder, "stream-lineitem", tables=("lineitem",), keep_view=False).tables()["lineitem"].select(*columns("lineitem"))
 
 
 def stream_waiting_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Line items still waiting for a missing referenced row after the stream."""
-    tables = _streamed(spark, folder, "stream-waiting").tables()
+    tables = _streamed(spark, folder, "stream-waiting", keep_view=False).tables()
     return waiting({t: tables[t].select(*columns(t)) for t in TABLES})
 
 
 def stream_changelog_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Bad lines quarantined continuously, each position once."""
-    return _streamed(spark, folder, "stream-rejects").quarantine()
+    return _streamed(spark, folder, "stream-rejects", tables=(), keep_view=False).quarantine()
 
 
 def stream_running_volume(spark: SparkSession, folder: str) -> DataFrame:

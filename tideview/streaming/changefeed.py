@@ -37,10 +37,22 @@ VIEW_DDL = "supp_nation string, cust_nation string, l_shipdate date, volume deci
 
 
 class ViewMaintainer:
-    def __init__(self, spark: SparkSession, root: str, keep_history: bool = False):
+    """Keeps ``tables`` and the view under ``root``.
+
+    Without ``keep_view`` only the named tables are kept, and with no tables only
+    the lines and their quarantine.  The view needs all five tables.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, keep_history: bool = False, tables: tuple[str, ...] = tuple(TABLES), keep_view: bool = True
+    ):
+        if keep_view and set(tables) != set(TABLES):
+            raise ValueError("the view needs all tables")
         self.spark = spark
         self.root = root.rstrip("/")
         self.keep_history = keep_history
+        self.kept = tables
+        self.keep_view = keep_view
         self._cached: dict | None = None
 
     # --- stored state ----------------------------------------------------
@@ -81,23 +93,23 @@ class ViewMaintainer:
         return rows.asDict()
 
     def tables(self, version: int | None = None) -> dict[str, DataFrame]:
-        """Present rows of the five tables (seq + wire columns) at a version."""
+        """Present rows of the kept tables (seq + wire columns) at a version."""
         paths = None if version is not None and version < 0 else self._paths(version)
         if paths is None:
-            return {t: inc.empty_rows(self.spark, t) for t in TABLES}
-        return {t: self.spark.read.parquet(paths[f"rows_{t}"]).select("seq", *columns(t)) for t in TABLES}
+            return {t: inc.empty_rows(self.spark, t) for t in self.kept}
+        return {t: self.spark.read.parquet(paths[f"rows_{t}"]).select("seq", *columns(t)) for t in self.kept}
 
     def tombstones(self, version: int) -> dict[str, DataFrame]:
         paths = None if version < 0 else self._paths(version)
         if paths is None:
-            return {t: inc.empty_tombstones(self.spark, t) for t in TABLES}
+            return {t: inc.empty_tombstones(self.spark, t) for t in self.kept}
         return {
-            t: self.spark.read.parquet(paths[f"tomb_{t}"]).select(*DELETE_KEYS[t], "del_seq") for t in TABLES
+            t: self.spark.read.parquet(paths[f"tomb_{t}"]).select(*DELETE_KEYS[t], "del_seq") for t in self.kept
         }
 
     def view(self, version: int | None = None) -> DataFrame:
         paths = None if version is not None and version < 0 else self._paths(version)
-        if paths is None:
+        if paths is None or "view" not in paths:
             return self.spark.createDataFrame([], VIEW_DDL)
         return self.spark.read.parquet(paths["view"])
 
@@ -131,7 +143,7 @@ class ViewMaintainer:
         Each step is one write: the batch's lines (valid and rejected, as one
         table partitioned by status), then the state of every changed table
         (rows, tombstones and effective changes, partitioned by kind and
-        table), then the view and the change feed, then the commit record.
+        table), then the view and the change feed if kept, then the commit record.
         """
         version, last_batch = self.last_commit()
         if batch_id <= last_batch:
@@ -155,7 +167,7 @@ class ViewMaintainer:
         touched = {r["table_name"] for r in valid.select("table_name").distinct().collect()}
         record: dict = {"version": new_v, "batch_id": batch_id}
         parts = []
-        for t in TABLES:
+        for t in self.kept:
             if t not in touched and previous is not None:
                 # No change to this table: the new version shares its folders.
                 record[f"rows_{t}"], record[f"tomb_{t}"] = previous[f"rows_{t}"], previous[f"tomb_{t}"]
@@ -166,14 +178,40 @@ class ViewMaintainer:
             parts += [
                 step.rows.withColumn("kind", F.lit("rows")).withColumn("table_name", F.lit(t)),
                 step.tombstones.withColumn("kind", F.lit("tomb")).withColumn("table_name", F.lit(t)),
-                step.delta.withColumn("kind", F.lit("delta")).withColumn("table_name", F.lit(t)),
             ]
+            if self.keep_view:
+                parts.append(step.delta.withColumn("kind", F.lit("delta")).withColumn("table_name", F.lit(t)))
         if parts:
             combined = parts[0]
             for p in parts[1:]:
                 combined = combined.unionByName(p, allowMissingColumns=True)
             combined.write.mode("overwrite").partitionBy("kind", "table_name").parquet(f"{out}/tables")
 
+        for t in self.kept:
+            for kind in ("rows", "tomb"):
+                path = record[f"{kind}_{t}"]
+                if path.startswith(f"{out}/") and self._read_optional(path) is None:
+                    # The table has no rows of this kind: store an empty table.
+                    empty = inc.empty_rows(spark, t) if kind == "rows" else inc.empty_tombstones(spark, t)
+                    empty.write.mode("overwrite").parquet(path)
+
+        if self.keep_view:
+            record["view"] = f"{out}/view"
+            self._apply_view(version, batch_id, old_rows, touched)
+        if self.keep_history:
+            self._write_history(new_v)
+
+        kinds = {"version": "int", "batch_id": "long"}
+        fields = ", ".join(f"{k} {kinds.get(k, 'string')}" for k in record)
+        spark.createDataFrame([tuple(record.values())], fields).coalesce(1).write.mode(
+            "overwrite"
+        ).json(f"{self.root}/commits/v{new_v}")
+        self._cached = record
+
+    def _apply_view(self, version: int, batch_id: int, old_rows: dict[str, DataFrame], touched: set[str]) -> None:
+        """Write the view and the change feed that follow from the stored changes after ``version``."""
+        spark, out = self.spark, self._state_path(version + 1)
+
         def stored_part(kind: str, t: str, cols: list[str]) -> DataFrame | None:
             df = self._read_optional(f"{out}/tables/kind={kind}/table_name={t}")
             return None if df is None else df.select(*cols)
@@ -181,7 +219,7 @@ class ViewMaintainer:
         new_rows, deltas, changed = {}, {}, set()
         for t in TABLES:
             cols = ["seq", *columns(t)]
-            if t in touched or previous is None:
+            if t in touched or version < 0:
                 new_rows[t] = stored_part("rows", t, cols)
                 if new_rows[t] is None:
                     new_rows[t] = inc.empty_rows(spark, t)
@@ -192,14 +230,6 @@ class ViewMaintainer:
             else:
                 new_rows[t] = old_rows[t]
                 deltas[t] = inc.empty_rows(spark, t).withColumn("w", F.lit(1))
-        for t in TABLES:
-            for kind in ("rows", "tomb"):
-                path = record[f"{kind}_{t}"]
-                if path.startswith(f"{out}/") and self._read_optional(path) is None:
-                    # The table has no rows of this kind: store an empty table.
-                    empty = inc.empty_rows(spark, t) if kind == "rows" else inc.empty_tombstones(spark, t)
-                    empty.write.mode("overwrite").parquet(path)
-
         dview = inc.view_delta(old_rows, new_rows, deltas, changed)
         if dview is not None:
             # Stored once: both the new view and the change feed read it.
@@ -210,19 +240,9 @@ class ViewMaintainer:
             new_view, feed = old_view, old_view.limit(0)
         else:
             new_view, feed = inc.merge_view(old_view, dview)
-        record["view"] = f"{out}/view"
-        new_view.write.mode("overwrite").parquet(record["view"])
+        new_view.write.mode("overwrite").parquet(f"{out}/view")
         feed.write.mode("overwrite").parquet(f"{self.root}/feed/batch={batch_id}")
 
-        if self.keep_history:
-            self._write_history(new_v)
-
-        fields = ", ".join(f"{k} string" for k in record if k not in ("version", "batch_id"))
-        spark.createDataFrame([tuple(record.values())], f"version int, batch_id long, {fields}").coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{self.root}/commits/v{new_v}")
-        self._cached = record
-
     def _write_history(self, version: int) -> None:
         """Recompute the per-position history of the view from all applied changes.
 
@@ -252,20 +272,28 @@ def stream_change_log(
     maintainer: ViewMaintainer,
     file_glob: str = "change_log*.parquet",
     max_files_per_trigger: int | None = None,
+    serve_as: str | None = None,
 ) -> None:
     """Run the change-log stream in ``folder`` to completion through ``maintainer``.
 
     Uses ``Trigger.AvailableNow``: every file present is processed in one or
     more micro-batches, then the query stops.  Rerunning with the same
-    maintainer resumes from its checkpoint.
+    maintainer resumes from its checkpoint.  With ``serve_as``, the temporary view
+    of that name shows the last committed view after every micro-batch.
     """
     reader = spark.readStream.schema(CHANGE_LOG_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # The pattern may match files or folders of part files.
     source = reader.parquet(f"{folder}/{file_glob}")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        maintainer.apply(batch, batch_id)
+        if serve_as is not None:
+            maintainer.view().createOrReplaceTempView(serve_as)
+
     query = (
-        source.writeStream.foreachBatch(lambda df, batch_id: maintainer.apply(df, batch_id))
+        source.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{maintainer.root}/checkpoint")
         .trigger(availableNow=True)
         .start()
