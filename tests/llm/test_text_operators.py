@@ -106,6 +106,17 @@ def test_line_dedup_extends_short_line_runs(spark):
     assert got == {1: [], 2: [0, 1, 2, 3], 3: []}
 
 
+def test_line_dedup_finds_every_pair_and_common_short_lines(spark):
+    pairs = [[words(3), words(3)] for _ in range(20)]
+    common, rare = words(9), words(9)
+    rows = [(k, "\n".join([words(3), *pair, words(3)])) for k, pair in enumerate(pairs)]
+    rows += [(100 + k, "\n".join([words(3), *pair, words(3)])) for k, pair in enumerate(pairs)]
+    rows += [(200 + k, f"{words(3)}\n{common}\n{words(3)}") for k in range(7)]
+    rows += [(300 + k, f"{rare}\n{words(3)}\n{rare}\n{words(3)}\n{rare}") for k in range(3)]
+    got = {r.doc_id: r.removed_lines for r in line_dedup(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: [1, 2] if 100 <= k < 200 else [1] if 200 < k < 300 else [] for k, _ in rows}
+
+
 def test_mix_reaches_targets(spark, nothing):
     rows = [(k, words(1 + k % 30), "abc"[min(2, k % 9)]) for k in range(3000)] + [(None, None, None), (1, "x y", None)]
     mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()

@@ -1,11 +1,11 @@
 """Delete runs of lines that an earlier document, or an earlier place, already holds.
 
-Lines are hashed, and pairs of neighbouring lines are winnowed: of every
-``window`` pairs the smallest hash becomes a fingerprint, so any repeated run of
-``window + 1`` lines has one.  A line of ``LONG_LINE`` words is a fingerprint by
-itself.  Each fingerprint is joined with its first place only, never with all
-others.  The match is then extended both ways as far as the lines agree, and the
-later run goes.  All steps are DataFrame expressions.
+Lines are hashed, and these are fingerprints: every pair of neighbouring lines, so
+any repeated run of two lines or more is found whole; every line of ``LONG_LINE``
+words; and every shorter line that ``MANY_DOCUMENTS`` documents hold.  A short line
+in fewer documents says too little to be a copy by itself.  Each fingerprint is
+joined with its first place only, never with all others, and the lines of all later
+places go.  All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -15,26 +15,15 @@ from pyspark.sql import functions as F
 
 from tideview.session import run_folder
 
-WINDOW = 2
 LONG_LINE = 15
+MANY_DOCUMENTS = 7
 
 
 def _lines() -> Column:
     return F.split("text", "\n", -1)
 
 
-def _fingerprints(window: int) -> Column:
-    """(key, pos) of the winnowed line pairs and of the long lines of one text."""
-    return F.expr(f"""
-        array_union(
-          array_distinct(transform(
-            sequence(1, greatest(1, size(pairs) - {window - 1}), 1),
-            i -> array_min(slice(pairs, i, {window})))),
-          transform(filter(entries, e -> e.words >= {LONG_LINE}), e -> named_struct('key', e.hash, 'pos', e.pos)))
-    """)
-
-
-def repeated_lines(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+def repeated_lines(documents: DataFrame) -> DataFrame:
     """Lines to delete, as (id, version, gone): ``gone`` has line numbers from 0.
 
     ``documents`` has id, version (a hash of the text) and text.
@@ -42,49 +31,41 @@ def repeated_lines(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     spark = documents.sparkSession
     folder = run_folder(spark, "lines")
     numbered = F.transform(
-        _lines(), lambda line, i: F.struct(i.alias("at"), F.xxhash64(line).alias("hash"), F.size(F.split(F.trim(line), " +")).alias("words"), (F.trim(line) == "").alias("blank"))
+        _lines(), lambda line, i: F.struct(F.xxhash64(line).alias("hash"), i.alias("at"), F.size(F.split(F.trim(line), " +")).alias("words"), (F.trim(line) == "").alias("blank"))
     )
-    filled = F.filter("numbered", lambda e: ~e["blank"])
-    entries = F.transform("filled", lambda e, i: F.struct(i.alias("pos"), e["hash"].alias("hash"), e["words"].alias("words")))
     pairs = F.expr("""
-        transform(filter(entries, e -> e.pos + 1 < size(entries)),
-          e -> named_struct('key', xxhash64(e.hash, entries[e.pos + 1].hash), 'pos', e.pos))
+        transform(filter(transform(filled, (e, i) -> named_struct('e', e, 'next', get(filled, i + 1))), p -> p.next is not null),
+          p -> named_struct('key', xxhash64(p.e.hash, p.next.hash), 'at', p.e.at, 'next', p.next.at, 'short', false, 'fresh', false))
+    """)
+    # Equal lines lie side by side in ``sorted``; the first of them counts its document.
+    singles = F.expr(f"""
+        transform(sorted, (e, i) -> named_struct('key', e.hash, 'at', e.at, 'next', cast(null as int),
+          'short', e.words < {LONG_LINE}, 'fresh', not (e.hash <=> get(sorted, i - 1).hash)))
     """)
     (
         documents.where("text is not null").select("id", "version", numbered.alias("numbered")).dropDuplicates(["id", "version"])
-        .select("id", "version", filled.alias("filled")).select("id", "version", F.col("filled.at").alias("at"), entries.alias("entries"))
-        .select("id", "version", "at", "entries", pairs.alias("pairs"))
-        .select("id", "version", "at", F.col("entries.hash").alias("hashes"), _fingerprints(window).alias("fingerprints"))
-        .write.parquet(f"{folder}/signatures")
+        .select("id", "version", F.filter("numbered", lambda e: ~e["blank"]).alias("filled"))
+        .select("id", "version", "filled", F.sort_array("filled").alias("sorted"))
+        .select("id", "version", F.explode(F.concat(pairs, singles)).alias("mark")).select("id", "version", "mark.*")
+        .write.parquet(f"{folder}/marks")
     )
-    signatures = spark.read.parquet(f"{folder}/signatures")
-    marks = signatures.select("id", "version", F.explode("fingerprints").alias("f")).select("id", "version", "f.key", "f.pos").where("key is not null")
-    place = F.struct("id", "version", "pos")
-    first = marks.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("held")).where("held > 1").select("key", "first")
-    matches = (
-        marks.join(first, "key").where(place > F.col("first"))
-        .groupBy("id", "version", F.col("first.id").alias("from_id"), F.col("first.version").alias("from_version"), (F.col("pos") - F.col("first.pos")).alias("shift"))
-        .agg(F.collect_set("pos").alias("found"))
+    marks = spark.read.parquet(f"{folder}/marks")
+    place = F.struct("id", "version", "at")
+    first = (
+        marks.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("held"), F.max("short").alias("short"), F.count_if("fresh").alias("documents"))
+        .where(f"held > 1 and (not short or documents >= {MANY_DOCUMENTS})").select("key", "first")
     )
-    own = signatures.select("id", "version", "at", "hashes")
-    other = signatures.select(F.col("id").alias("from_id"), F.col("version").alias("from_version"), F.col("hashes").alias("source"))
-    both = matches.join(own, ["id", "version"]).join(other, ["from_id", "from_version"])
-    low, high = "greatest(0, shift)", "least(size(hashes), size(source) + shift) - 1"
-    ends = both.withColumn("ends", F.expr(f"""
-        concat(array({low} - 1), filter(sequence({low}, {high}), p -> hashes[p] <> source[p - shift]), array({high} + 1))
-    """))
-    runs = ends.withColumn("runs", F.expr("""
-        filter(transform(sequence(1, size(ends) - 1), k -> named_struct('a', ends[k - 1] + 1, 'b', ends[k] - 1)),
-          r -> r.a <= r.b and exists(found, p -> p between r.a and r.b))
-    """))
-    gone = F.expr("flatten(transform(runs, r -> transform(sequence(r.a, r.b), p -> at[p])))")
-    lines = runs.select("id", "version", F.explode(gone).alias("line"))
+    later = marks.select("id", "version", "key", "at", "next").join(first, "key").where(place > F.col("first"))
+    lines = later.select("id", "version", F.explode(F.array("at", F.coalesce("next", "at"))).alias("line"))
     return lines.groupBy("id", "version").agg(F.collect_set("line").alias("gone"))
 
 
-def line_dedup(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+def line_dedup(documents: DataFrame) -> DataFrame:
     """Delete later copies of repeated line runs from ``text``.
 
+    A run has two lines or more, or is one line of ``LONG_LINE`` words, or one that
+    ``MANY_DOCUMENTS`` documents hold.
+
     ``documents`` has doc_id, text and any other columns, which stay.  Adds
     ``removed_lines``, the sorted numbers (from 0) of the deleted lines.  The first
     copy, in order of doc_id, stays; rows without an id come last.  Null texts stay
@@ -93,7 +74,7 @@ def line_dedup(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     keyed = documents.drop("removed_lines").withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)))
     keyed = keyed.withColumn("_version", F.xxhash64("text"))
-    found = repeated_lines(keyed.select(F.col("_id").alias("id"), F.col("_version").alias("version"), "text"), window)
+    found = repeated_lines(keyed.select(F.col("_id").alias("id"), F.col("_version").alias("version"), "text"))
     found = found.select(F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("gone").alias("_gone"))
     left = F.array_join(F.filter(_lines(), lambda line, i: ~F.array_contains("_gone", i)), "\n")
     columns = [F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != "removed_lines"]
