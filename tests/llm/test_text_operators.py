@@ -169,6 +169,18 @@ def test_licenses(spark, documents, nothing):
     assert license_scan(nothing).count() == 0
 
 
+def test_wrapped_license_notices(spark):
+    mit = "# Permission is hereby granted, free of charge, to any person obtaining a\n# copy of this software and associated files"
+    bsd = " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that"
+    mpl = "This Source Code Form is subject\nto the terms of the Mozilla Public\nLicense, v. 2.0. If a copy"
+    narrow = "\n".join(mit.split())
+    far = f"\n{words(80)}\n".join(mit.split("\n"))
+    rows = [(1, mit), (2, f"{words(33)}\n{bsd}"), (3, f"{words(90)}\n{mpl}\n{words(50)}"), (4, narrow), (5, far)]
+    rows += [(6, mit.split("\n")[0]), (7, mit.split("\n")[1])]
+    got = {r.doc_id: r.labels for r in license_scan(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
+    assert got == {1: "mit", 2: "bsd", 3: "mpl-2", 4: "mit", 5: "", 6: "", 7: ""}
+
+
 def test_benchmark_items_are_found_with_edits(spark, nothing):
     items = [(k, words(30)) for k in range(5)] + [(9, "short"), (None, words(20)), (8, None)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

@@ -1,12 +1,14 @@
 """License scans: known notices as phrases, and whole notices by set similarity.
 
-Phrases are matched word by word.  Longer notices may be reworded, so every line
+Phrases are matched word by word.  Longer notices may be reworded, so every block
 that contains enough of a notice's words is found by an exact set-similarity
-join.  The notice words are ordered by how often the corpus uses them, rarest
-first.  A line that contains a share ``t`` of a notice of ``n`` words must hold
+join.  Blocks are the lines of a text and, for notices that are wrapped over
+several lines, overlapping groups of words whatever the line breaks among them.
+The notice words are ordered by how often the corpus uses them, rarest first.  A
+block that contains a share ``t`` of a notice of ``n`` words must hold
 one of the first ``n - ceil(t * n) + 1`` words (prefix filter), must have enough
 words (length filter), and must have enough left after the first shared word
-(position filter).  Lines that pass are compared in full.
+(position filter).  Blocks that pass are compared in full.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideview.llm.tokens import ALNUM, hash_phrase, read_words, text_bytes, text_chunks
+from tideview.llm.tokens import ALNUM, Words, hash_phrase, read_words, text_bytes, text_chunks
 
 PHRASES = {
     "under the mit license": "mit",
@@ -51,6 +53,8 @@ class _Matcher:
         self.phrases = [(split(text), label) for text, label in phrases.items()]
         self.notices = [(np.unique(split(text)), label) for label, text in notices.items()]
         self.threshold = threshold
+        # A wrapped notice may have as many words again put in.
+        self.reach = 2 * max((len(split(text)) for text in notices.values()), default=1)
         self.vocabulary = np.unique(np.concatenate([words for words, _ in self.notices]))
         self.set_order(np.zeros(len(self.vocabulary)))
 
@@ -67,17 +71,22 @@ class _Matcher:
         return np.where(self.vocabulary[at] == hashes, self.rank[at], -1)
 
 
-def _notice_lines(matcher: _Matcher, words, lines: np.ndarray) -> Iterator[tuple[int, str, float]]:
-    """Text row, label and containment of every line that holds enough of a notice."""
-    ranks = matcher.ranks(words.hashes)
+def _notice_blocks(matcher: _Matcher, words: Words, lines: np.ndarray) -> Iterator[tuple[int, str, float]]:
+    """Text row, label and containment of every block that holds enough of a notice."""
+    ranks, rows = matcher.ranks(words.hashes), words.rows
+    # Every word lies in its line and in two groups, so any ``reach`` words in a row share a group.
+    groups = np.diff(words.first) // matcher.reach + 2
+    group = (np.cumsum(groups) - groups)[rows] + (np.arange(len(rows)) - words.first[rows]) // matcher.reach
+    group += lines.max(initial=0) + 1
+    block_rows = np.zeros(group.max(initial=0) + 2, np.int64)
+    for blocks in (lines, group, group + 1):
+        block_rows[blocks] = rows
     at = np.flatnonzero(ranks >= 0)
-    # One entry per line and distinct notice word, words in global order.
-    pairs = np.unique(lines[at] * len(matcher.vocabulary) + ranks[at])
-    line, rank = pairs // len(matcher.vocabulary), pairs % len(matcher.vocabulary)
-    starts = np.flatnonzero(np.concatenate([[True], line[1:] != line[:-1]])) if len(line) else np.zeros(0, np.int64)
-    sizes = np.diff(np.append(starts, len(line)))
-    rows = words.rows
-    first_word = np.searchsorted(lines, line[starts])
+    # One entry per block and distinct notice word, words in global order.
+    pairs = np.unique(np.concatenate([blocks[at] * len(matcher.vocabulary) + ranks[at] for blocks in (lines, group, group + 1)]))
+    block, rank = pairs // len(matcher.vocabulary), pairs % len(matcher.vocabulary)
+    starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]])) if len(block) else np.zeros(0, np.int64)
+    sizes = np.diff(np.append(starts, len(block)))
     for notice, label in matcher.ordered:
         least = math.ceil(matcher.threshold * len(notice) - 1e-9)
         prefix = notice[: len(notice) - least + 1]
@@ -90,7 +99,7 @@ def _notice_lines(matcher: _Matcher, words, lines: np.ndarray) -> Iterator[tuple
                 continue
             shared = len(np.intersect1d(own, notice, assume_unique=True))
             if shared >= least:
-                yield int(rows[first_word[c]]), label, shared / len(notice)
+                yield int(block_rows[block[starts[c]]]), label, shared / len(notice)
 
 
 def license_scan(
@@ -106,7 +115,7 @@ def license_scan(
     first_word and last_word (the smallest and largest such place, else null),
     base_labels, labels (with notices found by similarity; sorted, joined by
     commas) and score (1 for a phrase, else the largest share of a notice found in
-    one line, else 0).  Null and empty texts have no words and no labels.
+    one line or in neighbouring lines, else 0).  Null and empty texts have no words and no labels.
     """
     matcher = _Matcher(phrases, notices, threshold)
 
@@ -144,7 +153,7 @@ def license_scan(
                 labels, scores = [set(b) for b in base], [1.0 if b else 0.0 for b in base]
                 breaks = (data == 10).astype(np.int64)
                 breaks[offsets[:-1][offsets[:-1] < len(data)]] += 1
-                for row, label, share in _notice_lines(matcher, words, np.cumsum(breaks)[words.starts]):
+                for row, label, share in _notice_blocks(matcher, words, np.cumsum(breaks)[words.starts]):
                     labels[row].add(label)
                     scores[row] = max(scores[row], share)
                 yield pa.RecordBatch.from_arrays(
