@@ -155,6 +155,22 @@ def test_secrets_are_found_in_nested_layers(documents, nothing):
     assert secret_scan(documents).where("spans <> ''").count() == 0 and secret_scan(nothing).count() == 0
 
 
+def test_secrets_are_found_in_wrapped_base64():
+    # Made-up credentials and noise.
+    noise = random.Random(3)
+    text = "".join(noise.choice("ghijklmnop \n") for _ in range(900)) + " password = hunter2hunter2 " + "".join(noise.choice("ghijk ") for _ in range(200))
+    for data in (text.encode(), zlib.compress(text.encode())):
+        for ending in ("\n", "\r\n", "\n  "):
+            run = base64.encodebytes(data).decode().strip().replace("\n", ending)
+            assert find_secrets(f"see\n{run}\nend of it")[1] == [(4, 4 + len(run), "assign")]
+            assert find_secrets(f"-----BEGIN CERTIFICATE-----\n{run}\n-----END CERTIFICATE-----")[1][0][1] >= 28 + len(run)
+    crossing = base64.encodebytes(b"." * 50 + b"password=hunter2hunter2").decode().strip()
+    assert find_secrets(crossing)[1] == [(0, len(crossing), "assign")]
+    packed = base64.b64encode(zlib.compress(b"password = hunter2hunter2")).decode().rstrip("=")
+    assert [s[0] for s in find_secrets(f"{packed}\n{packed}")[1]] == [0, len(packed) + 1]
+    assert find_secrets(f"{packed}\n  token of")[1] == [(0, len(packed), "assign")]
+
+
 def test_licenses(spark, documents, nothing):
     rows = [
         (1, "Used under\nthe MIT License. Under the MIT license!"), (2, "mit der Zeit"), (3, None),

@@ -3,19 +3,21 @@
 A text is scanned as it stands, then every encoded run in it (percent escapes,
 ``\\uXXXX`` escapes, base64, and compressed data inside base64) is unwrapped and
 put on a worklist, scanned, and searched for further runs until nothing new
-appears.  A layer that the same run already gave is dropped, which ends cycles.
-A secret found in a layer is reported at the span of the outermost run that
-holds it.
+appears.  Base64 that is wrapped over several lines is one run.  A layer that the
+same run already gave is dropped, which ends cycles.  A secret found in a layer is
+reported at the span of the outermost run that holds it.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
-import hashlib
+import bisect
+import itertools
 import re
 import urllib.parse
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,6 +35,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?<![!-~])(?=[!-~]*?%[0-9A-Fa-f]{2})[!-~]+")
 _ESCAPED = re.compile(r"(?<![!-~])(?=[!-~]*?\\u[0-9A-Fa-f]{4})[!-~]+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Neighbouring lines of base64, of which the last may be short but has nothing behind it.
+_WRAPPED = re.compile(r"""(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}+\r?\n[\x20\t]*+)+[A-Za-z0-9+/_-]++={0,2}+(?=[^\w\s]*\s*?(?:\n|\Z))""")
+_WRAPPED_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 _KEYWORDS = ("passw", "secret", "token", "api")
 # Bytes that one compressed run may unwrap to; more marks a decompression bomb, which is left packed.
 MAX_LAYER = 1 << 24
@@ -60,7 +65,9 @@ def _readable(data: bytes) -> str | None:
 
 
 def _from_base64(run: str) -> str | None:
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+    body = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")
+    # A single character behind the last group of four holds no whole byte.
+    body = body[: len(body) - (len(body) % 4 == 1)]
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
     except (binascii.Error, ValueError):
@@ -75,6 +82,20 @@ def _from_base64(run: str) -> str | None:
     return _readable(data)
 
 
+def _wrapped_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of base64 over several lines: lines of one width with a last one that may be shorter, and all neighbouring lines."""
+    for m in _WRAPPED.finditer(text):
+        lines = [line.span() for line in _WRAPPED_LINE.finditer(text, *m.span())]
+        widths = [end - start for start, end in lines]
+        first = 0
+        for k in range(1, len(lines) + 1):
+            if k == len(lines) or widths[k] > widths[first] or widths[k - 1] < widths[first]:
+                if 1 < k - first < len(lines):
+                    yield lines[first][0], lines[k - 1][1]
+                first = k
+        yield m.span()
+
+
 def unwrap(text: str) -> Iterator[tuple[int, int, str]]:
     """Encoded runs of ``text`` with what they hold: (start, end, plain text)."""
     if "%" in text:
@@ -84,16 +105,16 @@ def unwrap(text: str) -> Iterator[tuple[int, int, str]]:
         for m in _ESCAPED.finditer(text):
             plain = re.sub(r"\\u([0-9A-Fa-f]{4})", lambda u: chr(int(u[1], 16)), m[0])
             yield *m.span(), plain.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-    for m in _BASE64.finditer(text):
-        if (plain := _from_base64(m[0])) is not None:
-            yield *m.span(), plain
+    for start, end in itertools.chain((m.span() for m in _BASE64.finditer(text)), _wrapped_runs(text)):
+        if (plain := _from_base64(text[start:end])) is not None:
+            yield start, end, plain
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets that stand openly, and those plus the ones in encoded layers; sorted by start, then kind."""
     by_place = lambda spans: sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
     plain = scan_layer(text)
-    every = set(plain)
+    found: dict[tuple[int, int], Counter] = defaultdict(Counter)
     # A layer counts as seen only inside the same outermost run, so copies of a run are all reported.
     seen, work = set(), list(unwrap(text))
     while work:
@@ -101,9 +122,27 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         if run in seen:
             continue
         seen.add(run)
-        every |= {(start, end, kind) for _, _, kind in scan_layer(layer)}
+        if secrets := scan_layer(layer):
+            found[start, end].update(kind for _, _, kind in secrets)
         work += [(start, end, deeper) for _, _, deeper in unwrap(layer)]
-    return by_place(plain), by_place(every)
+    return by_place(plain), by_place({*plain, *_outermost(text, found)})
+
+
+def _outermost(text: str, found: dict[tuple[int, int], Counter]) -> Iterator[Span]:
+    """Spans of the runs in ``found``; a wrapped run stands for its lines unless they hold more secrets by themselves."""
+    wrapped = sorted((run for run in found if "\n" in text[slice(*run)]), key=lambda run: run[1] - run[0])
+    starts = sorted(found) if wrapped else []
+    for run in wrapped:
+        low, high = bisect.bisect_left(starts, (run[0],)), bisect.bisect_left(starts, (run[1],))
+        inner = [r for r in starts[low:high] if r != run and r[1] <= run[1]]
+        for kind in KINDS:
+            if found[run][kind] >= sum(found[r][kind] for r in inner):
+                for r in inner:
+                    found[r][kind] = 0
+            else:
+                found[run][kind] = 0
+    for (start, end), kinds in found.items():
+        yield from ((start, end, kind) for kind, n in kinds.items() if n)
 
 
 def _listed(spans: list[Span]) -> str:
