@@ -171,6 +171,24 @@ def test_secrets_are_found_in_wrapped_base64():
     assert find_secrets(f"{packed}\n  token of")[1] == [(0, len(packed), "assign")]
 
 
+def test_secrets_are_found_in_unclean_and_large_layers(monkeypatch):
+    # Made-up credentials.
+    secret = b"password = hunter2hunter2"
+    for odd in ("\u00a0".encode(), b"\x1b[31m", b"\0", b"\xff"):
+        run = base64.b64encode(b"log " + odd + b" " + secret).decode()
+        assert find_secrets(run)[1] == [(0, len(run), "assign")]
+    large = base64.b64encode(zlib.compress(b"line of text\n" * 1_500_000 + secret)).decode()
+    assert find_secrets(large)[1] == [(0, len(large), "assign")]
+    # Small pieces: secrets and packed runs lie across their borders.
+    monkeypatch.setattr("tideview.llm.secret_scan.PIECE", 5000)
+    monkeypatch.setattr("tideview.llm.secret_scan.OVERLAP", 100)
+    noise = random.Random(4).randbytes(9000).hex("-").encode()
+    for inner in (secret, base64.b64encode(zlib.compress(noise + b" " + secret)), base64.encodebytes(zlib.compress(noise + b" " + secret))):
+        for before in range(4900, 5010, 10):
+            run = base64.b64encode(zlib.compress(b"a b " * (before // 4) + b"\n" + inner + b"\n" + b"c d " * 3000)).decode()
+            assert find_secrets(run)[1] == [(0, len(run), "assign")]
+
+
 def test_licenses(spark, documents, nothing):
     rows = [
         (1, "Used under\nthe MIT License. Under the MIT license!"), (2, "mit der Zeit"), (3, None),

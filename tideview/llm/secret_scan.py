@@ -6,13 +6,18 @@ put on a worklist, scanned, and searched for further runs until nothing new
 appears.  Base64 that is wrapped over several lines is one run.  A layer that the
 same run already gave is dropped, which ends cycles.  A secret found in a layer is
 reported at the span of the outermost run that holds it.
+
+Every decoded layer is scanned, also one with bytes that aren't text.  Compressed
+data is unpacked and scanned in overlapping pieces, so memory stays in proportion
+to the document; the time grows with what the data unpacks to.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import bisect
+import codecs
+import hashlib
 import itertools
 import re
 import urllib.parse
@@ -39,8 +44,9 @@ _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _WRAPPED = re.compile(r"""(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}+\r?\n[\x20\t]*+)+[A-Za-z0-9+/_-]++={0,2}+(?=[^\w\s]*\s*?(?:\n|\Z))""")
 _WRAPPED_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 _KEYWORDS = ("passw", "secret", "token", "api")
-# Bytes that one compressed run may unwrap to; more marks a decompression bomb, which is left packed.
-MAX_LAYER = 1 << 24
+# Bytes that compressed data is unpacked to at a time, and characters that a piece shares with the next at least.
+PIECE = 1 << 24
+OVERLAP = 1 << 12
 
 Span = tuple[int, int, str]
 
@@ -56,30 +62,51 @@ def scan_layer(text: str) -> list[Span]:
     return found + [(*m.span(), "hex") for m in _HEX.finditer(text)]
 
 
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
-
+def _open_run(text: str, longest: int) -> int:
+    """Where the piece behind ``text`` starts, so that it holds the run whole that may go on there.
 
-def _from_base64(run: str) -> str | None:
+    Of a run over ``longest`` characters only the end is taken, from a whole group of four.
+    """
+    last = max(0, len(text) - OVERLAP)
+    start = max(text.rfind(c, 0, last) for c in " \t\r\n") + 1
+    while (line_end := text.rfind("\n", 0, start)) >= 0 and not text[line_end:start].strip():
+        words = text[text.rfind("\n", 0, line_end) + 1 : line_end].split()
+        if not words or not _BASE64.fullmatch(words[-1]):
+            break
+        start = text.rindex(words[-1], 0, line_end)
+    if len(text) - start <= longest:
+        return start
+    line = text.rfind("\n", start, last) + 1 or start
+    return line + (last - line) // 4 * 4
+
+
+def _unpacked(data: bytes) -> Iterator[str]:
+    """Text of compressed data in pieces, and of the data itself if it can't be unpacked."""
+    unpack, decoder, rest, held = zlib.decompressobj(wbits=47), codecs.getincrementaldecoder("utf-8")("replace"), data, ""
+    while not unpack.eof:
+        try:
+            plain = unpack.decompress(rest, PIECE)
+        except zlib.error:
+            yield data.decode(errors="replace")
+            return
+        rest = unpack.unconsumed_tail
+        if not plain and not rest:
+            return
+        text = held + decoder.decode(plain)
+        yield text
+        # Packed data hardly shrinks when packed again, so a packed run inside is no longer than this.
+        held = "" if unpack.eof else text[_open_run(text, max(PIECE, 2 * len(data))) :]
+
+
+def _from_base64(run: str) -> Iterator[str]:
     body = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")
     # A single character behind the last group of four holds no whole byte.
     body = body[: len(body) - (len(body) % 4 == 1)]
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-    except (binascii.Error, ValueError):
-        return None
+    data = base64.b64decode(body + "=" * (-len(body) % 4))
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        unpack = zlib.decompressobj(wbits=47)
-        try:
-            plain = unpack.decompress(data, MAX_LAYER)
-        except zlib.error:
-            return _readable(data)
-        return None if unpack.unconsumed_tail else _readable(plain)
-    return _readable(data)
+        yield from _unpacked(data)
+    else:
+        yield data.decode(errors="replace")
 
 
 def _wrapped_runs(text: str) -> Iterator[tuple[int, int]]:
@@ -106,7 +133,7 @@ def unwrap(text: str) -> Iterator[tuple[int, int, str]]:
             plain = re.sub(r"\\u([0-9A-Fa-f]{4})", lambda u: chr(int(u[1], 16)), m[0])
             yield *m.span(), plain.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
     for start, end in itertools.chain((m.span() for m in _BASE64.finditer(text)), _wrapped_runs(text)):
-        if (plain := _from_base64(text[start:end])) is not None:
+        for plain in _from_base64(text[start:end]):
             yield start, end, plain
 
 
@@ -116,15 +143,22 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     plain = scan_layer(text)
     found: dict[tuple[int, int], Counter] = defaultdict(Counter)
     # A layer counts as seen only inside the same outermost run, so copies of a run are all reported.
-    seen, work = set(), list(unwrap(text))
+    # Layers are unwrapped one by one, the deepest first, so few are held at a time.
+    seen, work = set(), [(None, unwrap(text))]
     while work:
-        run = start, end, layer = work.pop()
-        if run in seen:
+        outer, layers = work[-1]
+        if (inner := next(layers, None)) is None:
+            work.pop()
+            continue
+        start, end, layer = inner
+        run = outer or (start, end)
+        key = run, hashlib.sha256(layer.encode(errors="surrogatepass")).digest()
+        if key in seen:
             continue
-        seen.add(run)
+        seen.add(key)
         if secrets := scan_layer(layer):
-            found[start, end].update(kind for _, _, kind in secrets)
-        work += [(start, end, deeper) for _, _, deeper in unwrap(layer)]
+            found[run].update(kind for _, _, kind in secrets)
+        work.append((run, unwrap(layer)))
     return by_place(plain), by_place({*plain, *_outermost(text, found)})
 
 
