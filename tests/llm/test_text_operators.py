@@ -268,6 +268,13 @@ def test_page_texts(spark):
     assert common_lines([1, 2, 3, 4], [9, 2, 4, 3]) in ({1, 2}, {1, 3})
 
 
+def test_page_text_outside_the_article_is_kept_unless_shared(spark):
+    page = "<div>Site name</div><div>Story {}</div><article class='card'><p>Teaser</p></article><div>All rights</div>"
+    rows = [(k, f"http://a.org/{k}", page.format(k)) for k in range(3)]
+    got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"Story {k} Teaser" for k in range(3)}
+
+
 def test_pipeline_stages_keep_columns_and_survive_odd_rows(spark, documents, nothing, scratch):
     spark.createDataFrame([(1, 0), (2, 0), (3, None)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([(1, TEXTS[4][1])], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")

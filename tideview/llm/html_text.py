@@ -190,11 +190,10 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, shared in zip(batch["html"], batch["shared"]):
             lines = page_lines(page.as_py() or "")
-            marked = any(in_article and not furniture for _, furniture, in_article in lines)
             deleted = set(shared.as_py() or ())
             texts.append(" ".join(
                 text for text, furniture, in_article in lines
-                if not furniture and (in_article if marked else xxhash.xxh64_intdigest(text) - (1 << 63) not in deleted)
+                if not furniture and (in_article or xxhash.xxh64_intdigest(text) - (1 << 63) not in deleted)
             ))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
