@@ -1,17 +1,16 @@
 """Remove word passages that an earlier document already holds.
 
-The repeats are the deep nodes of the suffix tree over all texts: a node at depth
-13 stands for one sequence of 13 words, and its leaves are the places where the
-sequence starts.  The tree is built level by level, and only as far as it
-branches:
+A repeat is a window of 13 words that an earlier document holds too; longer
+repeats are runs of such windows.  Windows are compared by their hashes, in two
+steps:
 
-1. Suffixes are grouped by a short prefix of four words.  One prefix per window
+1. Windows are grouped by a short prefix of four words.  One prefix per window
    of 13 words is enough to find every repeat, so each window picks the prefix
    with the smallest hash among those inside it; equal windows pick equally.
-2. A prefix that stands in one document only is a leaf and goes no further.
-3. The other suffixes get the long prefix of 13 words and are grouped again.
-   Groups are sized to a task's memory, and sorting one group puts the leaves of
-   each node side by side.  Leaves behind the smallest document are repeats.
+2. A prefix that stands in one document only has no repeat and goes no further.
+3. The other windows are grouped again by the hash of all 13 words.  Groups are
+   sized to a task's memory, and sorting one group puts equal windows side by
+   side.  Those behind the smallest document are repeats.
 """
 
 from __future__ import annotations
