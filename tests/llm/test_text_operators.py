@@ -275,6 +275,13 @@ def test_page_text_outside_the_article_is_kept_unless_shared(spark):
     assert got == {k: f"Story {k} Teaser" for k in range(3)}
 
 
+def test_different_texts_under_one_id_stay(spark, scratch):
+    one, other = words(40), words(40)
+    rows = [(1, one), (1, other), (1, other), (2, one)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, one), (1, other)])
+
+
 def test_pipeline_stages_keep_columns_and_survive_odd_rows(spark, documents, nothing, scratch):
     spark.createDataFrame([(1, 0), (2, 0), (3, None)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([(1, TEXTS[4][1])], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
