@@ -114,39 +114,46 @@ def _filled(cell: Column) -> Column:
 
 
 def _deal(rows: DataFrame, attempt: int) -> DataFrame:
-    """Peel larger sketches of the digests in ``rows`` (pair, part, digest, side), part by part."""
-    cells = PART_CELLS << attempt
+    """Peel larger sketches of the digests in ``rows`` (row, version, part, digest, side), part by part."""
+    cells, part = PART_CELLS << attempt, ["row", "version", "part"]
     placed = rows.withColumn("place", F.explode(F.array(*[_place(F.col("digest"), k, cells, attempt + 1) for k in range(3)])))
-    summed = placed.groupBy("pair", "part", "place").agg(
+    summed = placed.groupBy(*part, "place").agg(
         F.sum("side").cast("int").alias("n"), F.bit_xor("digest").alias("keys"), F.bit_xor(_check(F.col("digest"))).alias("checks")
     )
-    parts = summed.where(_filled({c: F.col(c) for c in ("n", "keys", "checks")})).groupBy("pair", "part").agg(
+    parts = summed.where(_filled({c: F.col(c) for c in ("n", "keys", "checks")})).groupBy(*part).agg(
         F.collect_list(F.struct("place", "n", "keys", "checks").cast(CELL)).alias("cells")
     )
-    return parts.select("pair", "part", peel(F.col("cells"), cells, attempt + 1).alias("peeled"))
+    return parts.select(*part, peel(F.col("cells"), cells, attempt + 1).alias("peeled"))
 
 
-def _unequal(pairs: DataFrame, folder: str) -> DataFrame:
-    """Digests that only one side of each pair has, as (pair, only_before, only_after).
+def _differing(texts: DataFrame, folder: str) -> DataFrame:
+    """Number of digests that a text and each of its versions don't share, as (row, version, differing).
 
-    ``pairs`` has pair, ``before`` and ``after``.  All digests of a pair lie in one
-    partition, in as many parts as they need; each part is a sketch of its own.
+    ``texts`` has row, ``digests`` and ``versions``: an array of (version, digests).  All
+    digests of a row lie in one partition, in as many parts as they need; each part
+    is a sketch of its own.
     """
-    spark = pairs.sparkSession
-    parts = F.ceil((F.size("before") + F.size("after")) / PART_DIGESTS).alias("parts")
-    sides = F.array(F.struct(F.lit(1).alias("side"), F.col("before").alias("held")), F.struct(F.lit(-1).alias("side"), F.col("after").alias("held")))
-    rows = pairs.repartition("pair").select("pair", parts, F.inline(sides)).select("pair", "parts", "side", F.explode("held").alias("digest"))
-    rows = rows.select("pair", F.pmod(F.xxhash64("digest"), F.col("parts")).alias("part"), "digest", "side")
-    attempt, found = 0, None
+    spark, part = texts.sparkSession, ["row", "version", "part"]
+
+    def deal_out(texts: DataFrame) -> DataFrame:
+        pairs = texts.repartition("row").select("row", "digests", F.inline("versions").alias("version", "others"))
+        parts = F.ceil((F.size("digests") + F.size("others")) / PART_DIGESTS).alias("parts")
+        sides = F.array(F.struct(F.lit(1).alias("side"), F.col("digests").alias("held")), F.struct(F.lit(-1).alias("side"), F.col("others").alias("held")))
+        rows = pairs.select("row", "version", parts, F.inline(sides)).select("row", "version", "parts", "side", F.explode("held").alias("digest"))
+        return rows.select("row", "version", F.pmod(F.xxhash64("digest"), F.col("parts")).alias("part"), "digest", "side")
+
+    rows, attempt, found = deal_out(texts), 0, None
     while True:
         _deal(rows, attempt).write.parquet(f"{folder}/{attempt}")
         dealt = spark.read.parquet(f"{folder}/{attempt}")
-        whole = dealt.where(F.size("peeled.cells") == 0).select("pair", "peeled.before", "peeled.after")
+        whole = dealt.where(F.size("peeled.cells") == 0).select("row", "version", (F.col("peeled.before") + F.col("peeled.after")).alias("differing"))
         found = whole if found is None else found.unionByName(whole)
-        failed = dealt.where(F.size("peeled.cells") > 0).select("pair", "part")
+        # Stored, so that Spark knows its size and moves only the texts concerned.
+        dealt.where(F.size("peeled.cells") > 0).select(*part).write.parquet(f"{folder}/failed{attempt}")
+        failed = spark.read.parquet(f"{folder}/failed{attempt}")
         if failed.isEmpty():
-            return found.groupBy("pair").agg(F.sum("before").alias("only_before"), F.sum("after").alias("only_after"))
-        rows, attempt = rows.join(failed, ["pair", "part"], "left_semi"), attempt + 1
+            return found.groupBy("row", "version").agg(F.sum("differing").alias("differing"))
+        rows, attempt = deal_out(texts.join(failed, "row", "left_semi")).join(failed, part, "left_semi"), attempt + 1
 
 
 def compare_fingerprints(documents: DataFrame, versions: list[str]) -> DataFrame:
@@ -159,40 +166,36 @@ def compare_fingerprints(documents: DataFrame, versions: list[str]) -> DataFrame
     an empty text; two texts without paragraphs are alike.  Each row gives one row,
     also where ids or texts repeat.  Other columns are not read.
     """
-    spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "versions")
+    spark, folder, names = documents.sparkSession, run_folder(documents.sparkSession, "versions"), ["text", *versions]
     texts = documents.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ["text", *versions]]
+        F.monotonically_increasing_id().alias("row"), "doc_id", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in names]
     )
-    hashed = texts.select("*", *[paragraphs(F.col(c)).alias(f"{c}_digests") for c in ["text", *versions]])
-    cells = hashed.select("*", *[sketch(F.col(f"{c}_digests")).alias(f"{c}_cells") for c in ["text", *versions]])
-    cells.select(
-        "row", "doc_id", F.char_length("text").cast("long").alias("n_chars"), fingerprint(F.col("text_cells")).alias("fingerprint"), "text_digests",
+    texts = texts.select("*", *[paragraphs(F.col(c)).alias(f"{c}_digests") for c in names])
+    texts = texts.select("*", *[sketch(F.col(f"{c}_digests")).alias(f"{c}_cells") for c in names])
+    texts.select(
+        "row", "doc_id", F.char_length("text").cast("long").alias("n_chars"), fingerprint(F.col("text_cells")).alias("fingerprint"),
+        F.col("text_digests").alias("digests"),
+        F.array(*[F.struct(F.lit(k).alias("version"), F.col(f"{v}_digests").alias("digests")) for k, v in enumerate(versions)]).alias("versions"),
         *[F.struct(
-            F.sha2(v, 256).alias("sha256"), fingerprint(F.col(f"{v}_cells")).alias("fingerprint"), F.col(f"{v}_digests").alias("digests"),
+            F.sha2(v, 256).alias("sha256"), fingerprint(F.col(f"{v}_cells")).alias("fingerprint"),
+            (F.size("text_digests") + F.size(f"{v}_digests")).alias("n"),
             peel(subtract(F.col("text_cells"), F.col(f"{v}_cells")), CELLS, 0).alias("peeled"),
-        ).alias(f"{v}_version") for v in versions],
+        ).alias(f"version{k}") for k, v in enumerate(versions)],
     ).write.parquet(f"{folder}/texts")
-    stored = spark.read.parquet(f"{folder}/texts")
-
-    open_pairs = None
-    for k, v in enumerate(versions):
-        pairs = stored.where(F.size(f"{v}_version.peeled.cells") > 0).select(
-            (F.col("row") * len(versions) + k).alias("pair"), F.col("text_digests").alias("before"), F.col(f"{v}_version.digests").alias("after")
-        )
-        open_pairs = pairs if open_pairs is None else open_pairs.unionByName(pairs)
-    if open_pairs is None:
-        return stored.select("doc_id", "n_chars", "fingerprint")
-    # One row per text: the differences to its versions, by the version's place in the list.
-    unequal = _unequal(open_pairs, folder).groupBy(F.floor(F.col("pair") / len(versions)).alias("row")).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.pmod("pair", F.lit(len(versions))), F.col("only_before") + F.col("only_after")))).alias("unequal")
-    )
-    rows, columns = stored.join(unequal, "row", "left"), []
+    texts = spark.read.parquet(f"{folder}/texts")
+
+    # Versions that the fingerprints can't tell apart from the text paragraph by paragraph.
+    more = [F.size(f"version{k}.peeled.cells") > 0 for k in range(len(versions))]
+    open_versions = F.filter("versions", lambda v: F.get(F.array(*more), v["version"]))
+    _differing(texts.select("row", "digests", open_versions.alias("versions")).where(F.size("versions") > 0), folder).groupBy("row").agg(
+        F.map_from_entries(F.collect_list(F.struct("version", "differing"))).alias("differing")
+    ).write.parquet(f"{folder}/differing")
+    rows, columns = texts.drop("digests", "versions").join(spark.read.parquet(f"{folder}/differing"), "row", "left"), []
     for k, v in enumerate(versions):
-        version = F.col(f"{v}_version")
-        n = F.size("text_digests") + F.size(version["digests"])
+        version = F.col(f"version{k}")
         small = F.when(F.size(version["peeled"]["cells"]) == 0, version["peeled"]["before"] + version["peeled"]["after"])
-        # A pair whose larger sketches cancel fully has nothing left to peel.
-        differing = F.coalesce(small, F.try_element_at("unequal", F.lit(k).cast("long")), F.lit(0))
-        near = F.when(n == 0, F.lit(1.0)).otherwise(1 - differing / n)
+        # Larger sketches that cancel fully have nothing left to peel.
+        differing = F.coalesce(small, F.try_element_at("differing", F.lit(k)), F.lit(0))
+        near = F.when(version["n"] == 0, F.lit(1.0)).otherwise(1 - differing / version["n"])
         columns += [version["sha256"].alias(f"{v}_sha256"), version["fingerprint"].alias(f"{v}_fingerprint"), near.alias(f"near_{v}")]
     return rows.select("doc_id", "n_chars", "fingerprint", *columns)
