@@ -1,30 +1,51 @@
-"""Jobs that keep tables and the shipping view current from the streamed log.
+"""Jobs that keep tables and views current from the streamed log.
 
-Each job streams ``change_log*.parquet`` from the folder with
-``Trigger.AvailableNow`` through a ``ViewMaintainer`` whose state lives in a
-fresh folder under the shared checkpoint folder, then returns what the
-maintainer serves once every line is processed.
+Each job streams ``change_log*.parquet`` from the folder with ``Trigger.AvailableNow``
+through a ``ViewMaintainer``, then returns what the maintainer serves once every line
+is processed.  State stays under the shared checkpoint folder: a job that was stopped,
+or that runs again after more files arrived, goes on where it was.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideview.functions import duckdb_sql as dsql
+from tideview.functions.text import view_line
 from tideview.jobs.changelog import load
 from tideview.jobs.checks import waiting
 from tideview.operators.scan import number_rows
-from tideview.schemas import TABLES, columns
-from tideview.session import run_folder
-from tideview.streaming.changefeed import ViewMaintainer, row_counts, stream_change_log
+from tideview.plans import shipping
+from tideview.plans.defined_view import DefinedView
+from tideview.schemas import DELETE_KEYS, TABLES, columns
+from tideview.session import run_folder, stable_folder
+from tideview.sources.tables import read_base_tables
+from tideview.streaming.changefeed import ViewMaintainer, follow_text_log, row_counts, stream_change_log
 
 EPOCHS = 5
+LOG_FILES = "change_log*.parquet"
+
+
+def state_folder(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a job keeps its state for the log in ``folder``.
+
+    The first log file is part of the name: if it was replaced, so was the log, and the
+    job starts afresh.
+    """
+    file = spark.read.parquet(f"{folder}/{LOG_FILES}").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    first = file.groupBy().agg(F.min(F.struct("*")).cast("string")).first()[0]
+    return stable_folder(spark, name, f"{folder} {first}")
 
 
-def _streamed(spark: SparkSession, folder: str, name: str, serve_as: str | None = None, **kept) -> ViewMaintainer:
+def _streamed(spark: SparkSession, folder: str, name: str, serve_as: str | None = None, base: bool = False, **kept) -> ViewMaintainer:
     """Stream the log through a maintainer that keeps only what the job returns."""
-    maintainer = ViewMaintainer(spark, run_folder(spark, name), **kept)
-    stream_change_log(spark, folder, maintainer, serve_as=serve_as)
+    maintainer = ViewMaintainer(spark, state_folder(spark, folder, name), **kept)
+    if base:
+        maintainer.seed(read_base_tables(spark, folder))
+    stream_change_log(spark, folder, maintainer, LOG_FILES, serve_as=serve_as)
     return maintainer
 
 
@@ -109,3 +130,107 @@ def stream_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The streamed view's change feed: new totals of every group each micro-batch touched."""
     feed = _streamed(spark, folder, "stream-feed").feed()
     return feed.select(F.col("batch").cast("long"), "supp_nation", "cust_nation", "l_shipdate", "volume", "cnt")
+
+
+def stream_view_from_base(spark: SparkSession, folder: str) -> DataFrame:
+    """The view kept from the stored base tables on, with the log streamed on top of them.
+
+    The temporary view ``shipping_volume_current`` shows the base tables' view before the first change.
+    """
+    return _streamed(spark, folder, "stream-from-base", serve_as=SERVED_VIEW, base=True).view()
+
+
+# Views given as definitions: sales within one nation, and open orders by market.
+LOCAL_VOLUME = DefinedView(
+    name="local_volume",
+    tables={"n": "nation", "s": "supplier", "c": "customer", "o": "orders", "l": "lineitem"},
+    joins=[
+        ("l.l_suppkey", "s.s_suppkey"), ("l.l_orderkey", "o.o_orderkey"), ("o.o_custkey", "c.c_custkey"),
+        ("s.s_nationkey", "n.n_nationkey"), ("c.c_nationkey", "s.s_nationkey"),
+    ],
+    groups={"group_1": "n.n_name", "group_2": "l.l_shipmode"},
+    measure="l.l_extendedprice * (1 - l.l_discount)",
+)
+OPEN_ORDERS = DefinedView(
+    name="open_orders",
+    tables={"c": "customer", "o": "orders"},
+    joins=[("o.o_custkey", "c.c_custkey")],
+    groups={"group_1": "c.c_mktsegment", "group_2": "o.o_orderpriority"},
+    measure="o.o_totalprice",
+    where="o.o_orderstatus = 'O'",
+)
+
+
+def stream_defined_views(spark: SparkSession, folder: str, views: tuple[DefinedView, ...] = (LOCAL_VOLUME, OPEN_ORDERS)) -> DataFrame:
+    """Several views with the same group columns, kept from one stream and one stored state."""
+    name = "stream-defined-" + "-".join(v.name for v in views)
+    maintainer, out = _streamed(spark, folder, name, views=list(views)), None
+    for view in views:
+        rows = maintainer.current(view.name).select(F.lit(view.name).alias("view_name"), *view.groups, "total", "cnt")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+JOINED_ROW = {
+    "l_orderkey": "l.l_orderkey", "l_partkey": "l.l_partkey", "l_linenumber": "l.l_linenumber", "l_suppkey": "l.l_suppkey",
+    "o_custkey": "o.o_custkey", "supp_nation": "n1.n_name", "cust_nation": "n2.n_name", "l_shipdate": "l.l_shipdate",
+    "l_extendedprice": "l.l_extendedprice", "l_discount": "l.l_discount",
+}
+
+
+def stream_joined_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed changes of the whole shipping join by log position, for tables that follow it."""
+    join = shipping.shipping_view()
+    view = DefinedView("joined", join.tables, join.joins, JOINED_ROW, positions=True)
+    changes = view.totals(_streamed(spark, folder, "stream-joined", views=[view]).changes_of("joined"))
+    return changes.where("cnt <> 0").select(F.col("at").alias("seq"), F.col("cnt").alias("weight"), *JOINED_ROW)
+
+
+def print_updates(updates: DataFrame, batch_id: int, out=None) -> None:
+    """Print a micro-batch's updates in log order, one line each."""
+    for row in updates.orderBy("seq", *shipping.GROUP_COLUMNS).select(view_line().alias("line")).toLocalIterator():
+        print(row["line"], file=out or sys.stdout)
+
+
+def text_log_updates(spark: SparkSession, path: str, state: str, publish=print_updates) -> DataFrame:
+    """Follow the text log files in ``path`` up to the last one there and return all updates so far.
+
+    Each update of the view is published as soon as its micro-batch is stored, and
+    returned as its log position and line.  For a log without an end, keep the query of
+    ``follow_text_log`` running.
+    """
+    maintainer = ViewMaintainer(spark, state, keep_history=True)
+    query = follow_text_log(spark, path, maintainer, publish)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return maintainer.history().select(F.col("seq").alias("position"), view_line().alias("line"))
+
+
+# --- the same results stated in SQL over the stored tables ----------------------
+
+_REFERENCES = "JOIN supplier ON l_suppkey = s_suppkey JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey "
+STREAM_DEFINED_VIEWS_SQL = dsql.over_replayed(
+    "SELECT 'local_volume' AS view_name, n_name AS group_1, l_shipmode AS group_2, "
+    "CAST(sum(l_extendedprice * (1 - l_discount)) AS DECIMAL(38,4)) AS total, count(*) AS cnt "
+    f"FROM lineitem {_REFERENCES} JOIN nation ON s_nationkey = n_nationkey WHERE c_nationkey = s_nationkey GROUP BY ALL UNION ALL "
+    "SELECT 'open_orders', c_mktsegment, o_orderpriority, CAST(sum(o_totalprice) AS DECIMAL(38,4)), count(*) "
+    "FROM orders JOIN customer ON o_custkey = c_custkey WHERE o_orderstatus = 'O' GROUP BY ALL"
+)
+
+
+def _after_log(table: str) -> str:
+    """Base rows whose key the log never deletes, and the rows that the log leaves."""
+    keys = DELETE_KEYS[table]
+    same = " AND ".join(f"d.{k} = b.{k}" for k in keys)
+    return (
+        f"SELECT * FROM base_{table} b WHERE NOT EXISTS (SELECT 1 FROM d_{table} d WHERE d.weight = -1 AND {same}) "
+        f"UNION ALL SELECT * FROM {table}"
+    )
+
+
+STREAM_VIEW_FROM_BASE_SQL = dsql.over_replayed(
+    "SELECT * FROM (WITH " + ", ".join(f"after_{t} AS ({_after_log(t)})" for t in TABLES) + ", "
+    + ", ".join(f"{t} AS (SELECT * FROM after_{t})" for t in TABLES) + f" {shipping.shipping_sql()})"
+)

@@ -93,6 +93,26 @@ def running_max(
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop(b, "_local", "_carry")
 
 
+def next_values(
+    df: DataFrame, keys: Sequence[str], order: str, values: dict[str, Column], width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
+    """Add, per key, the smallest of each of ``values`` among rows with a strictly larger order.
+
+    ``values`` must not fall as the order rises, so the smallest is the next one; null
+    where no later row has one.
+    """
+    keys, b = list(keys), "_bucket"
+    base = df.select("*", _bucket(order, width).alias(b), *[v.alias(f"_v_{n}") for n, v in values.items()])
+    later = Window.partitionBy(*keys, b).orderBy(F.col(order).desc()).rangeBetween(Window.unboundedPreceding, -1)
+    local = base.select("*", *[F.min(f"_v_{n}").over(later).alias(f"_next_{n}") for n in values])
+    behind = Window.partitionBy(*keys).orderBy(F.col(b).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = base.groupBy(*keys, b).agg(*[F.min(f"_v_{n}").alias(f"_v_{n}") for n in values]).select(
+        *keys, b, *[F.min(f"_v_{n}").over(behind).alias(f"_carry_{n}") for n in values]
+    )
+    joined = local.join(carry, [*keys, b])
+    return joined.select(*df.columns, *[F.least(f"_next_{n}", f"_carry_{n}").alias(n) for n in values])
+
+
 def number_rows(
     df: DataFrame,
     bucket: Column,

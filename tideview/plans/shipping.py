@@ -28,6 +28,7 @@ from tideview.functions.predicates import (
     shipdate_between,
 )
 from tideview.functions.text import volume
+from tideview.plans.defined_view import DefinedView
 
 GROUP_COLUMNS = ["supp_nation", "cust_nation", "l_shipdate"]
 JOINED_COLUMNS = [
@@ -133,6 +134,24 @@ def shipping_volume(
     return aggregate_volume(joined, grain)
 
 
+def shipping_view(positions: bool = False) -> DefinedView:
+    """The view as a definition that a stream can keep current."""
+    nations = ", ".join(f"'{n}'" for n in DEFAULT_NATIONS)
+    return DefinedView(
+        name="shipping",
+        tables={"n1": "nation", "s": "supplier", "n2": "nation", "c": "customer", "o": "orders", "l": "lineitem"},
+        joins=[
+            ("l.l_suppkey", "s.s_suppkey"), ("s.s_nationkey", "n1.n_nationkey"), ("l.l_orderkey", "o.o_orderkey"),
+            ("o.o_custkey", "c.c_custkey"), ("c.c_nationkey", "n2.n_nationkey"),
+        ],
+        groups={"supp_nation": "n1.n_name", "cust_nation": "n2.n_name", "l_shipdate": "l.l_shipdate"},
+        measure="l.l_extendedprice * (1 - l.l_discount)",
+        where=f"n1.n_name in ({nations}) and n2.n_name in ({nations}) and n1.n_name <> n2.n_name "
+        f"and l.l_shipdate between date'{DEFAULT_FIRST_DAY}' and date'{DEFAULT_LAST_DAY}'",
+        positions=positions,
+    )
+
+
 def shipping_sql(
     nations: tuple[str, ...] | None = DEFAULT_NATIONS,
     bounds: str = "closed",

@@ -1,269 +1,269 @@
-"""Keeping the tables and the shipping view current from a stream of change lines.
-
-``ViewMaintainer`` applies one batch of raw log rows at a time (see
-``tideview.plans.incremental``) and stores everything it keeps under one
-folder on shared storage:
-
-* ``lines/batch=<id>/status=valid|rejected`` -- the batch's parsed lines:
-  valid changes and the quarantine, each position read back once;
-* ``state/v<n>/tables/kind=rows|tomb|delta/table_name=<t>`` -- present rows,
-  tombstones and effective changes of the tables the batch changed (a table
-  the batch did not touch keeps its folders from the previous version);
-* ``state/v<n>/view`` -- the view;
-* ``feed/batch=<id>`` -- the change feed: new totals of every group the
-  batch touched, cnt 0 included;
-* ``commits/v<n>`` -- written last, naming every folder of the version; a
-  version exists only once committed.
-
-A batch whose id is already committed is skipped, so a micro-batch replayed
-after a failure changes nothing; outputs of an uncommitted batch are simply
-overwritten when it runs again.  Structured Streaming's checkpoint supplies
-the batch ids and source offsets, so a restarted query resumes where it
-stopped.
+"""Keeping tables and caller-defined views current from a stream of change lines.
+
+``ViewMaintainer`` applies one batch of raw log rows at a time.  It appends to stored
+rows (see ``tideview.streaming.segments``) and never rewrites a table for a batch:
+
+* ``lines`` -- every line once: valid changes by delete key, and the quarantine;
+* ``changes`` -- what the lines do to the tables: a row comes (weight 1) or goes (-1) at
+  a log position.  A row goes at the first DELETE of its key behind its INSERT.  A
+  line that comes late corrects what it changes, so order of arrival is irrelevant;
+* one row set per view -- the change of the view's sums by batch (and by position);
+* ``commits`` -- written last; a batch counts only once committed.
+
+Tables and views are sums over these rows.  A batch whose id is already committed is
+skipped, so a micro-batch replayed after a failure changes nothing.  Structured
+Streaming's checkpoint supplies the batch ids and source offsets, so a restarted query
+resumes where it stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
-from tideview.plans import incremental as inc
-from tideview.schemas import CHANGE_LOG_SCHEMA, DELETE_KEYS, TABLES, columns
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from tideview.functions.text import date_text, money_text
+from tideview.operators.scan import next_values, number_rows
+from tideview.plans.defined_view import DefinedView
+from tideview.plans.history import GROUP, running_totals
+from tideview.plans.shipping import shipping_view
+from tideview.schemas import CHANGE_LOG_SCHEMA, DELETE_KEYS, TABLES, WIRE_SCHEMAS, columns, struct_type
 from tideview.sources import changelog as cl
-
-GROUP = inc.GROUP
-VIEW_DDL = "supp_nation string, cust_nation string, l_shipdate date, volume decimal(38,4), cnt bigint"
+from tideview.streaming.segments import SegmentStore
+
+# Folders that lines are spread over by their delete key; a batch reads those of its keys.
+KEY_PARTS = 16
+REJECTED = -1
+
+LINES = T.StructType(
+    [T.StructField(n, t) for n, t in [
+        ("seq", T.LongType()), ("line", T.StringType()), ("reason", T.StringType()), ("table_name", T.StringType()),
+        ("key", T.StringType()), ("weight", T.IntegerType()), ("fields", T.ArrayType(T.StringType())), ("part", T.IntegerType()),
+    ]]
+)
+CHANGES = T.StructType(
+    [T.StructField("seq", T.LongType()), T.StructField("at", T.LongType()), T.StructField("w", T.IntegerType())]
+    + [f for t in TABLES for f in struct_type(t).fields]
+    + [T.StructField("table_name", T.StringType())]
+)
+
+
+def _delete_key() -> Column:
+    """Table and typed delete key of a valid change as text, so that 7 equals 07."""
+    key = F.lit(None).cast("string")
+    for t, names in DELETE_KEYS.items():
+        parts = [F.get("fields", columns(t).index(k)).try_cast(dict(WIRE_SCHEMAS[t])[k]).cast("string") for k in names]
+        key = F.when(F.col("table_name") == t, F.concat_ws("/", F.lit(t), *parts)).otherwise(key)
+    return key
+
+
+def _with_keys(lines: DataFrame) -> DataFrame:
+    keyed = lines.withColumn("key", F.when(F.col("reason").isNull(), _delete_key()))
+    part = F.when(F.col("reason").isNull(), F.pmod(F.xxhash64("key"), F.lit(KEY_PARTS))).otherwise(REJECTED).cast("int")
+    return keyed.withColumn("part", part).select(*LINES.names)
+
+
+def _typed_columns() -> list[Column]:
+    """Columns of all tables, filled for the row's own table."""
+    typed = []
+    for t in TABLES:
+        for k, (name, kind) in enumerate(WIRE_SCHEMAS[t]):
+            raw = F.when(F.col("table_name") == t, F.get("fields", k))
+            typed.append((F.try_to_date(raw, "yyyy-MM-dd") if kind == "date" else raw.try_cast(kind)).alias(name))
+    return typed
 
 
 class ViewMaintainer:
-    """Keeps ``tables`` and the view under ``root``.
+    """Keeps ``tables`` and ``views`` under ``root``.
 
-    Without ``keep_view`` only the named tables are kept, and with no tables only
-    the lines and their quarantine.  The view needs all five tables.
+    The shipping view is kept unless ``views`` names others.  ``keep_history`` keeps it by
+    log position.  Without ``keep_view`` only the named tables are kept, and with no tables
+    only the lines and their quarantine.  Every table of a view is kept.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keep_history: bool = False, tables: tuple[str, ...] = tuple(TABLES), keep_view: bool = True
+        self, spark: SparkSession, root: str, keep_history: bool = False, tables: tuple[str, ...] = tuple(TABLES),
+        keep_view: bool = True, views: list[DefinedView] | None = None,
     ):
-        if keep_view and set(tables) != set(TABLES):
-            raise ValueError("the view needs all tables")
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keep_history = keep_history
-        self.kept = tables
-        self.keep_view = keep_view
-        self._cached: dict | None = None
-
-    # --- stored state ----------------------------------------------------
-
-    def _read_optional(self, path: str, fmt: str = "parquet") -> DataFrame | None:
-        try:
-            reader = self.spark.read
-            return reader.json(path) if fmt == "json" else reader.parquet(path)
-        except AnalysisException:
-            return None
-
-    def _manifest(self) -> dict | None:
-        """The last committed version's record: version, batch id and table folders."""
-        if self._cached is not None:
-            return self._cached
-        commits = self._read_optional(f"{self.root}/commits/*", "json")
-        if commits is None or "version" not in commits.columns:
-            return None
-        row = commits.orderBy(F.desc("version")).first()
-        self._cached = None if row is None else row.asDict()
-        return self._cached
+        self.views = {v.name: v for v in ((views or [shipping_view(keep_history)]) if keep_view else [])}
+        missing = {t for v in self.views.values() for t in v.tables.values()} - set(tables)
+        if missing:
+            raise ValueError(f"the views need these tables too: {sorted(missing)}")
+        self.spark, self.root, self.kept = spark, root.rstrip("/"), tables
+        self.store = SegmentStore(spark, root)
+        self._schemas: dict[str, T.StructType] = {}
+        self._positions = any(v.positions for v in self.views.values())
+
+    # --- what is stored ----------------------------------------------------------
 
     def last_commit(self) -> tuple[int, int]:
-        """(version, batch id) of the last committed version; (-1, -1) before any."""
-        m = self._manifest()
-        return (-1, -1) if m is None else (int(m["version"]), int(m["batch_id"]))
-
-    def _state_path(self, version: int) -> str:
-        return f"{self.root}/state/v{version}"
-
-    def _paths(self, version: int | None = None) -> dict | None:
-        m = self._manifest()
-        if m is None:
-            return None
-        if version is None or version == m["version"]:
-            return m
-        rows = self.spark.read.json(f"{self.root}/commits/v{version}").first()
-        return rows.asDict()
-
-    def tables(self, version: int | None = None) -> dict[str, DataFrame]:
-        """Present rows of the kept tables (seq + wire columns) at a version."""
-        paths = None if version is not None and version < 0 else self._paths(version)
-        if paths is None:
-            return {t: inc.empty_rows(self.spark, t) for t in self.kept}
-        return {t: self.spark.read.parquet(paths[f"rows_{t}"]).select("seq", *columns(t)) for t in self.kept}
-
-    def tombstones(self, version: int) -> dict[str, DataFrame]:
-        paths = None if version < 0 else self._paths(version)
-        if paths is None:
-            return {t: inc.empty_tombstones(self.spark, t) for t in self.kept}
-        return {
-            t: self.spark.read.parquet(paths[f"tomb_{t}"]).select(*DELETE_KEYS[t], "del_seq") for t in self.kept
-        }
-
-    def view(self, version: int | None = None) -> DataFrame:
-        paths = None if version is not None and version < 0 else self._paths(version)
-        if paths is None or "view" not in paths:
-            return self.spark.createDataFrame([], VIEW_DDL)
-        return self.spark.read.parquet(paths["view"])
+        """(version, batch id) of the last commit; (-1, -1) before any."""
+        record = self.store.record()
+        return record["version"], record["batch_id"]
 
-    def feed(self) -> DataFrame:
-        df = self._read_optional(f"{self.root}/feed")
-        return df if df is not None else self.spark.createDataFrame([], VIEW_DDL + ", batch int")
+    def _lines(self) -> DataFrame:
+        return self.store.read("lines", LINES)
 
     def quarantine(self) -> DataFrame:
-        """Rejected lines of all committed batches, each position once."""
-        df = self._read_optional(f"{self.root}/lines")
-        if df is None:
-            return self.spark.createDataFrame([], "seq bigint, line string, reason string")
-        return df.where(F.col("status") == "rejected").select("seq", "line", "reason").dropDuplicates(["seq"])
-
-    def changes(self) -> DataFrame | None:
-        """All valid changes applied so far, each position once."""
-        df = self._read_optional(f"{self.root}/lines")
-        if df is None:
-            return None
-        return (
-            df.where(F.col("status") == "valid")
-            .select("seq", "line", "op", "table_name", "fields", "weight")
-            .dropDuplicates(["seq"])
+        """Rejected lines, each position once."""
+        return self._lines().where(F.col("part") == REJECTED).select("seq", "line", "reason")
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Present rows of the kept tables, with the position that inserted each."""
+        changes = self.store.read("changes", CHANGES)
+        return {t: self._present(changes.where(F.col("table_name") == t), t) for t in self.kept}
+
+    @staticmethod
+    def _present(changes: DataFrame, table: str) -> DataFrame:
+        gone = changes.groupBy("seq").agg(F.sum("w").alias("n")).where("n = 0").select("seq")
+        arrived = changes.where((F.col("w") > 0) & (F.col("at") == F.col("seq")))
+        return arrived.join(gone, "seq", "left_anti").select("seq", *columns(table))
+
+    def _view_schema(self, view: DefinedView) -> T.StructType:
+        """Group columns as the view's expressions give them, then sums by batch."""
+        if view.name not in self._schemas:
+            empty = self.spark.createDataFrame([], CHANGES)
+            rows = dict.fromkeys(TABLES, empty)
+            sums = view.change({}, rows, rows).schema
+            self._schemas[view.name] = T.StructType([*sums.fields, T.StructField("batch", T.LongType())])
+        return self._schemas[view.name]
+
+    def changes_of(self, name: str) -> DataFrame:
+        """Changes of a view's ``total`` and ``cnt`` per batch and group (and position, if kept)."""
+        return self.store.read(f"view-{name}", self._view_schema(self.views[name]))
+
+    def current(self, name: str) -> DataFrame:
+        """A view's groups that have joined rows, with ``total`` and ``cnt``."""
+        view = self.views[name]
+        return view.totals(self.changes_of(name), [*view.groups]).where("cnt <> 0")
+
+    def view(self) -> DataFrame:
+        """The shipping view."""
+        return self.current("shipping").withColumnRenamed("total", "volume").select(*GROUP, "volume", "cnt")
+
+    def feed(self) -> DataFrame:
+        """New totals of every group of the shipping view that a batch touched, cnt 0 included."""
+        view = self.views["shipping"]
+        changes = view.totals(self.changes_of("shipping"), [*GROUP, "batch"]).where("total <> 0 or cnt <> 0")
+        upto = Window.partitionBy(*GROUP).orderBy("batch")
+        return changes.select(
+            *GROUP, F.sum("total").over(upto).cast("decimal(38,4)").alias("volume"), F.sum("cnt").over(upto).alias("cnt"), "batch"
         )
 
-    # --- one batch -----------------------------------------------------------
+    def history(self) -> DataFrame:
+        """New totals of the shipping view's groups after every log position that changes them."""
+        return running_totals(self._steps(self.changes_of("shipping")))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply raw log rows (seq, line, ...) as batch ``batch_id``; idempotent.
+    def updates(self, batch_id: int) -> DataFrame:
+        """The part of ``history`` behind all positions of earlier batches, for logs that arrive in order.
 
-        Each step is one write: the batch's lines (valid and rejected, as one
-        table partitioned by status), then the state of every changed table
-        (rows, tombstones and effective changes, partitioned by kind and
-        table), then the view and the change feed if kept, then the commit record.
+        Reads only the groups that the batch changes, each as one sum and the batch's own steps.
         """
-        version, last_batch = self.last_commit()
-        if batch_id <= last_batch:
+        changes = self.changes_of("shipping")
+        new = self._steps(changes.where(F.col("batch") == batch_id))
+        before = changes.where(F.col("batch") < batch_id).join(new.select(*GROUP).distinct(), GROUP, "left_semi")
+        before = self._steps(before.withColumn("at", F.lit(0).cast("long")))
+        return running_totals(before.unionByName(new)).where(F.col("seq") > 0)
+
+    def _steps(self, changes: DataFrame) -> DataFrame:
+        steps = self.views["shipping"].totals(changes).where("total <> 0 or cnt <> 0")
+        return steps.select(*GROUP, F.col("at").alias("seq"), F.col("total").alias("volume"), "cnt")
+
+    # --- changes ------------------------------------------------------------------
+
+    def seed(self, tables: dict[str, DataFrame]) -> None:
+        """Start from stored rows, each copy a row of its own; nothing to do if anything is committed.
+
+        Stored rows have no log position.  They get distinct negative ones, so every
+        line of the log comes later.
+        """
+        if self.last_commit()[0] >= 0:
             return
-        spark, new_v = self.spark, version + 1
-        out = self._state_path(new_v)
-        log = cl.ChangeLog(batch.select("seq", "line"))
-
-        lines_path = f"{self.root}/lines/batch={batch_id}"
-        classified = cl.classify(log.parsed).withColumn(
-            "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-        ).withColumn("weight", F.when(F.col("op") == "INSERT", F.lit(1)).otherwise(F.lit(-1)))
-        classified.write.mode("overwrite").partitionBy("status").parquet(lines_path)
-        valid = self._read_optional(f"{lines_path}/status=valid")
-        if valid is None:
-            valid = log.valid.limit(0)
-        stored = cl.ChangeLog(None, valid=valid.select("seq", "line", "op", "table_name", "fields", "weight"))
-
-        old_rows, old_tombs = self.tables(version), self.tombstones(version)
-        previous = self._paths(version) if version >= 0 else None
-        touched = {r["table_name"] for r in valid.select("table_name").distinct().collect()}
-        record: dict = {"version": new_v, "batch_id": batch_id}
-        parts = []
+        rows = None
         for t in self.kept:
-            if t not in touched and previous is not None:
-                # No change to this table: the new version shares its folders.
-                record[f"rows_{t}"], record[f"tomb_{t}"] = previous[f"rows_{t}"], previous[f"tomb_{t}"]
-                continue
-            step = inc.apply_table(old_rows[t], old_tombs[t], stored.decoded(t), t)
-            record[f"rows_{t}"] = f"{out}/tables/kind=rows/table_name={t}"
-            record[f"tomb_{t}"] = f"{out}/tables/kind=tomb/table_name={t}"
-            parts += [
-                step.rows.withColumn("kind", F.lit("rows")).withColumn("table_name", F.lit(t)),
-                step.tombstones.withColumn("kind", F.lit("tomb")).withColumn("table_name", F.lit(t)),
-            ]
-            if self.keep_view:
-                parts.append(step.delta.withColumn("kind", F.lit("delta")).withColumn("table_name", F.lit(t)))
-        if parts:
-            combined = parts[0]
-            for p in parts[1:]:
-                combined = combined.unionByName(p, allowMissingColumns=True)
-            combined.write.mode("overwrite").partitionBy("kind", "table_name").parquet(f"{out}/tables")
+            text = {"date": date_text, "string": F.col}
+            fields = [text.get(kind, money_text if kind.startswith("decimal") else lambda c: F.col(c).cast("string"))(c) for c, kind in WIRE_SCHEMAS[t]]
+            part = tables[t].select(F.lit(t).alias("table_name"), F.array(*fields).alias("fields"))
+            rows = part if rows is None else rows.unionByName(part)
+        nothing = F.lit(None).cast("string")
+        rows = rows.select((-1 - F.monotonically_increasing_id()).alias("seq"), nothing.alias("line"), nothing.alias("reason"), "table_name", F.lit(1).alias("weight"), "fields")
+        self._advance(_with_keys(rows), -1)
+
+    def apply(self, batch: DataFrame, batch_id: int, **more) -> None:
+        """Apply raw log rows (seq, line, ...) as batch ``batch_id``; idempotent.
 
-        for t in self.kept:
-            for kind in ("rows", "tomb"):
-                path = record[f"{kind}_{t}"]
-                if path.startswith(f"{out}/") and self._read_optional(path) is None:
-                    # The table has no rows of this kind: store an empty table.
-                    empty = inc.empty_rows(spark, t) if kind == "rows" else inc.empty_tombstones(spark, t)
-                    empty.write.mode("overwrite").parquet(path)
-
-        if self.keep_view:
-            record["view"] = f"{out}/view"
-            self._apply_view(version, batch_id, old_rows, touched)
-        if self.keep_history:
-            self._write_history(new_v)
-
-        kinds = {"version": "int", "batch_id": "long"}
-        fields = ", ".join(f"{k} {kinds.get(k, 'string')}" for k in record)
-        spark.createDataFrame([tuple(record.values())], fields).coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{self.root}/commits/v{new_v}")
-        self._cached = record
-
-    def _apply_view(self, version: int, batch_id: int, old_rows: dict[str, DataFrame], touched: set[str]) -> None:
-        """Write the view and the change feed that follow from the stored changes after ``version``."""
-        spark, out = self.spark, self._state_path(version + 1)
-
-        def stored_part(kind: str, t: str, cols: list[str]) -> DataFrame | None:
-            df = self._read_optional(f"{out}/tables/kind={kind}/table_name={t}")
-            return None if df is None else df.select(*cols)
-
-        new_rows, deltas, changed = {}, {}, set()
-        for t in TABLES:
-            cols = ["seq", *columns(t)]
-            if t in touched or version < 0:
-                new_rows[t] = stored_part("rows", t, cols)
-                if new_rows[t] is None:
-                    new_rows[t] = inc.empty_rows(spark, t)
-                delta = stored_part("delta", t, [*cols, "w"])
-                deltas[t] = delta if delta is not None else inc.empty_rows(spark, t).withColumn("w", F.lit(1))
-                if t in touched:
-                    changed.add(t)
-            else:
-                new_rows[t] = old_rows[t]
-                deltas[t] = inc.empty_rows(spark, t).withColumn("w", F.lit(1))
-        dview = inc.view_delta(old_rows, new_rows, deltas, changed)
-        if dview is not None:
-            # Stored once: both the new view and the change feed read it.
-            dview.write.mode("overwrite").parquet(f"{out}/view_change")
-            dview = spark.read.parquet(f"{out}/view_change")
-        old_view = self.view(version)
-        if dview is None:
-            new_view, feed = old_view, old_view.limit(0)
-        else:
-            new_view, feed = inc.merge_view(old_view, dview)
-        new_view.write.mode("overwrite").parquet(f"{out}/view")
-        feed.write.mode("overwrite").parquet(f"{self.root}/feed/batch={batch_id}")
-
-    def _write_history(self, version: int) -> None:
-        """Recompute the per-position history of the view from all applied changes.
-
-        Positions come from ``seq``, so a late line rewrites the history after
-        it; the history is replaced as a whole at each version.
+        ``more`` is kept with the commit.
         """
-        from tideview.plans import history as hv
+        if batch_id <= self.last_commit()[1]:
+            return
+        lines = cl.classify(cl.parsed_positions(batch.select("seq", "line")))
+        lines = lines.withColumn("weight", F.when(F.col("op") == "INSERT", 1).when(F.col("op") == "DELETE", -1))
+        if self.store.record()["segments"].get("lines"):
+            first, last = batch.agg(F.min("seq"), F.max("seq")).first()
+            known = self._lines().where(F.col("seq").between(first, last)).select("seq")
+            lines = lines.join(known, "seq", "left_anti")
+        self._advance(_with_keys(lines), batch_id, **more)
+
+    def _advance(self, lines: DataFrame, batch_id: int, **more) -> None:
+        """Store new lines and what follows from them, then commit."""
+        store, segments = self.store, dict(self.store.record()["segments"])
+        seen = set(self.store.record().get("tables", []))
+        new_lines = store.write("lines", lines, ["part"])
+        valid = store.read("lines", LINES, [new_lines]).where(F.col("part") != REJECTED)
+        valid = valid.where(F.col("table_name").isin(*self.kept))
+        if self.kept:
+            new_changes = store.write("changes", self._changes(valid), ["table_name"])
+            changes = store.read("changes", CHANGES, [new_changes])
+            touched = [r["table_name"] for r in changes.select("table_name").distinct().collect()]
+            if touched:
+                self._change_views(new_changes, touched, seen, batch_id, segments)
+                seen |= set(touched)
+                segments["changes"] = store.extend("changes", CHANGES, new_changes, ["table_name"], self._net)
+        segments["lines"] = store.extend("lines", LINES, new_lines, ["part"])
+        store.commit(batch_id, segments, tables=sorted(seen), **more)
+
+    def _changes(self, valid: DataFrame) -> DataFrame:
+        """Rows that come or go because of new lines, at the positions where they do."""
+        lines = valid.withColumn("new", F.lit(True))
+        if self.store.record()["segments"].get("lines"):
+            parts = [r["part"] for r in valid.select("part").distinct().collect()]
+            known = self._lines().where(F.col("part").isin(*parts)).join(valid.select("key").distinct(), "key", "left_semi")
+            lines = lines.unionByName(known.withColumn("new", F.lit(False)))
+        deleted = F.when(F.col("weight") < 0, F.col("seq"))
+        ends = next_values(lines, ["key"], "seq", {"end": deleted, "old_end": F.when(~F.col("new"), deleted)})
+        moved = F.col("new") | ~F.col("end").eqNullSafe(F.col("old_end"))
+        step = lambda at, w: F.struct(at.alias("at"), F.lit(w).alias("w"))
+        steps = F.array(
+            step(F.when(F.col("new"), F.col("seq")), 1), step(F.when(~F.col("new"), F.col("old_end")), 1), step(F.col("end"), -1),
+        )
+        rows = ends.where((F.col("weight") > 0) & moved).select("seq", "table_name", "fields", F.inline(F.filter(steps, lambda s: s["at"].isNotNull())))
+        return rows.select("seq", "at", "w", *_typed_columns(), "table_name")
 
-        changes = self.changes()
-        log = cl.ChangeLog(None, valid=changes)
-        steps = hv.view_steps(hv.joined_intervals(log))
-        hv.running_totals(steps).write.mode("overwrite").parquet(f"{self._state_path(version)}/history")
+    def _net(self, changes: DataFrame) -> DataFrame:
+        """Drop changes that cancel: rows that came and went, unless views need to know when."""
+        keys = ["table_name", "seq", "at"] if self._positions else ["table_name", "seq"]
+        w = Window.partitionBy(*keys)
+        one = F.row_number().over(w.orderBy(F.col("w").desc(), "at"))
+        sums = changes.select("*", F.sum("w").over(w).cast("int").alias("left"), one.alias("k"))
+        # The first row of each stands for the sum.
+        return sums.where("k = 1 and left <> 0").withColumn("w", F.col("left")).select(*CHANGES.names)
 
-    def history(self) -> DataFrame:
-        v = self.last_commit()[0]
-        df = self._read_optional(f"{self._state_path(v)}/history") if v >= 0 else None
-        if df is None:
-            return self.spark.createDataFrame(
-                [], "supp_nation string, cust_nation string, l_shipdate date, seq bigint, volume decimal(38,4), cnt bigint"
-            )
-        return df
+    def _change_views(self, new: list, touched: list[str], seen: set[str], batch_id: int, segments: dict[str, list]) -> None:
+        known = self.store.record()["segments"].get("changes", [])
+
+        def rows(stored: list, tables) -> dict[str, DataFrame]:
+            changes = self.store.read("changes", CHANGES, stored)
+            return {t: changes.where(F.col("table_name") == t) for t in tables}
+
+        old, both, delta = rows(known, seen), rows([*known, new], seen | set(touched)), rows([new], touched)
+        for name, view in self.views.items():
+            change = view.change(old, both, delta)
+            if change is not None:
+                stored = self.store.write(f"view-{name}", change.withColumn("batch", F.lit(batch_id).cast("long")), [])
+                segments[f"view-{name}"] = self.store.extend(f"view-{name}", self._view_schema(view), stored, [])
 
 
 def stream_change_log(
@@ -279,7 +279,7 @@ def stream_change_log(
     Uses ``Trigger.AvailableNow``: every file present is processed in one or
     more micro-batches, then the query stops.  Rerunning with the same
     maintainer resumes from its checkpoint.  With ``serve_as``, the temporary view
-    of that name shows the last committed view after every micro-batch.
+    of that name shows the last committed view from the start and after every micro-batch.
     """
     reader = spark.readStream.schema(CHANGE_LOG_SCHEMA)
     if max_files_per_trigger is not None:
@@ -287,11 +287,15 @@ def stream_change_log(
     # The pattern may match files or folders of part files.
     source = reader.parquet(f"{folder}/{file_glob}")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        maintainer.apply(batch, batch_id)
+    def serve() -> None:
         if serve_as is not None:
             maintainer.view().createOrReplaceTempView(serve_as)
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        maintainer.apply(batch, batch_id)
+        serve()
+
+    serve()
     query = (
         source.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{maintainer.root}/checkpoint")
@@ -301,6 +305,37 @@ def stream_change_log(
     query.awaitTermination()
 
 
+def follow_text_log(
+    spark: SparkSession, path: str, maintainer: ViewMaintainer, publish: Callable[[DataFrame, int], None], **trigger
+) -> StreamingQuery:
+    """Follow a folder of plain-text log files until the returned query is stopped.
+
+    The position of a line is its number in the whole log, from 1, blank lines included.
+    Files count in the order of their names, so a new file must have a later name than
+    those already read.  The number of lines read is part of each commit.  After every
+    micro-batch ``publish`` gets its rows of ``maintainer.updates`` and its id; a batch that
+    is repeated after a failure comes with the same rows and id.
+    """
+    lines = spark.readStream.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"), F.struct("_metadata.file_name", "_metadata.file_block_start").alias("block")
+    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        done = maintainer.store.record()
+        if batch_id > done["batch_id"]:
+            count, first, last = batch.agg(F.count("*"), F.min("block.file_name"), F.max("block.file_name")).first()
+            if count and first <= done.get("last_file", ""):
+                raise ValueError(f"{first} arrived after {done['last_file']}: new log files need later names")
+            before = done.get("lines_read", 0)
+            placed = batch.withColumn("place", F.monotonically_increasing_id())
+            numbered = number_rows(placed, F.col("block"), ["place"], out="seq", start=before + 1)
+            maintainer.apply(numbered, batch_id, lines_read=before + count, last_file=last or done.get("last_file", ""))
+        publish(maintainer.updates(batch_id), batch_id)
+
+    writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", f"{maintainer.root}/checkpoint")
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [
         tables[t].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
