@@ -132,6 +132,18 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, prior: f
     return ToxicityModel((state["vectors"] @ side * scale).astype(np.float32), float(bias))
 
 
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train on all bags of one task; its rows are the model's weights and constant term."""
+    found = [row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("toxic", "buckets", "shares", "prior")))]
+    # The order of arrival may differ between runs; training must not.
+    found.sort()
+    toxic = np.array([r[0] for r in found], np.int64)
+    if len(set(toxic.tolist())) == 2:
+        bags = [(np.frombuffer(r[1], np.uint16).astype(np.int64), np.frombuffer(r[2], np.float32)) for r in found]
+        model = train(bags, toxic, found[0][3])
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.bias])], ["weights", "bias"])
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Train on at most ``rows`` toxic and ``rows`` other texts, chosen by hash of their id.
 
@@ -145,14 +157,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     # At most twice ``rows`` ids, so the list is small enough for every task.
     chosen = F.broadcast(picked[0].unionByName(picked[1]))
     texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("toxic", "text")
-    found = texts.mapInArrow(_bags, "toxic int, buckets binary, shares binary").collect()
-    # The order of arrival may differ between runs; training must not.
-    found.sort(key=lambda r: (r["toxic"], bytes(r["buckets"]), bytes(r["shares"])))
-    toxic = np.array([r["toxic"] for r in found], np.int64)
-    if len(set(toxic.tolist())) < 2:
+    bags = texts.mapInArrow(_bags, "toxic int, buckets binary, shares binary").withColumn("prior", F.lit(float(prior)))
+    # One task trains on the bounded sample; the driver gets only the model.
+    model = bags.repartition(1).mapInArrow(_fit, "weights binary, bias double").first()
+    if model is None:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log((prior + 1e-6) / (1 - prior + 1e-6))))
-    bags = [(np.frombuffer(r["buckets"], np.uint16).astype(np.int64), np.frombuffer(r["shares"], np.float32)) for r in found]
-    return train(bags, toxic, prior)
+    return ToxicityModel(np.frombuffer(model["weights"], np.float32), model["bias"])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
