@@ -2,6 +2,7 @@
 
 import os
 import time
+from collections import Counter
 from decimal import Decimal
 
 import duckdb
@@ -12,7 +13,7 @@ from compare import diff, duck_connection, duck_rows, spark_rows
 from logs import BAKERY, BASE_LOG, FRANCE, GERMANY, MAKER, ORDER, OVENS, TRAYS, delete, item, write_log
 from tideview.jobs import dumps, streams
 from tideview.plans.defined_view import DefinedView
-from tideview.schemas import TABLES, columns, struct_type
+from tideview.schemas import DELETE_KEYS, TABLES, columns, struct_type
 from tideview.streaming import segments
 from tideview.streaming.changefeed import ViewMaintainer, follow_text_log, stream_change_log
 
@@ -44,6 +45,34 @@ def test_defined_views_follow_the_log_over_restarts_and_merges(spark, scratch, m
     assert [tuple(r) for r in maintainer.quarantine().select("seq", "reason").collect()] == [(23, "op")]
 
 
+def _joined(tables):
+    """Every joined row of the shipping chain, by nested loops."""
+    return Counter(
+        (i["l_partkey"], i["l_discount"], n["n_name"], m["n_name"])
+        for i in tables["lineitem"] for s in tables["supplier"] for n in tables["nation"]
+        for o in tables["orders"] for c in tables["customer"] for m in tables["nation"]
+        if (i["l_suppkey"], s["s_nationkey"], i["l_orderkey"], o["o_custkey"], c["c_nationkey"])
+        == (s["s_suppkey"], n["n_nationkey"], o["o_orderkey"], c["c_custkey"], m["n_nationkey"])
+    )
+
+
+def test_joined_changes_stand_at_the_position_that_causes_them(spark, scratch):
+    # Made up: repeated rows, a returning supplier, and files out of log order.
+    log = [*BASE_LOG, MAKER, OVENS, delete(MAKER), MAKER, item(5, discount="0.50"), delete(TRAYS), delete(FRANCE), FRANCE, delete(item(99))]
+    for k in (2, 0, 1):
+        write_log(scratch, log[k::3], name=f"change_log-{2 - k}.parquet", seqs=list(range(k + 1, len(log) + 1, 3)))
+    got = {(r.seq, r.l_partkey, r.l_discount, r.supp_nation, r.cust_nation): r.weight for r in streams.stream_joined_changes(spark, scratch).collect()}
+    write_log(f"{scratch}/whole", log)
+    tables, before, want = {t: [] for t in TABLES}, Counter(), {}
+    for seq, table, weight, row in decoded_changes(f"{scratch}/whole"):
+        same = lambda r: all(r[k] == row[k] for k in DELETE_KEYS[table])
+        tables[table] = [*tables[table], row] if weight > 0 else [r for r in tables[table] if not same(r)]
+        now = _joined(tables)
+        want |= {(seq, *key): now[key] - before[key] for key in now.keys() | before.keys() if now[key] != before[key]}
+        before = now
+    assert got == want and len(want) > 10
+
+
 def test_a_definition_must_connect_known_tables():
     with pytest.raises(ValueError, match="unknown"):
         DefinedView("v", {"a": "parts"}, [], {"g": "a.x"})

@@ -186,6 +186,24 @@ def stream_joined_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.where("cnt <> 0").select(F.col("at").alias("seq"), F.col("cnt").alias("weight"), *JOINED_ROW)
 
 
+def stream_group_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Extremes and distinct counts per supplier and customer nation, kept under inserts and deletes.
+
+    The stream keeps how often each combination of values is joined.  A value counts as
+    long as one of its combinations is left, so a delete can bring back an earlier extreme.
+    """
+    join = shipping.shipping_view()
+    values = {k: JOINED_ROW[k] for k in ("supp_nation", "cust_nation", "l_shipdate", "l_suppkey", "o_custkey", "l_orderkey")}
+    volume = f"cast({join.measure} as decimal(38,4))"
+    view = DefinedView("values", join.tables, join.joins, values | {"volume": volume})
+    held = _streamed(spark, folder, "stream-statistics", views=[view]).current("values")
+    return held.groupBy("supp_nation", "cust_nation").agg(
+        F.min("l_shipdate").alias("first_ship"), F.max("l_shipdate").alias("last_ship"),
+        F.min("volume").alias("min_volume"), F.max("volume").alias("max_volume"),
+        F.countDistinct("l_suppkey").alias("suppliers"), F.countDistinct("o_custkey").alias("customers"), F.countDistinct("l_orderkey").alias("orders"),
+    )
+
+
 def print_updates(updates: DataFrame, batch_id: int, out=None) -> None:
     """Print a micro-batch's updates in log order, one line each."""
     for row in updates.orderBy("seq", *shipping.GROUP_COLUMNS).select(view_line().alias("line")).toLocalIterator():
@@ -220,6 +238,15 @@ STREAM_DEFINED_VIEWS_SQL = dsql.over_replayed(
 )
 
 
+STREAM_GROUP_STATISTICS_SQL = dsql.over_replayed(
+    "SELECT a.n_name AS supp_nation, b.n_name AS cust_nation, min(l_shipdate) AS first_ship, max(l_shipdate) AS last_ship, "
+    "CAST(min(l_extendedprice * (1 - l_discount)) AS DECIMAL(38,4)) AS min_volume, "
+    "CAST(max(l_extendedprice * (1 - l_discount)) AS DECIMAL(38,4)) AS max_volume, "
+    "count(DISTINCT l_suppkey) AS suppliers, count(DISTINCT o_custkey) AS customers, count(DISTINCT l_orderkey) AS orders "
+    f"FROM lineitem {_REFERENCES} JOIN nation a ON s_nationkey = a.n_nationkey JOIN nation b ON c_nationkey = b.n_nationkey GROUP BY ALL"
+)
+
+
 def _after_log(table: str) -> str:
     """Base rows whose key the log never deletes, and the rows that the log leaves."""
     keys = DELETE_KEYS[table]
