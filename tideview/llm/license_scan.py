@@ -53,6 +53,12 @@ class _Matcher:
         self.phrases = [(split(text), label) for text, label in phrases.items()]
         self.notices = [(np.unique(split(text)), label) for label, text in notices.items()]
         self.threshold = threshold
+        # Notices so alike that one passes for the other.
+        enough = lambda words: math.ceil(threshold * len(words) - 1e-9)
+        self.rivals = {
+            label: {b for other, b in self.notices if b != label and len(np.intersect1d(words, other)) >= min(enough(words), enough(other))}
+            for words, label in self.notices
+        }
         # A wrapped notice may have as many words again put in.
         self.reach = 2 * max((len(split(text)) for text in notices.values()), default=1)
         self.vocabulary = np.unique(np.concatenate([words for words, _ in self.notices]))
@@ -65,14 +71,21 @@ class _Matcher:
         self.rank = rank
         self.ordered = [(np.sort(rank[np.searchsorted(self.vocabulary, words)]), label) for words, label in self.notices]
 
+    def best(self, found: dict[str, tuple[float, int]]) -> set[str]:
+        """Labels whose notice fits a text at least as well as every notice that is much alike.
+
+        ``found`` has the largest share and number of each notice's words in one block.
+        """
+        return {label for label, fit in found.items() if all(found.get(rival, fit) <= fit for rival in self.rivals[label])}
+
     def ranks(self, hashes: np.ndarray) -> np.ndarray:
         """Rank of each word in the notice vocabulary, or -1."""
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == hashes, self.rank[at], -1)
 
 
-def _notice_blocks(matcher: _Matcher, words: Words, lines: np.ndarray) -> Iterator[tuple[int, str, float]]:
-    """Text row, label and containment of every block that holds enough of a notice."""
+def _notice_blocks(matcher: _Matcher, words: Words, lines: np.ndarray) -> Iterator[tuple[int, str, float, int]]:
+    """Text row, label, and share and number of the notice's words of every block that holds enough of a notice."""
     ranks, rows = matcher.ranks(words.hashes), words.rows
     # Every word lies in its line and in two groups, so any ``reach`` words in a row share a group.
     groups = np.diff(words.first) // matcher.reach + 2
@@ -99,7 +112,7 @@ def _notice_blocks(matcher: _Matcher, words: Words, lines: np.ndarray) -> Iterat
                 continue
             shared = len(np.intersect1d(own, notice, assume_unique=True))
             if shared >= least:
-                yield int(block_rows[block[starts[c]]]), label, shared / len(notice)
+                yield int(block_rows[block[starts[c]]]), label, shared / len(notice), shared
 
 
 def license_scan(
@@ -115,7 +128,9 @@ def license_scan(
     first_word and last_word (the smallest and largest such place, else null),
     base_labels, labels (with notices found by similarity; sorted, joined by
     commas) and score (1 for a phrase, else the largest share of a notice found in
-    one line or in neighbouring lines, else 0).  Null and empty texts have no words and no labels.
+    one line or in neighbouring lines, else 0).  Of notices that differ in a word or two,
+    the one that fits best gives its label; if they fit equally, all do.  Null and empty
+    texts have no words and no labels.
     """
     matcher = _Matcher(phrases, notices, threshold)
 
@@ -153,9 +168,13 @@ def license_scan(
                 labels, scores = [set(b) for b in base], [1.0 if b else 0.0 for b in base]
                 breaks = (data == 10).astype(np.int64)
                 breaks[offsets[:-1][offsets[:-1] < len(data)]] += 1
-                for row, label, share in _notice_blocks(matcher, words, np.cumsum(breaks)[words.starts]):
-                    labels[row].add(label)
+                fits: dict[int, dict[str, tuple[float, int]]] = {}
+                for row, label, share, shared in _notice_blocks(matcher, words, np.cumsum(breaks)[words.starts]):
+                    found = fits.setdefault(row, {})
+                    found[label] = max(found.get(label, (0.0, 0)), (share, shared))
                     scores[row] = max(scores[row], share)
+                for row, found in fits.items():
+                    labels[row] |= matcher.best(found)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part["doc_id"], pa.array(np.diff(words.first)), pa.array([len(p) for p in places], pa.int64()),
