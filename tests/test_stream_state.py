@@ -73,6 +73,18 @@ def test_joined_changes_stand_at_the_position_that_causes_them(spark, scratch):
     assert got == want and len(want) > 10
 
 
+def test_epoch_views_equal_a_replay_up_to_each_epoch(spark, scratch):
+    log = [*BASE_LOG, delete(MAKER), MAKER, OVENS, delete(TRAYS)]
+    write_log(scratch, log)
+    views = views_by_position(decoded_changes(scratch))
+    want = set()
+    for epoch in range(5):
+        last = views[(epoch + 1) * len(views) // 5 - 1][3]
+        want |= {(epoch, *group[:2], str(group[2]), volume, cnt) for group, (volume, cnt) in last.items()}
+    got = [(r.epoch, r.supp_nation, r.cust_nation, str(r.l_shipdate), r.volume, r.cnt) for r in streams.epoch_views(spark, scratch).collect()]
+    assert len(got) == len(want) > 0 and set(got) == want
+
+
 def test_a_definition_must_connect_known_tables():
     with pytest.raises(ValueError, match="unknown"):
         DefinedView("v", {"a": "parts"}, [], {"g": "a.x"})
