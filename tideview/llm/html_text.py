@@ -29,7 +29,8 @@ from tideview.operators.scan import number_rows
 from tideview.session import run_folder
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^<>"']|"[^"]*"|'[^']*')*/>"""
+    r"|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
@@ -39,6 +40,10 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q",
           "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Tags that end an open paragraph when they begin.
+BLOCKS = {"address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div", "dl", "fieldset", "figcaption",
+          "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "main", "menu", "nav", "ol", "p",
+          "pre", "search", "section", "summary", "table", "ul"}
 FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
 ARTICLE = {"article", "main"}
 # Words in a class, id or role that mark a part as page furniture.
@@ -68,6 +73,8 @@ def page_lines(page: str) -> list[Line]:
     parts: list[str] = []
     stack: list[tuple[str, bool, bool]] = []
     furniture = article = False
+    # Size of the stack where furniture began with a form.
+    form = None
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -95,6 +102,8 @@ def page_lines(page: str) -> list[Line]:
                 stack.append((tag, furniture, article))
             continue
         flush()
+        if not m[2] and stack and (stack[-1][0] == "p" and tag in BLOCKS or stack[-1][0] == tag == "li"):
+            _, furniture, article = stack.pop()
         if m[2]:
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
             if depth is not None:
@@ -102,7 +111,11 @@ def page_lines(page: str) -> list[Line]:
                 del stack[depth:]
         elif tag not in EMPTY and tag not in ("p", "li", "br") or _MARKED.search(m[4]) and tag not in EMPTY:
             stack.append((tag, furniture, article))
-            furniture = furniture or _is_furniture(tag, m[4], article)
+            if not furniture and _is_furniture(tag, m[4], article):
+                furniture, form = True, len(stack) if tag == "form" else None
+            elif furniture and form is not None and tag in ARTICLE:
+                # A form around the article is the page's frame.
+                furniture = False
             article = article or tag in ARTICLE
     parts.append(page[at:])
     flush()
