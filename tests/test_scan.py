@@ -2,9 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tideview.operators.scan import number_rows, prefix_sums, running_max
+from tideview.operators.scan import next_values, number_rows, prefix_sums, running_max
 
 
 def test_prefix_sums_across_buckets_and_hot_key(spark):
@@ -30,3 +31,13 @@ def test_running_max_and_number_rows(spark):
     numbered = number_rows(df, F.floor(F.col("seq") / 25), [F.col("seq")], start=0).collect()
     ranks = {r.seq: r.position for r in numbered}
     assert ranks == {s: i for i, (s, _) in enumerate(sorted(rows))}
+
+
+@pytest.mark.parametrize("width", [4, 1 << 20])
+def test_next_values_look_behind_each_row(spark, width):
+    draw = random.Random(6)
+    rows = [(draw.choice("ab"), k, draw.random() < 0.3) for k in range(-10, 60)]
+    df = spark.createDataFrame(rows, "k string, seq long, marked boolean")
+    got = next_values(df, ["k"], "seq", {"next": F.when(F.col("marked"), F.col("seq"))}, width=width)
+    want = {(k, s, min((t for j, t, m in rows if m and j == k and t > s), default=None)) for k, s, _ in rows}
+    assert {(r.k, r.seq, r.next) for r in got.collect()} == want
