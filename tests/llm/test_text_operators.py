@@ -263,13 +263,13 @@ def test_pipeline_stages_keep_columns_and_survive_odd_rows(spark, documents, not
     assert {1, 6, 7, 8, 10, 13} <= kept and not {3, 5, 11} & kept
 
 
-def test_line_dedup_finds_every_pair_and_common_short_lines(spark):
-    pairs = [[words(3), words(3)] for _ in range(20)]
-    common, rare = words(9), words(9)
+def test_line_dedup_finds_every_pair_and_common_lines(spark):
+    pairs = [[words(4), words(4)] for _ in range(20)]
+    common, short = words(9), words(7)
     rows = [(k, "\n".join([words(3), *pair, words(3)])) for k, pair in enumerate(pairs)]
     rows += [(100 + k, "\n".join([words(3), *pair, words(3)])) for k, pair in enumerate(pairs)]
     rows += [(200 + k, f"{words(3)}\n{common}\n{words(3)}") for k in range(7)]
-    rows += [(300 + k, f"{rare}\n{words(3)}\n{rare}\n{words(3)}\n{rare}") for k in range(3)]
+    rows += [(300 + k, f"{short}\n{words(3)}\n{short}\n{words(3)}\n{short}") for k in range(9)]
     got = {r.doc_id: r.removed_lines for r in line_dedup(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {k: [1, 2] if 100 <= k < 200 else [1] if 200 < k < 300 else [] for k, _ in rows}
 

@@ -1,11 +1,18 @@
 """Delete runs of lines that an earlier document, or an earlier place, already holds.
 
-Lines are hashed, and these are fingerprints: every pair of neighbouring lines, so
-any repeated run of two lines or more is found whole; every line of ``LONG_LINE``
-words; and every shorter line that ``MANY_DOCUMENTS`` documents hold.  A short line
-in fewer documents says too little to be a copy by itself.  Each fingerprint is
-joined with its first place only, never with all others, and the lines of all later
-places go.  All steps are DataFrame expressions.
+1. A window is a shortest stretch of lines with ``LEAST_WORDS`` words, so every longer
+   run consists of windows.  The line with the smallest hash in a window is its
+   fingerprint.  Equal windows have equal fingermarks.
+2. The positions of equal fingermarks are joined.  Windows whose fingerprint stands at
+   one place only are in no repeated run and leave here, most of them after one
+   aggregate.
+3. From its fingerprint a match extends to both sides by the windows around it, as far
+   as they too stand at an earlier place.  Each is compared with its first place,
+   never with all others.
+4. The lines of the later places go.
+
+The rule is the same for every size of the corpus: it counts words, not copies.  All
+steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -15,68 +22,124 @@ from pyspark.sql import functions as F
 
 from tideview.session import run_folder
 
-LONG_LINE = 15
-MANY_DOCUMENTS = 7
+# Words that a repeated run must have within ``MOST_LINES`` lines.  Shorter ones, such as
+# closing braces or a greeting, are no copies.
+LEAST_WORDS = 8
+MOST_LINES = 8
+# A word has two letters or more; scripts without spaces count by character.
+WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|\p{L}{2,}"
+# Keys that hold a thousandth of all rows or more; there are at most this many.
+HOT_KEYS = 1000
+
+
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n", -1)
+
+
+def _is_blank(line: Column) -> Column:
+    return ~line.rlike(r"\S")
+
 
+def _windows(lines: Column) -> Column:
+    """Windows of an array of (hash, words): fingerprint, its line, hash, first and last line."""
 
-def _lines() -> Column:
-    return F.split("text", "\n", -1)
+    def from_line(first: Column, i: Column) -> Column:
+        def add(seen: Column, line: Column) -> Column:
+            words, at = seen["words"] + line["words"], seen["at"] + 1
+            mark = F.least(seen["mark"], F.struct(line["hash"].alias("hash"), at.alias("at")))
+            content = F.xxhash64(seen["content"], line["hash"])
+            # Shortest from its first line on, or shortest up to its last one.
+            shortest = (words >= LEAST_WORDS) & ((seen["words"] < LEAST_WORDS) | (words - first["words"] < LEAST_WORDS))
+            window = F.struct(mark.alias("mark"), content.alias("content"), i.alias("start"), at.alias("stop"))
+            found = F.when(shortest, F.concat(seen["found"], F.array(window))).otherwise(seen["found"])
+            return F.struct(words.alias("words"), at.alias("at"), mark.alias("mark"), content.alias("content"), found.alias("found"))
+
+        kind = "array<struct<mark: struct<hash: bigint, at: int>, content: bigint, start: int, stop: int>>"
+        none = F.struct(F.lit((1 << 63) - 1).alias("hash"), F.lit((1 << 31) - 1).alias("at"))
+        start = F.struct(
+            F.lit(0).alias("words"), (i - 1).alias("at"), none.alias("mark"), F.lit(0).cast("long").alias("content"),
+            F.array().cast(kind).alias("found"),
+        )
+        return F.aggregate(F.slice(lines, i + 1, MOST_LINES), start, add, lambda seen: seen["found"])
+
+    return F.flatten(F.transform(lines, from_line))
+
+
+def _join_keys(rows: DataFrame, keys: DataFrame, key: str, total: int) -> DataFrame:
+    """Inner join on ``key`` that sends no hot key to a single task.
+
+    ``keys`` has one row per key and ``held``, its number of rows.  Keys that hold a
+    thousandth of all ``total`` rows number ``HOT_KEYS`` at most and are broadcast.
+    """
+    is_hot = F.col("held") * HOT_KEYS >= total
+    marked = rows.join(F.broadcast(keys.where(is_hot)), key, "left")
+    cold = marked.where("held is null").select(rows.columns).join(keys.where(~is_hot), key)
+    return marked.where("held is not null").unionByName(cold).drop("held")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """Lines to delete, as (id, version, gone): ``gone`` has line numbers from 0.
+    """Line runs to delete, as (id, version, runs).
 
-    ``documents`` has id, version (a hash of the text) and text.
+    ``documents`` has id, version (a hash of the text) and text.  ``runs`` has the first
+    and last line of each, counted from 0 without blank lines.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "lines")
-    numbered = F.transform(
-        _lines(), lambda line, i: F.struct(F.xxhash64(line).alias("hash"), i.alias("at"), F.size(F.split(F.trim(line), " +")).alias("words"), (F.trim(line) == "").alias("blank"))
-    )
-    pairs = F.expr("""
-        transform(filter(transform(filled, (e, i) -> named_struct('e', e, 'next', get(filled, i + 1))), p -> p.next is not null),
-          p -> named_struct('key', xxhash64(p.e.hash, p.next.hash), 'at', p.e.at, 'next', p.next.at, 'short', false, 'fresh', false))
-    """)
-    # Equal lines lie side by side in ``sorted``; the first of them counts its document.
-    singles = F.expr(f"""
-        transform(sorted, (e, i) -> named_struct('key', e.hash, 'at', e.at, 'next', cast(null as int),
-          'short', e.words < {LONG_LINE}, 'fresh', not (e.hash <=> get(sorted, i - 1).hash)))
-    """)
-    (
-        documents.where("text is not null").select("id", "version", numbered.alias("numbered")).dropDuplicates(["id", "version"])
-        .select("id", "version", F.filter("numbered", lambda e: ~e["blank"]).alias("filled"))
-        .select("id", "version", "filled", F.sort_array("filled").alias("sorted"))
-        .select("id", "version", F.explode(F.concat(pairs, singles)).alias("mark")).select("id", "version", "mark.*")
-        .write.parquet(f"{folder}/marks")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    filled = F.filter(_lines(F.col("text")), lambda line: ~_is_blank(line))
+    hashed = F.transform(filled, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("words")))
+    windows = stored(
+        documents.where("text is not null").select("id", "version", hashed.alias("lines"))
+        .select("id", "version", F.explode(_windows(F.col("lines"))).alias("window"))
+        .select("id", "version", F.col("window.mark.hash").alias("mark"), F.col("window.mark.at").alias("at"), "window.content", "window.start", "window.stop"),
+        "windows",
     )
-    marks = spark.read.parquet(f"{folder}/marks")
     place = F.struct("id", "version", "at")
-    first = (
-        marks.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("held"), F.max("short").alias("short"), F.count_if("fresh").alias("documents"))
-        .where(f"held > 1 and (not short or documents >= {MANY_DOCUMENTS})").select("key", "first")
-    )
-    later = marks.select("id", "version", "key", "at", "next").join(first, "key").where(place > F.col("first"))
-    lines = later.select("id", "version", F.explode(F.array("at", F.coalesce("next", "at"))).alias("line"))
-    return lines.groupBy("id", "version").agg(F.collect_set("line").alias("gone"))
+    marks = windows.groupBy("mark").agg(F.count("*").alias("held"), F.min(place).alias("low"), F.max(place).alias("high"))
+    met = stored(_join_keys(windows, marks.where("low < high").select("mark", "held"), "mark", windows.count()), "met")
+
+    start = F.struct("id", "version", "start")
+    first = met.groupBy("content").agg(F.count("*").alias("held"), F.min(start).alias("first")).where("held > 1")
+    later = _join_keys(met, first, "content", met.count()).where(start > F.col("first"))
+    return later.groupBy("id", "version").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
 
 
 def line_dedup(documents: DataFrame) -> DataFrame:
     """Delete later copies of repeated line runs from ``text``.
 
-    A run has two lines or more, or is one line of ``LONG_LINE`` words, or one that
-    ``MANY_DOCUMENTS`` documents hold.
+    A run is one line or several in a row, and has ``LEAST_WORDS`` words within
+    ``MOST_LINES`` lines.
 
     ``documents`` has doc_id, text and any other columns, which stay.  Adds
-    ``removed_lines``, the sorted numbers (from 0) of the deleted lines.  The first
-    copy, in order of doc_id, stays; rows without an id come last.  Null texts stay
-    null, blank lines stay and don't interrupt a run.  Repeated rows (equal id and
-    text) count as one and are cut alike.  A text whose lines all go becomes empty.
+    ``removed_lines``, the sorted numbers (from 0) of the deleted lines, in place of a
+    column of that name.  The first copy, in order of doc_id, stays; rows without an id
+    come last.  Null texts stay null, blank lines stay and don't interrupt a run.
+    Repeated rows (equal id and text) count as one and are cut alike.  A text whose
+    lines all go becomes empty.
     """
-    keyed = documents.drop("removed_lines").withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)))
-    keyed = keyed.withColumn("_version", F.xxhash64("text"))
-    found = repeated_lines(keyed.select(F.col("_id").alias("id"), F.col("_version").alias("version"), "text"))
-    found = found.select(F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("gone").alias("_gone"))
-    left = F.array_join(F.filter(_lines(), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    columns = [F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != "removed_lines"]
-    removed = F.coalesce(F.sort_array("_gone"), F.array().cast("array<int>"))
-    return keyed.join(found, ["_id", "_version"], "left").select(*columns, removed.alias("removed_lines"))
+    names = [c for c in documents.columns if c != "removed_lines"]
+    keyed = documents.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("id"), F.xxhash64("text").alias("version"),
+        F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"),
+    )
+    runs = repeated_lines(keyed.select("id", "version", "row.text"))
+    # Line numbers of the runs, which may overlap, and then those of the whole text.
+    inside = F.array_distinct(F.flatten(F.transform("runs", lambda run: F.sequence(run["start"], run["stop"]))))
+    filled = F.filter(F.transform(_lines(F.col("row.text")), lambda line, i: F.when(~_is_blank(line), i)), lambda i: i.isNotNull())
+    removed = _bound(filled, lambda at: F.transform(F.array_sort(inside), lambda k: F.get(at, k)))
+    cut = keyed.join(runs, ["id", "version"], "left").select("row", F.coalesce(removed, F.array().cast("array<int>")).alias("removed"))
+    left = _bound(
+        _lines(F.col("row.text")),
+        lambda lines: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed"), lambda i: F.get(lines, i)), "\n"),
+    )
+    text = F.when(F.size("removed") == 0, F.col("row.text")).otherwise(left)
+    return cut.select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in names), F.col("removed").alias("removed_lines"))
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once per row although lambdas refer to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
