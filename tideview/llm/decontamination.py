@@ -24,6 +24,8 @@ EDIT_SHARE = 0.08
 MIN_ITEM = 20
 # Characters of benchmark items that one pass over the documents looks for.
 ITEMS_PER_PASS = 8 << 20
+# Shared q-grams that are counted at once; bounds the memory on repetitive texts.
+MATCHES_AT_ONCE = 1 << 20
 _FILTER_BITS = 22
 
 
@@ -60,6 +62,22 @@ def band_distance(item: np.ndarray, text: np.ndarray, width: int) -> int:
     return int(cost.min())
 
 
+def _first_of_runs(*columns: np.ndarray) -> np.ndarray:
+    """Where a new run of equal rows starts in sorted columns."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(new)
+
+
+def _add_up(rows: np.ndarray, items: np.ndarray, bands: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sum of the counts of each (row, item, band)."""
+    order = np.lexsort((bands, items, rows))
+    rows, items, bands = rows[order], items[order], bands[order]
+    first = _first_of_runs(rows, items, bands)
+    sums = np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+    return rows[first], items[first], bands[first], sums
+
+
 class ItemIndex:
     """Q-grams of benchmark items, and the items found in a chunk of texts."""
 
@@ -73,11 +91,31 @@ class ItemIndex:
         grams = [_qgrams(x.astype(np.uint8)) for x in self.items]
         keys, owner = np.concatenate(grams), np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams])
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.owner, self.place = keys[order], owner[order], place[order]
+        # Places of one q-gram that lie within one band of an item make one entry, from ``low`` to ``high``.
+        block = place // (self.edits[owner] + 1)
+        order = np.lexsort((place, owner, keys))
+        first = _first_of_runs(keys[order], owner[order], block[order])
+        self.keys, self.owner, self.low = keys[order][first], owner[order][first], place[order][first]
+        self.high = place[order][np.append(first[1:], len(order)) - 1]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[keys >> np.uint64(64 - _FILTER_BITS)] = True
 
+    def _count_bands(self, at: np.ndarray, first: np.ndarray, n: np.ndarray, offsets: np.ndarray, room: int) -> tuple[np.ndarray, ...]:
+        """(text row, item, band, shared q-grams) for text places whose q-gram has ``n`` entries from ``first`` on."""
+        entry = np.repeat(first - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+        at = np.repeat(at, n)
+        row = np.searchsorted(offsets, at, side="right") - 1
+        whole = at + Q <= offsets[row + 1]
+        at, entry, row = at[whole], entry[whole], row[whole]
+        owner = self.owner[entry]
+        step = self.edits[owner] + 1
+        # A shift counts in two bands, so that each range of shifts lies in one band whole.
+        band = (at - self.high[entry] + room) // step
+        wide = (at - self.low[entry] + room) // step > band
+        bands = np.concatenate([band, band + 1, band[wide] + 2])
+        rows, owners = np.concatenate([row, row, row[wide]]), np.concatenate([owner, owner, owner[wide]])
+        return _add_up(rows, owners, bands, np.ones(len(rows), np.int64))
+
     def find(self, data: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
         """(text row, item id) of every item that stands in a text within its edit budget."""
         data = fold_case(data)
@@ -85,27 +123,18 @@ class ItemIndex:
         at = np.flatnonzero(self.filter[grams >> np.uint64(64 - _FILTER_BITS)])
         low, high = np.searchsorted(self.keys, grams[at]), np.searchsorted(self.keys, grams[at], side="right")
         at, low, n = at[high > low], low[high > low], (high - low)[high > low]
-        entry = np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
-        at = np.repeat(at, n)
-        row = np.searchsorted(offsets, at, side="right") - 1
-        whole = at + Q <= offsets[row + 1]
-        at, entry, row = at[whole], entry[whole], row[whole]
-        owner = self.owner[entry]
         # Shifts are counted from the start of the chunk, and are never negative once len(item) is added.
         room = max(len(x) for x in self.items)
-        shift = at - self.place[entry] + room
-        step = self.edits[owner] + 1
+        total, parts, start = np.cumsum(n), [], 0
+        while start < len(at):
+            stop = max(start + 1, int(np.searchsorted(total, total[start] - n[start] + MATCHES_AT_ONCE, side="right")))
+            parts.append(self._count_bands(at[start:stop], low[start:stop], n[start:stop], offsets, room))
+            start = stop
         found: set[tuple[int, int]] = set()
-        # Every shared q-gram counts in two bands, so that each range of shifts lies in one band whole.
-        r, o = np.tile(row, 2), np.tile(owner, 2)
-        b = np.concatenate([shift // step, shift // step + 1])
-        order = np.lexsort((b, o, r))
-        r, o, b = r[order], o[order], b[order]
-        new = np.ones(len(r), bool)
-        new[1:] = (r[1:] != r[:-1]) | (o[1:] != o[:-1]) | (b[1:] != b[:-1])
-        starts = np.flatnonzero(new)
-        shared = np.diff(np.append(starts, len(r)))
-        for i in starts[shared >= self.least[o[starts]]]:
+        if not parts:
+            return found
+        r, o, b, shared = _add_up(*(np.concatenate(column) for column in zip(*parts)))
+        for i in np.flatnonzero(shared >= self.least[o]):
             text_row, item, width = int(r[i]), int(o[i]), int(self.edits[o[i]]) + 1
             if (text_row, int(self.ids[item])) in found:
                 continue
