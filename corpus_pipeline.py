@@ -7,7 +7,7 @@ stage's input.  All stages but the last return the columns of the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideview.llm.decontamination import find_benchmark_items
@@ -18,19 +18,35 @@ from tideview.llm.toxicity import fit_toxicity, score_toxicity
 from tideview.session import run_folder
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all other columns in one, so that no operator meets their names."""
+    return docs.select("doc_id", "text", F.struct("doc_id", *_others(docs)).alias("rest"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    others = {c: F.col(f"rest.`{c}`").alias(c) for c in docs.columns}
+    return packed.select(*({**others, "doc_id": "doc_id", "text": "text"}[c] for c in docs.columns))
+
+
+def _others(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model rejects; learned from all labels."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return _unpacked(score_toxicity(_packed(docs), model).where("toxicity < 0.5"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated line runs; documents stay, with their new length."""
-    cut = line_dedup(docs)
+    cut = line_dedup(_packed(docs))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        cut = cut.withColumn("n_chars", F.when(F.size("removed_lines") > 0, F.char_length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return cut.select(docs.columns)
+        length = F.when(F.size("removed_lines") > 0, F.char_length("text").cast(kind)).otherwise(F.col("rest.n_chars"))
+        cut = cut.withColumn("rest", F.col("rest").withField("n_chars", length))
+    return _unpacked(cut, docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,13 +57,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     heads = jaccard_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
     kept = docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(F.size("items") == 0).select(docs.columns)
+    found = find_benchmark_items(_packed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _unpacked(found.where(F.size("items") == 0), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
