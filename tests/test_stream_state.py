@@ -10,8 +10,8 @@ import pytest
 
 from brute import decoded_changes, history_rows, views_by_position
 from compare import diff, duck_connection, duck_rows, spark_rows
-from logs import BAKERY, BASE_LOG, FRANCE, GERMANY, MAKER, ORDER, OVENS, TRAYS, delete, item, write_log
-from tideview.jobs import dumps, streams
+from logs import BAKERY, BASE_LOG, FRANCE, GERMANY, MAKER, ORDER, OVENS, SPARES, TRAYS, delete, item, write_log
+from tideview.jobs import checks, dumps, streams
 from tideview.plans.defined_view import DefinedView
 from tideview.schemas import DELETE_KEYS, TABLES, columns, struct_type
 from tideview.streaming import segments
@@ -180,3 +180,46 @@ def test_a_dump_replaces_rows_by_key_once(spark, scratch):
         rejected = spark.read.parquet(f"{scratch}/loaded{k}/quarantine").select("line", "reason").collect()
         assert sorted(map(tuple, rejected)) == [("1|2|", "table"), ("short|row|", "short")]
         stored = {t: spark.read.parquet(f"{scratch}/loaded{k}/tables/{t}") for t in TABLES}
+
+
+def _item_states(tables):
+    """State of every present item, by its position."""
+    chains = lambda i: [
+        1 for s in tables["supplier"] for n in tables["nation"] for o in tables["orders"] for c in tables["customer"] for m in tables["nation"]
+        if (i["l_suppkey"], s["s_nationkey"], i["l_orderkey"], o["o_custkey"], c["c_nationkey"])
+        == (s["s_suppkey"], n["n_nationkey"], o["o_orderkey"], c["c_custkey"], m["n_nationkey"])
+    ]
+    return {i["seq"]: "released" if chains(i) else "waiting" for i in tables["lineitem"]}
+
+
+def test_items_wait_and_are_released_whatever_order_files_arrive_in(spark, scratch):
+    # Made up: items before their references, references that leave and return, items deleted while they wait.
+    log = [*BASE_LOG, delete(MAKER), OVENS, delete(SPARES), MAKER, MAKER, delete(FRANCE), delete(TRAYS), TRAYS, FRANCE, delete(item(99)), delete(ORDER), item(8)]
+    for k in (2, 0, 1):
+        write_log(scratch, log[k::3], name=f"change_log-{2 - k}.parquet", seqs=list(range(k + 1, len(log) + 1, 3)), copies={4: 2})
+    got = sorted(tuple(r) for r in streams.stream_item_releases(spark, scratch).collect())
+    write_log(f"{scratch}/whole", log)
+    tables, before, want = {t: [] for t in TABLES}, {}, []
+    keys = {}
+    for seq, table, weight, row in decoded_changes(f"{scratch}/whole"):
+        row = row | {"seq": seq}
+        keys |= {seq: (row["l_orderkey"], row["l_partkey"])} if table == "lineitem" else {}
+        same = lambda r: all(r[k] == row[k] for k in DELETE_KEYS[table])
+        tables[table] = [*tables[table], row] if weight > 0 else [r for r in tables[table] if not same(r)]
+        now = _item_states(tables)
+        for i in now.keys() | before.keys():
+            old, new = before.get(i, "deleted"), now.get(i, "deleted")
+            if old != new and "waiting" in (old, new):
+                want.append((i, seq, new, *keys[i]))
+        before = now
+    assert got == sorted(want) and {state for _, _, state, *_ in want} == {"waiting", "released", "deleted"}
+
+
+def test_items_that_wait_at_the_end_are_the_waiting_rows(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    last = {}
+    for r in sorted(streams.stream_item_releases(spark, folder).collect(), key=lambda r: r.seq):
+        last[r.item_seq] = (r.state, r.l_orderkey, r.l_partkey)
+    waiting = duck_rows(duck_connection(folder, ["change_log"]), checks.STREAM_WAITING_ROWS_SQL)
+    got = Counter((order, part) for state, order, part in last.values() if state == "waiting")
+    assert got == Counter(row[:2] for row in waiting.elements())

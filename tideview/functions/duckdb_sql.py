@@ -132,6 +132,22 @@ def over_base(select: str) -> str:
     return f"WITH {ctes} {select}"
 
 
+def after_log_sql(table: str) -> str:
+    """Base rows whose key the log never deletes, and the rows that the log leaves."""
+    keys = DELETE_KEYS[table]
+    same = " AND ".join(f"d.{k} = b.{k}" for k in keys)
+    return (
+        f"SELECT * FROM base_{table} b WHERE NOT EXISTS (SELECT 1 FROM d_{table} d WHERE d.weight = -1 AND {same}) "
+        f"UNION ALL SELECT * FROM {table}"
+    )
+
+
+def fields_sql(table: str) -> str:
+    """A typed row as a list of its text fields in wire order."""
+    text = {"date": "strftime({}, '%Y-%m-%d')", "string": "coalesce({}, '')"}
+    return "[" + ", ".join(text.get(kind, "CAST({} AS VARCHAR)").format(name) for name, kind in WIRE_SCHEMAS[table]) + "]"
+
+
 def render_sql(table: str, alias: str = "") -> str:
     """A typed row in wire order, each field followed by '|' (log text format)."""
     a = f"{alias}." if alias else ""

@@ -20,7 +20,8 @@ from tideview.jobs.checks import waiting
 from tideview.operators.scan import number_rows
 from tideview.plans import shipping
 from tideview.plans.defined_view import DefinedView
-from tideview.schemas import DELETE_KEYS, TABLES, columns
+from tideview.plans.waiting import CHAINS, waiting_changes
+from tideview.schemas import TABLES, columns
 from tideview.session import run_folder, stable_folder
 from tideview.sources.tables import read_base_tables
 from tideview.streaming.changefeed import ViewMaintainer, follow_text_log, row_counts, stream_change_log
@@ -204,6 +205,12 @@ def stream_group_statistics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_item_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """When each line item starts to wait for a missing referenced row, and when that ends."""
+    maintainer = _streamed(spark, folder, "stream-releases", views=[CHAINS])
+    return waiting_changes(maintainer.table_changes("lineitem"), maintainer.changes_of("chains"))
+
+
 def print_updates(updates: DataFrame, batch_id: int, out=None) -> None:
     """Print a micro-batch's updates in log order, one line each."""
     for row in updates.orderBy("seq", *shipping.GROUP_COLUMNS).select(view_line().alias("line")).toLocalIterator():
@@ -247,17 +254,7 @@ STREAM_GROUP_STATISTICS_SQL = dsql.over_replayed(
 )
 
 
-def _after_log(table: str) -> str:
-    """Base rows whose key the log never deletes, and the rows that the log leaves."""
-    keys = DELETE_KEYS[table]
-    same = " AND ".join(f"d.{k} = b.{k}" for k in keys)
-    return (
-        f"SELECT * FROM base_{table} b WHERE NOT EXISTS (SELECT 1 FROM d_{table} d WHERE d.weight = -1 AND {same}) "
-        f"UNION ALL SELECT * FROM {table}"
-    )
-
-
 STREAM_VIEW_FROM_BASE_SQL = dsql.over_replayed(
-    "SELECT * FROM (WITH " + ", ".join(f"after_{t} AS ({_after_log(t)})" for t in TABLES) + ", "
+    "SELECT * FROM (WITH " + ", ".join(f"after_{t} AS ({dsql.after_log_sql(t)})" for t in TABLES) + ", "
     + ", ".join(f"{t} AS (SELECT * FROM after_{t})" for t in TABLES) + f" {shipping.shipping_sql()})"
 )

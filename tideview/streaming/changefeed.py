@@ -116,6 +116,13 @@ class ViewMaintainer:
         changes = self.store.read("changes", CHANGES)
         return {t: self._present(changes.where(F.col("table_name") == t), t) for t in self.kept}
 
+    def table_changes(self, table: str) -> DataFrame:
+        """Rows of a kept table that come (w 1) or go (w -1), each at its log position ``at``.
+
+        Corrections by late lines are rows too, so only sums over them count.
+        """
+        return self.store.read("changes", CHANGES).where(F.col("table_name") == table).select("seq", "at", "w", *columns(table))
+
     @staticmethod
     def _present(changes: DataFrame, table: str) -> DataFrame:
         gone = changes.groupBy("seq").agg(F.sum("w").alias("n")).where("n = 0").select("seq")
