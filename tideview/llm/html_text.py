@@ -34,7 +34,7 @@ _TOKEN = re.compile(
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
-_MARKED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_MARKED = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q",
@@ -46,13 +46,19 @@ BLOCKS = {"address", "article", "aside", "blockquote", "center", "details", "dia
           "pre", "search", "section", "summary", "table", "ul"}
 FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
 ARTICLE = {"article", "main"}
-# Words in a class, id or role that mark a part as page furniture.
+# Names of a class, id, role or label that mark a part as page furniture.
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "contentinfo", "cookie", "cookies", "consent", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor",
     "sponsored", "subscribe",
 }
+# Words that such a name may hold besides: `related-posts` is furniture, `related-work` is a chapter.
+PART_NAMES = {
+    "area", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "form", "global", "header", "icons", "inner",
+    "item", "items", "left", "links", "list", "main", "media", "page", "post", "posts", "primary", "right", "secondary", "section",
+    "site", "slot", "thread", "top", "unit", "widget", "wrap", "wrapper",
+}
 
 # A line: its text, whether it lies in furniture, and whether it lies in an article.
 Line = tuple[str, bool, bool]
@@ -63,8 +69,13 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body", *ARTICLE) or not attributes.strip():
         return False
-    names = {w for m in _MARKED.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
-    return bool(names & FURNITURE_NAMES) or bool(_HIDDEN.search(attributes))
+    for kind, *value in _MARKED.findall(attributes):
+        text = "".join(value).lower()
+        for name in [text] if kind.lower() == "aria-label" else text.split():
+            words = set(re.findall(r"[^\W\d_]+", name))
+            if words & FURNITURE_NAMES and words <= FURNITURE_NAMES | PART_NAMES:
+                return True
+    return bool(_HIDDEN.search(attributes))
 
 
 def page_lines(page: str) -> list[Line]:
