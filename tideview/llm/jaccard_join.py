@@ -19,6 +19,7 @@ token sets have a Jaccard similarity of ``threshold`` or more.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -179,10 +180,31 @@ def _similar_pairs(sets: DataFrame, threshold: float, stored) -> DataFrame:
     left = placed.join(split.select("token"), "token", "left_semi")
     order = left.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("df", "token")))["token"].alias("order"))
     open_lists = stored(left.join(order, "id"), "open")
-    # A pair with several common tokens is met at the first of them only.
-    at_first = "element_at(array_intersect(l.order, r.order), 1) = l.token"
-    rest = open_lists.alias("l").join(
-        open_lists.alias("r"), F.expr(f"l.token = r.token and l.id < r.id and l.component <> r.component and {possible} and {at_first}")
-    )
-    more = _verified(rest.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")), sets, threshold)
+    rest = _open_pairs(open_lists, possible, threshold)
+    more = _verified(rest, sets, threshold)
     return stored(links.unionByName(more), "all-links")
+
+
+def _open_pairs(lists: DataFrame, possible: str, threshold: float) -> DataFrame:
+    """Pairs (a, b) of different components that meet in a token list and may be similar.
+
+    A pair is met at its first common token here.  Before it the two share fewer tokens than
+    were needed for a comparison, so ``reach`` bounds all that they share.  The smaller
+    document of a similar pair needs a reach near its own size.  Texts that only have a
+    template in common lack it and leave before any pair is formed.  Sizes are joined by
+    bands, as similar documents lie in one band or in neighbouring ones.
+    """
+    percent = round(100 * threshold)
+    reach = F.least("m", F.col("m") - F.col("pos") + MOST_MATCHES - 1)
+    # Slightly wider than the largest ratio of sizes, so that rounding loses no pair.
+    band = F.floor(F.log("n") / (1.001 * math.log(1 / threshold))).cast("int") if threshold < 1 else F.col("n")
+    placed = lists.withColumn("reach", reach).withColumn("band", band)
+    larger = placed.where(F.col("reach") >= threshold * F.col("n") - 1e-9)
+    smaller = placed.where((100 + percent) * F.col("reach") >= 2 * percent * F.col("n"))
+    smaller = smaller.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
+    at_first = "element_at(array_intersect(l.order, r.order), 1) = l.token"
+    met = smaller.alias("l").join(larger.alias("r"), F.expr(f"""
+        l.token = r.token and l.band = r.band and (l.n < r.n or l.n = r.n and l.id < r.id) and l.component <> r.component
+        and {100 + percent} * least(l.reach, r.reach) >= {percent} * (l.n + r.n) and {possible} and {at_first}
+    """))
+    return met.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
