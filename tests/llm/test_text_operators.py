@@ -232,6 +232,15 @@ def test_quality_counts_and_verdicts(spark, nothing):
     assert quality_rules(nothing, labels).count() == 0
 
 
+def test_every_trusted_document_counts(spark):
+    own = [f"{words(1)}{k} " * 60 for k in range(24)]
+    # Documents 0 to 11 are trusted; 100 and on hold the same texts without a label.
+    rows = [(k + copy, text) for k, text in enumerate(own) for copy in (0, 100)]
+    labels = spark.createDataFrame([(k, 1) for k in range(12)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
+    assert min(scores[100 + k] for k in range(12)) > max(scores[100 + k] for k in range(12, 24))
+
+
 def test_page_texts(spark):
     page = lambda body: f"<html><head><title>t</title></head><body>{body}</body></html>"
     article = "<nav><a>Home</a></nav><article><h1>A&amp;B</h1><p>one<b>two</b>\n three<p>Shared words</article><footer>f</footer>"
