@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tideview.operators.replay import held_counts
 from tideview.operators.scan import next_values, number_rows, prefix_sums, running_max
 
 
@@ -41,3 +42,24 @@ def test_next_values_look_behind_each_row(spark, width):
     got = next_values(df, ["k"], "seq", {"next": F.when(F.col("marked"), F.col("seq"))}, width=width)
     want = {(k, s, min((t for j, t, m in rows if m and j == k and t > s), default=None)) for k, s, _ in rows}
     assert {(r.k, r.seq, r.next) for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("width", [4, 12, 1 << 20])
+def test_held_counts_by_key_and_row(spark, width):
+    rng = random.Random(11)
+    # Key 0 has a third of the changes; rows of a key differ in their text, which may be null.
+    rows = [(s, 1 if rng.random() < 0.7 else -1, rng.choice([0, *range(12)] if s % 3 else [0]), rng.choice(["a", "b", None])) for s in range(1, 200)]
+    held, want = [], set()
+    for seq, weight, key, text in rows:
+        same_key = [r for r in held if r[0] == key]
+        want.add((seq, weight, len(same_key), same_key.count((key, text))))
+        held = [*held, (key, text)] if weight > 0 else [r for r in held if r[0] != key]
+    changes = spark.createDataFrame(rows, "seq long, weight int, k int, text string")
+    got = held_counts(changes, ["k"], ["k", "text"], width)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_held_counts_move_each_change_once(spark):
+    changes = spark.range(10).selectExpr("id as seq", "1 as weight", "id % 3 as k", "repeat('x', 50) as text")
+    plan = held_counts(changes, ["k"], ["k", "text"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

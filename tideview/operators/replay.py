@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideview.operators.scan import DEFAULT_BUCKET_WIDTH, prefix_sums
@@ -93,6 +93,12 @@ def key_intervals(
     )
 
 
+def _row_digest(columns: Sequence[str]) -> Column:
+    """16 bytes that stand for a whole row: the digest of its values, each led by its length."""
+    texts = [F.col(c).cast("string") for c in columns]
+    return F.unhex(F.md5(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts])))
+
+
 def held_counts(
     changes: DataFrame,
     keys: Sequence[str],
@@ -102,37 +108,27 @@ def held_counts(
     """Every change (``seq``, ``weight``) with the rows held just before it.
 
     ``present_rows`` counts held rows with the change's key; ``same_rows``
-    those also identical to the change's row (key mode).  Both follow from
-    the intervals: the rows held just before an INSERT are the earlier
-    inserts of its key that end at the same DELETE (they are alive now and
-    die together), and the rows a DELETE removes are the intervals ending at
-    it.  So inserts need a running count per (key, end) and deletes a count
-    per end -- no scan over all positions.
+    those also identical to the change's row (key mode).  A DELETE removes all
+    rows of its key, so both are running counts of the inserts since the key's
+    last DELETE.  Rows travel as digests, once, and all counts of a key are
+    made where its changes meet.  Only keys with more than ``width`` changes
+    are counted in ranges of positions, over several tasks.
     """
-    keys, rows = list(keys), list(row_columns)
-    never = F.lit(9_223_372_036_854_775_807)
-    spans = key_intervals(changes, keys, width).withColumn("_end", F.coalesce("end_seq", never))
-    inserts = prefix_sums(spans, [*keys, "_end"], "start_seq", {"present_rows": F.lit(1)}, width=width)
-    inserts = prefix_sums(inserts, [*rows, "_end"], "start_seq", {"same_rows": F.lit(1)}, width=width)
-    inserts = inserts.select(
-        F.col("start_seq").alias("seq"), F.lit(1).alias("weight"),
-        F.col("present_rows").cast("long"), F.col("same_rows").cast("long"),
-    )
-    ended = spans.where(F.col("end_seq").isNotNull())
-    removed = ended.groupBy(F.col("end_seq").alias("seq")).agg(F.count(F.lit(1)).alias("present_rows"))
-    identical = ended.groupBy(F.col("end_seq").alias("seq"), *rows).agg(F.count(F.lit(1)).alias("same_rows"))
-    deletes = (
-        changes.where(F.col("weight") < 0)
-        .select("seq", *rows)
-        .join(removed, "seq", "left")
-        .join(identical, ["seq", *rows], "left")
-        .select(
-            "seq", F.lit(-1).alias("weight"),
-            F.coalesce("present_rows", F.lit(0)).cast("long").alias("present_rows"),
-            F.coalesce("same_rows", F.lit(0)).cast("long").alias("same_rows"),
-        )
-    )
-    return inserts.unionByName(deletes)
+    keys = list(keys)
+    rows = changes.select(*keys, "seq", F.col("weight").cast("int").alias("weight"), _row_digest(row_columns).alias("_row"))
+    hot = changes.groupBy(*keys).count().where(F.col("count") > width).select(*keys)
+    inserted, deleted = (F.when(c, F.lit(1)).otherwise(F.lit(0)) for c in (F.col("weight") > 0, F.col("weight") < 0))
+    counts = {"_deletes": (keys, deleted), "present_rows": ([*keys, "_deletes"], inserted), "same_rows": ([*keys, "_deletes", "_row"], inserted)}
+    split = None
+    if not hot.isEmpty():
+        split, rows = rows.join(hot, keys, "left_semi"), rows.join(hot, keys, "left_anti")
+    for name, (group, value) in counts.items():
+        before = Window.partitionBy(*group).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+        rows = rows.withColumn(name, F.coalesce(F.sum(value).over(before), F.lit(0)))
+        if split is not None:
+            split = prefix_sums(split, group, "seq", {name: value}, width=width)
+    counted = rows if split is None else rows.unionByName(split)
+    return counted.select("seq", "weight", F.col("present_rows").cast("long"), F.col("same_rows").cast("long"))
 
 
 def previous_change(
