@@ -186,10 +186,12 @@ class ChangeLog:
         Jobs that derive several tables from one log then start from a
         Parquet scan (each decoder reads only its table's partition) instead
         of re-parsing the text for every table, and their plans stay small.
+        The fields hold all of a valid line, so its text is not stored again.
         """
         path = f"{folder}/valid_changes"
-        self.valid.write.mode("overwrite").partitionBy("table_name").parquet(path)
-        stored = self.valid.sparkSession.read.schema(self.valid.schema).parquet(path)
+        valid = self.valid.drop("line")
+        valid.write.mode("overwrite").partitionBy("table_name").parquet(path)
+        stored = valid.sparkSession.read.schema(valid.schema).parquet(path)
         out = ChangeLog(None, valid=stored)
         out.raw, out.parsed = self.raw, self.parsed
         return out
