@@ -23,6 +23,7 @@ from tideview.plans.defined_view import DefinedView
 from tideview.plans.waiting import CHAINS, waiting_changes
 from tideview.schemas import TABLES, columns
 from tideview.session import run_folder, stable_folder
+from tideview.sources.changelog import parse, valid_changes
 from tideview.sources.tables import read_base_tables
 from tideview.streaming.changefeed import ViewMaintainer, follow_text_log, row_counts, stream_change_log
 
@@ -106,9 +107,10 @@ def epoch_bounds(valid_seqs: DataFrame, epochs: int = EPOCHS) -> list[int]:
 def epoch_views(spark: SparkSession, folder: str) -> DataFrame:
     """The view after each of five epochs, each derived from the previous view and the epoch's changes."""
     out = run_folder(spark, "epochs")
-    log = load(spark, folder, store=out)
-    bounds = epoch_bounds(log.valid.select("seq"))
-    raw = log.raw.select("seq", "line")
+    raw = load(spark, folder).raw.select("seq", "line")
+    # Copies of a line are alike, so only the positions of valid ones meet.
+    valid_changes(parse(raw)).select("seq").distinct().write.parquet(f"{out}/positions")
+    bounds = epoch_bounds(spark.read.parquet(f"{out}/positions"))
     maintainer = ViewMaintainer(spark, f"{out}/maintained")
     previous, views = None, []
     for k, last in enumerate(bounds):
