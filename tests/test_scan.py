@@ -63,3 +63,9 @@ def test_held_counts_move_each_change_once(spark):
     changes = spark.range(10).selectExpr("id as seq", "1 as weight", "id % 3 as k", "repeat('x', 50) as text")
     plan = held_counts(changes, ["k"], ["k", "text"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_next_values_move_each_row_once(spark):
+    rows = spark.range(10).selectExpr("id as seq", "id % 3 as k")
+    plan = next_values(rows, ["k"], "seq", {"next": F.col("seq")})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan

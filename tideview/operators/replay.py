@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideview.operators.scan import DEFAULT_BUCKET_WIDTH, prefix_sums
+from tideview.operators.scan import DEFAULT_BUCKET_WIDTH, frequent_keys, prefix_sums
 
 
 def last_deletes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -116,7 +116,7 @@ def held_counts(
     """
     keys = list(keys)
     rows = changes.select(*keys, "seq", F.col("weight").cast("int").alias("weight"), _row_digest(row_columns).alias("_row"))
-    hot = changes.groupBy(*keys).count().where(F.col("count") > width).select(*keys)
+    hot = frequent_keys(changes, keys, width)
     inserted, deleted = (F.when(c, F.lit(1)).otherwise(F.lit(0)) for c in (F.col("weight") > 0, F.col("weight") < 0))
     counts = {"_deletes": (keys, deleted), "present_rows": ([*keys, "_deletes"], inserted), "same_rows": ([*keys, "_deletes", "_row"], inserted)}
     split = None
