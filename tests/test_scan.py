@@ -59,6 +59,14 @@ def test_held_counts_by_key_and_row(spark, width):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+@pytest.mark.parametrize("width", [2, 1 << 20])
+def test_held_counts_count_a_repeated_position_once(spark, width):
+    rows = [(1, 1, 7, "a"), (2, 1, 7, "a"), (2, 1, 7, "a"), (3, -1, 7, "b"), (3, -1, 7, "b"), (4, 1, 7, "a")]
+    changes = spark.createDataFrame(rows, "seq long, weight int, k int, text string")
+    got = held_counts(changes, ["k"], ["k", "text"], width)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 0, 0), (2, 1, 1, 1), (3, -1, 2, 0), (4, 1, 0, 0)]
+
+
 def test_held_counts_move_each_change_once(spark):
     changes = spark.range(10).selectExpr("id as seq", "1 as weight", "id % 3 as k", "repeat('x', 50) as text")
     plan = held_counts(changes, ["k"], ["k", "text"])._jdf.queryExecution().executedPlan().toString()

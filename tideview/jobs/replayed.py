@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tideview.functions import duckdb_sql as dsql
 from tideview.functions.text import change_line, row_text, view_line, volume, volume_text
-from tideview.jobs.changelog import load
+from tideview.jobs.changelog import load, log_path
 from tideview.operators.replay import held_counts, previous_change
 from tideview.plans import replay as rp
 from tideview.plans import shipping
@@ -256,20 +256,12 @@ def effective_changes(spark: SparkSession, folder: str) -> DataFrame:
 # --- diagnostics of log well-formedness ---------------------------------------
 
 
-def _held(log: cl.ChangeLog, table: str) -> DataFrame:
-    """Changes of one table with rows held before them: by key and identical to the row."""
-    counts = held_counts(log.decoded(table), DELETE_KEYS[table], columns(table))
-    return counts.select("seq", F.lit(table).alias("table_name"), "weight", "present_rows", "same_rows")
-
-
 def _held_all(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-row counts of every valid change, stored once per run."""
-    log, out = _stored_log(spark, folder, "held")
-    held = None
-    for t in TABLES:
-        held = _held(log, t) if held is None else held.unionByName(_held(log, t))
-    held.write.mode("overwrite").parquet(f"{out}/held")
-    return spark.read.parquet(f"{out}/held")
+    """Every valid change of all tables with the rows held before it: by key and identical to its row."""
+    out = run_folder(spark, "held")
+    cl.keyed_changes(cl.read_change_log(spark, log_path(folder)).select("seq", "line")).write.parquet(f"{out}/changes")
+    changes = spark.read.parquet(f"{out}/changes")
+    return held_counts(changes, ["table_name", "key_1", "key_2"], F.col("row"), more=["table_name"])
 
 
 def duplicate_inserts(spark: SparkSession, folder: str) -> DataFrame:

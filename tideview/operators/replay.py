@@ -102,33 +102,49 @@ def _row_digest(columns: Sequence[str]) -> Column:
 def held_counts(
     changes: DataFrame,
     keys: Sequence[str],
-    row_columns: Sequence[str],
+    row: Column | Sequence[str],
     width: int = DEFAULT_BUCKET_WIDTH,
+    more: Sequence[str] = (),
 ) -> DataFrame:
-    """Every change (``seq``, ``weight``) with the rows held just before it.
+    """Every change (``seq``, ``weight`` and ``more`` columns) with the rows held just before it.
 
     ``present_rows`` counts held rows with the change's key; ``same_rows``
-    those also identical to the change's row (key mode).  A DELETE removes all
-    rows of its key, so both are running counts of the inserts since the key's
-    last DELETE.  Rows travel as digests, once, and all counts of a key are
-    made where its changes meet.  Only keys with more than ``width`` changes
-    are counted in ranges of positions, over several tasks.
+    those also identical to the change's row (key mode).  ``row`` names the row's
+    columns or is its digest; ``more`` names keys to return.  A DELETE removes all rows of its key, so both are
+    running counts of the inserts since the key's last DELETE.  A position that is
+    there several times counts once.  Changes travel once, and copies and counts of a
+    key are settled where its changes meet.  Only keys with more than ``width``
+    changes are counted in ranges of positions, over several tasks.
     """
     keys = list(keys)
-    rows = changes.select(*keys, "seq", F.col("weight").cast("int").alias("weight"), _row_digest(row_columns).alias("_row"))
+    digest = row if isinstance(row, Column) else _row_digest(row)
+    rows = changes.select(*keys, "seq", F.col("weight").cast("int").alias("weight"), digest.alias("_row"))
     hot = frequent_keys(changes, keys, width)
+    if hot is None:
+        counted = _held_in_windows(rows, keys)
+    else:
+        usual = _held_in_windows(rows.join(hot, keys, "left_anti"), keys)
+        counted = usual.unionByName(_held_over_ranges(rows.join(hot, keys, "left_semi").distinct(), keys, width))
+    return counted.select("seq", "weight", *more, F.col("present_rows").cast("long"), F.col("same_rows").cast("long"))
+
+
+def _held_in_windows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    in_key = Window.partitionBy(*keys).orderBy("seq")
+    before = in_key.rowsBetween(Window.unboundedPreceding, -1)
+    inserts, deletes = F.count(F.when(F.col("weight") > 0, 1)), F.count(F.when(F.col("weight") < 0, 1))
+    rows = rows.withColumn("_previous", F.lag("seq").over(in_key)).where("_previous is null or _previous <> seq").drop("_previous")
+    rows = rows.withColumns({"_inserts": inserts.over(before), "_deletes": deletes.over(before)})
+    removed = F.max(F.when(F.col("weight") < 0, F.col("_inserts"))).over(before)
+    rows = rows.withColumn("present_rows", F.col("_inserts") - F.coalesce(removed, F.lit(0)))
+    alike = Window.partitionBy(*keys, "_deletes", "_row").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("same_rows", inserts.over(alike)).drop("_inserts")
+
+
+def _held_over_ranges(rows: DataFrame, keys: list[str], width: int) -> DataFrame:
     inserted, deleted = (F.when(c, F.lit(1)).otherwise(F.lit(0)) for c in (F.col("weight") > 0, F.col("weight") < 0))
-    counts = {"_deletes": (keys, deleted), "present_rows": ([*keys, "_deletes"], inserted), "same_rows": ([*keys, "_deletes", "_row"], inserted)}
-    split = None
-    if not hot.isEmpty():
-        split, rows = rows.join(hot, keys, "left_semi"), rows.join(hot, keys, "left_anti")
-    for name, (group, value) in counts.items():
-        before = Window.partitionBy(*group).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-        rows = rows.withColumn(name, F.coalesce(F.sum(value).over(before), F.lit(0)))
-        if split is not None:
-            split = prefix_sums(split, group, "seq", {name: value}, width=width)
-    counted = rows if split is None else rows.unionByName(split)
-    return counted.select("seq", "weight", F.col("present_rows").cast("long"), F.col("same_rows").cast("long"))
+    rows = prefix_sums(rows, keys, "seq", {"_deletes": deleted}, width=width)
+    rows = prefix_sums(rows, [*keys, "_deletes"], "seq", {"present_rows": inserted}, width=width)
+    return prefix_sums(rows, [*keys, "_deletes", "_row"], "seq", {"same_rows": inserted}, width=width)
 
 
 def previous_change(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideview.functions.text import split_pipes, strip_edges
-from tideview.schemas import CHANGE_LOG_SCHEMA, TABLES, WIRE_SCHEMAS
+from tideview.schemas import CHANGE_LOG_SCHEMA, DELETE_KEYS, TABLES, WIRE_SCHEMAS, columns
 
 OPS = ("INSERT", "DELETE")
 
@@ -136,17 +136,37 @@ def decode(valid: DataFrame, table: str) -> DataFrame:
     may move a filter on a decoded column below the validity filter, and a
     valid field parses the same either way.
     """
-    cols = [F.col("seq"), F.col("weight").cast("int").alias("weight")]
-    for i, (name, sql_type) in enumerate(WIRE_SCHEMAS[table]):
-        raw = F.get("fields", i)
-        if sql_type == "string":
-            typed = raw
-        elif sql_type == "date":
-            typed = F.try_to_date(raw, "yyyy-MM-dd")
-        else:
-            typed = raw.try_cast(sql_type)
-        cols.append(typed.alias(name))
-    return route(valid, table).select(*cols)
+    weight = F.col("weight").cast("int").alias("weight")
+    return route(valid, table).select("seq", weight, *[typed_field(table, name).alias(name) for name in columns(table)])
+
+
+def typed_field(table: str, name: str) -> Column:
+    """The typed value of one column in the ``fields`` of a valid change of ``table``."""
+    raw, sql_type = F.get("fields", columns(table).index(name)), dict(WIRE_SCHEMAS[table])[name]
+    if sql_type == "string":
+        return raw
+    return F.try_to_date(raw, "yyyy-MM-dd") if sql_type == "date" else raw.try_cast(sql_type)
+
+
+def keyed_changes(log: DataFrame) -> DataFrame:
+    """Every delivered valid change in a few bytes: seq, table_name, key_1, key_2, weight and row.
+
+    The keys are the typed delete key, 0 where a table has one column only.  ``row`` is the
+    digest of all typed columns.  A position delivered twice is here twice.
+    """
+    key_1, key_2, row = (F.lit(None).cast(kind) for kind in ("bigint", "bigint", "binary"))
+    for t, names in DELETE_KEYS.items():
+        keys = [typed_field(t, k).cast("bigint") for k in names] + [F.lit(0).cast("bigint")]
+        own = F.col("table_name") == t
+        key_1, key_2 = F.when(own, keys[0]).otherwise(key_1), F.when(own, keys[1]).otherwise(key_2)
+        # A valid date has one spelling, and no field holds the separator.
+        values = [F.get("fields", i) if kind in ("string", "date") else typed_field(t, c) for i, (c, kind) in enumerate(WIRE_SCHEMAS[t])]
+        row = F.when(own, F.unhex(F.md5(F.concat_ws("|", *values)))).otherwise(row)
+    weight = F.when(F.col("op") == "INSERT", 1).otherwise(-1)
+    change = F.struct("table_name", key_1.alias("key_1"), key_2.alias("key_2"), weight.alias("weight"), row.alias("row"))
+    # A filter on the reason would move below the split and repeat it for every check; one on the changes stays.
+    found = F.inline_outer(F.when(F.col("reason").isNull(), F.array(change)))
+    return classify(parse(log)).select("seq", found).where("table_name is not null")
 
 
 def parsed_positions(log: DataFrame) -> DataFrame:
