@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tideview.operators.replay import held_counts
 from tideview.operators.scan import next_values, number_rows, prefix_sums, running_max
+from tideview.sources.changelog import keyed_changes
 
 
 def test_prefix_sums_across_buckets_and_hot_key(spark):
@@ -77,3 +78,13 @@ def test_next_values_move_each_row_once(spark):
     rows = spark.range(10).selectExpr("id as seq", "id % 3 as k")
     plan = next_values(rows, ["k"], "seq", {"next": F.col("seq")})._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_changes_of_equal_rows_are_alike_without_their_text(spark):
+    # Lines made up for the test: the second is the first with other spellings of its numbers.
+    lines = ["INSERT|nation|7|GERMANY|3|note|", " DELETE|nation|07|GERMANY|03|note", "INSERT|nation|7|GERMANY|3|Note|", "INSERT|nation|x|GERMANY|3|note|"]
+    changes = keyed_changes(spark.createDataFrame([*enumerate(lines)], "seq long, line string"))
+    assert changes.columns == ["seq", "table_name", "key_1", "key_2", "weight", "row"]
+    first, second, third = changes.orderBy("seq").collect()
+    assert {(r.table_name, r.key_1, r.key_2) for r in (first, second, third)} == {("nation", 7, 0)}
+    assert (first.weight, second.weight) == (1, -1) and first.row == second.row != third.row
