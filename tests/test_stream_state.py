@@ -15,7 +15,7 @@ from tideview.jobs import checks, dumps, streams
 from tideview.plans.defined_view import DefinedView
 from tideview.schemas import DELETE_KEYS, TABLES, columns, struct_type
 from tideview.streaming import segments
-from tideview.streaming.changefeed import ViewMaintainer, follow_text_log, stream_change_log
+from tideview.streaming.changefeed import CHANGES, ViewMaintainer, follow_text_log, stream_change_log
 
 # Made up: the oven maker and the bakery now share a nation; rows leave, return and arrive late.
 LOCAL = MAKER.replace("|7|", "|6|", 1)
@@ -223,3 +223,9 @@ def test_items_that_wait_at_the_end_are_the_waiting_rows(spark, data_root):
     waiting = duck_rows(duck_connection(folder, ["change_log"]), checks.STREAM_WAITING_ROWS_SQL)
     got = Counter((order, part) for state, order, part in last.values() if state == "waiting")
     assert got == Counter(row[:2] for row in waiting.elements())
+
+
+def test_a_view_over_one_changed_part_is_summed_once(spark):
+    rows = spark.createDataFrame([], CHANGES)
+    plan = streams.OPEN_ORDERS.change({}, {"customer": rows, "orders": rows}, {"customer": rows, "orders": rows})._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Aggregate [") == 1

@@ -14,6 +14,7 @@ keys.  Deletes, returning rows and rows that come late need no cases of their ow
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,14 +85,17 @@ class DefinedView:
         ``old`` and ``new`` have the weighted rows of each table before and after the changes,
         ``delta`` only the changes.  Tables without rows are left out.
         """
-        aliases, total = list(self.tables), None
+        aliases, parts = list(self.tables), []
         for k, alias in enumerate(aliases):
             sources = {a: (new if j < k else delta if j == k else old).get(self.tables[a]) for j, a in enumerate(aliases)}
             if any(rows is None for rows in sources.values()):
                 continue
-            part = self._summed(sources, alias)
-            total = part if total is None else total.unionByName(part)
-        return None if total is None else self.totals(total).where("cnt <> 0 or total <> 0")
+            parts.append(self._summed(sources, alias))
+        if not parts:
+            return None
+        # One part is summed per group already.
+        total = parts[0] if len(parts) == 1 else self.totals(reduce(DataFrame.unionByName, parts))
+        return total.where("cnt <> 0 or total <> 0")
 
     def totals(self, changes: DataFrame, columns: list[str] | None = None) -> DataFrame:
         """Sum changes of the view per group."""
