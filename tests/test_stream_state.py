@@ -229,3 +229,12 @@ def test_a_view_over_one_changed_part_is_summed_once(spark):
     rows = spark.createDataFrame([], CHANGES)
     plan = streams.OPEN_ORDERS.change({}, {"customer": rows, "orders": rows}, {"customer": rows, "orders": rows})._jdf.queryExecution().analyzed().toString()
     assert plan.count("Aggregate [") == 1
+
+
+def test_lines_are_stored_without_a_copy_of_their_fields(spark, scratch):
+    maintainer = ViewMaintainer(spark, f"{scratch}/state")
+    write_log(f"{scratch}/log", BASE_LOG)
+    maintainer.apply(spark.read.parquet(f"{scratch}/log/change_log.parquet"), 0)
+    stored = spark.read.parquet(f"{scratch}/state/lines")
+    assert stored.count() == len(BASE_LOG) and stored.where("fields is not null").isEmpty()
+    assert maintainer.view().count() == 2

@@ -44,18 +44,21 @@ def parse(log: DataFrame) -> DataFrame:
         log.withColumn("_text", strip_edges("line"))
         .where(F.col("_text") != "")
         .withColumn("_pieces", split_pipes(F.col("_text")))
-        .select(
-            "seq",
-            "line",
-            F.get("_pieces", 0).alias("op"),
-            F.get("_pieces", 1).alias("table_name"),
-            F.when(F.size("_pieces") > 2, F.slice("_pieces", F.lit(3), F.size("_pieces") - 2))
-            .otherwise(F.array().cast("array<string>"))
-            .alias("fields"),
-        )
+        .select("seq", "line", F.get("_pieces", 0).alias("op"), F.get("_pieces", 1).alias("table_name"), _fields("_pieces").alias("fields"))
     )
 
 
+def _fields(pieces: Column | str) -> Column:
+    """The pieces of a line behind its op and table name."""
+    return F.when(F.size(pieces) > 2, F.slice(pieces, F.lit(3), F.size(pieces) - 2)).otherwise(F.array().cast("array<string>"))
+
+
+def line_fields(changes: DataFrame) -> DataFrame:
+    """``changes`` with ``fields`` read from ``line`` where they are null."""
+    pieces = changes.withColumn("_text", strip_edges("line")).withColumn("_pieces", split_pipes(F.col("_text")))
+    return pieces.withColumn("fields", F.coalesce("fields", _fields("_pieces"))).drop("_text", "_pieces")
+
+
 # --- typed field checks -------------------------------------------------------
 
 _INTEGER = r"^-?[0-9]+\z"

@@ -206,13 +206,14 @@ class ViewMaintainer:
         """
         if batch_id <= self.last_commit()[1]:
             return
-        lines = cl.classify(cl.parsed_positions(batch.select("seq", "line")))
+        lines = cl.classify(cl.parse(cl.distinct_positions(batch.select("seq", "line"))))
         lines = lines.withColumn("weight", F.when(F.col("op") == "INSERT", 1).when(F.col("op") == "DELETE", -1))
         if self.store.record()["segments"].get("lines"):
             first, last = batch.agg(F.min("seq"), F.max("seq")).first()
             known = self._lines().where(F.col("seq").between(first, last)).select("seq")
             lines = lines.join(known, "seq", "left_anti")
-        self._advance(_with_keys(lines), batch_id, **more)
+        # The line says it all, so its fields are not stored beside it.
+        self._advance(_with_keys(lines).withColumn("fields", F.lit(None).cast("array<string>")), batch_id, **more)
 
     def _advance(self, lines: DataFrame, batch_id: int, **more) -> None:
         """Store new lines and what follows from them, then commit."""
@@ -246,8 +247,8 @@ class ViewMaintainer:
         steps = F.array(
             step(F.when(F.col("new"), F.col("seq")), 1), step(F.when(~F.col("new"), F.col("old_end")), 1), step(F.col("end"), -1),
         )
-        rows = ends.where((F.col("weight") > 0) & moved).select("seq", "table_name", "fields", F.inline(F.filter(steps, lambda s: s["at"].isNotNull())))
-        return rows.select("seq", "at", "w", *_typed_columns(), "table_name")
+        rows = ends.where((F.col("weight") > 0) & moved).select("seq", "table_name", "line", "fields", F.inline(F.filter(steps, lambda s: s["at"].isNotNull())))
+        return cl.line_fields(rows).select("seq", "at", "w", *_typed_columns(), "table_name")
 
     def _net(self, changes: DataFrame) -> DataFrame:
         """Drop changes that cancel: rows that came and went, unless views need to know when."""
