@@ -15,7 +15,7 @@ from tideview.jobs import checks, dumps, streams
 from tideview.plans.defined_view import DefinedView
 from tideview.schemas import DELETE_KEYS, TABLES, columns, struct_type
 from tideview.streaming import segments
-from tideview.streaming.changefeed import CHANGES, ViewMaintainer, follow_text_log, stream_change_log
+from tideview.streaming.changefeed import CHANGES, ViewMaintainer, _number_lines, follow_text_log, stream_change_log
 
 # Made up: the oven maker and the bakery now share a nation; rows leave, return and arrive late.
 LOCAL = MAKER.replace("|7|", "|6|", 1)
@@ -238,3 +238,12 @@ def test_lines_are_stored_without_a_copy_of_their_fields(spark, scratch):
     stored = spark.read.parquet(f"{scratch}/state/lines")
     assert stored.count() == len(BASE_LOG) and stored.where("fields is not null").isEmpty()
     assert maintainer.view().count() == 2
+
+
+def test_text_lines_are_numbered_in_file_order_without_being_moved(spark):
+    # Blocks made up for the test: the second file's lines are read first.
+    lines = [("b", 0, "b1"), ("b", 0, "b2"), ("a", 9, "a3"), ("a", 0, "a1"), ("a", 0, "a2")]
+    rows = spark.createDataFrame(lines, "file string, start long, line string").coalesce(1)
+    numbered = _number_lines(rows.selectExpr("line", "struct(file, start) as block"), 11)
+    assert {r.line: r.seq for r in numbered.collect()} == {"a1": 11, "a2": 12, "a3": 13, "b1": 14, "b2": 15}
+    assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tideview.functions.text import date_text, money_text
-from tideview.operators.scan import next_values, number_rows
+from tideview.operators.scan import next_values
 from tideview.plans.defined_view import DefinedView
 from tideview.plans.history import GROUP, running_totals
 from tideview.plans.shipping import shipping_view
@@ -313,6 +313,19 @@ def stream_change_log(
     query.awaitTermination()
 
 
+def _number_lines(lines: DataFrame, start: int) -> DataFrame:
+    """Number ``lines`` (line, block) from ``start`` in the order of the files, without moving or sorting them.
+
+    One task reads a block of a file from its first line to its last, so ids rise by one
+    within it.  Only the blocks are put in order: one row for many megabytes of text.
+    """
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    blocks = placed.groupBy("block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = F.coalesce(F.sum("n").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shifts = blocks.select("block", (earlier + F.lit(start) - F.col("first")).alias("shift"))
+    return placed.join(F.broadcast(shifts), "block").select((F.col("place") + F.col("shift")).alias("seq"), "line")
+
+
 def follow_text_log(
     spark: SparkSession, path: str, maintainer: ViewMaintainer, publish: Callable[[DataFrame, int], None], **trigger
 ) -> StreamingQuery:
@@ -335,9 +348,7 @@ def follow_text_log(
             if count and first <= done.get("last_file", ""):
                 raise ValueError(f"{first} arrived after {done['last_file']}: new log files need later names")
             before = done.get("lines_read", 0)
-            placed = batch.withColumn("place", F.monotonically_increasing_id())
-            numbered = number_rows(placed, F.col("block"), ["place"], out="seq", start=before + 1)
-            maintainer.apply(numbered, batch_id, lines_read=before + count, last_file=last or done.get("last_file", ""))
+            maintainer.apply(_number_lines(batch, before + 1), batch_id, lines_read=before + count, last_file=last or done.get("last_file", ""))
         publish(maintainer.updates(batch_id), batch_id)
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", f"{maintainer.root}/checkpoint")
