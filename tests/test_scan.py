@@ -1,10 +1,12 @@
 """The skew-tolerant scans agree with a plain in-memory computation."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tideview.operators import replay
 from tideview.operators.replay import held_counts
 from tideview.operators.scan import next_values, number_rows, prefix_sums, running_max
 from tideview.sources.changelog import keyed_changes
@@ -74,6 +76,13 @@ def test_held_counts_move_each_change_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_held_counts_sort_a_bounded_number_of_changes_per_task(spark, monkeypatch):
+    monkeypatch.setattr(replay, "CHANGES_PER_TASK", 10, raising=False)
+    changes = spark.range(5000).selectExpr("id as seq", "1 as weight", "id % 999 as k", "'x' as text")
+    plan = held_counts(changes, ["k"], ["k", "text"])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(k#\d+L, 500\), REPARTITION_BY_NUM", plan)
+
+
 def test_next_values_move_each_row_once(spark):
     rows = spark.range(10).selectExpr("id as seq", "id % 3 as k")
     plan = next_values(rows, ["k"], "seq", {"next": F.col("seq")})._jdf.queryExecution().executedPlan().toString()

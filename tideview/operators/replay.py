@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 from tideview.operators.scan import DEFAULT_BUCKET_WIDTH, frequent_keys, prefix_sums
 
+# Changes that one task sorts by key: few enough to stay in memory also on small executors.
+CHANGES_PER_TASK = 1 << 17
+
 
 def last_deletes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the position of its last DELETE (partial aggregate, skew-safe)."""
@@ -113,17 +116,19 @@ def held_counts(
     columns or is its digest; ``more`` names keys to return.  A DELETE removes all rows of its key, so both are
     running counts of the inserts since the key's last DELETE.  A position that is
     there several times counts once.  Changes travel once, and copies and counts of a
-    key are settled where its changes meet.  Only keys with more than ``width``
+    key are settled where its changes meet.  The number of tasks follows the number of
+    changes, so that none has to sort on disk.  Only keys with more than ``width``
     changes are counted in ranges of positions, over several tasks.
     """
     keys = list(keys)
     digest = row if isinstance(row, Column) else _row_digest(row)
     rows = changes.select(*keys, "seq", F.col("weight").cast("int").alias("weight"), digest.alias("_row"))
+    tasks = max(changes.sparkSession.sparkContext.defaultParallelism, -(-changes.count() // CHANGES_PER_TASK))
     hot = frequent_keys(changes, keys, width)
     if hot is None:
-        counted = _held_in_windows(rows, keys)
+        counted = _held_in_windows(rows.repartition(tasks, *keys), keys)
     else:
-        usual = _held_in_windows(rows.join(hot, keys, "left_anti"), keys)
+        usual = _held_in_windows(rows.join(hot, keys, "left_anti").repartition(tasks, *keys), keys)
         counted = usual.unionByName(_held_over_ranges(rows.join(hot, keys, "left_semi").distinct(), keys, width))
     return counted.select("seq", "weight", *more, F.col("present_rows").cast("long"), F.col("same_rows").cast("long"))
 
