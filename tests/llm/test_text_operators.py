@@ -13,7 +13,7 @@ from tideview.llm.jaccard_join import jaccard_groups
 from tideview.llm.license_scan import license_scan
 from tideview.llm.line_dedup import line_dedup
 from tideview.llm.mixing import mix_sources
-from tideview.llm.quality import quality_rules
+from tideview.llm.quality import BUCKETS, mark_trusted, ngram_counts, quality_rules
 from tideview.llm.secret_scan import find_secrets, secret_scan
 from tideview.llm.substring_dedup import substring_dedup
 from tideview.llm.toxicity import fit_toxicity, score_toxicity
@@ -241,6 +241,18 @@ def test_every_trusted_document_counts(spark):
     assert min(scores[100 + k] for k in range(12)) > max(scores[100 + k] for k in range(12, 24))
 
 
+def test_trusted_texts_are_counted_where_they_are(spark):
+    # One word each, so every document is one n-gram. Some untrusted ids share a bit with a trusted one.
+    rows = [(k, f"w{k}") for k in range(4000)] + [(None, "w"), (0, "w0"), (1, "w1")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    trusted = spark.createDataFrame([(k,) for k in range(0, 6000, 2)], "doc_id long")
+    raw, counted = ngram_counts(documents, trusted)
+    assert (raw.sum() - BUCKETS, counted.sum() - BUCKETS) == (4003, 2001)
+    marked, _ = mark_trusted(documents, trusted)
+    assert marked.where("bit is null").count() > 1
+    assert "Exchange hashpartitioning" not in marked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_page_texts(spark):
     page = lambda body: f"<html><head><title>t</title></head><body>{body}</body></html>"
     article = "<nav><a>Home</a></nav><article><h1>A&amp;B</h1><p>one<b>two</b>\n three<p>Shared words</article><footer>f</footer>"

@@ -26,6 +26,10 @@ BUCKETS = 1 << 14
 LOW_QUANTILE = 0.01
 MARGIN = 4
 MIN_WORDS = 50
+# Bits per trusted id in the table that tells tasks which texts are trusted; the table ends at 32 MB.
+BITS_PER_ID = 32
+MOST_BITS = 1 << 28
+BITMAP_BITS = 1 << 15
 
 _SYMBOLS = np.zeros(256, np.int64)
 _SYMBOLS[list(b"#*$%&|<>")] = 1
@@ -40,21 +44,52 @@ def _ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return np.concatenate([rows, rows[: len(pairs)][whole]]), (hashes >> np.uint64(50)).astype(np.int64)
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    raw, trusted = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-    for batch in batches:
-        flags = np.asarray(batch["trusted"].fill_null(False).to_numpy(zero_copy_only=False), bool)
-        for start, stop in text_chunks(batch["text"]):
-            rows, buckets = _ngram_buckets(*text_bytes(batch["text"].slice(start, stop - start)))
-            raw += np.bincount(buckets, minlength=BUCKETS)
-            trusted += np.bincount(buckets[flags[start:stop][rows]], minlength=BUCKETS)
-    seen = np.flatnonzero(raw)
-    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, raw[seen], trusted[seen])], ["bucket", "raw", "trusted"])
+def mark_trusted(documents: DataFrame, trusted: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Tell which of ``documents`` (doc_id, text) are trusted without moving their texts.
+
+    Returns text and ``bit`` of every document, and a table of bits.  A document is
+    trusted when its bit is set.  Bits come from hashed ids, so other documents may meet
+    a set bit; they are found by their ids alone, and their ``bit`` is null.
+    """
+    spark = documents.sparkSession
+    folder = run_folder(spark, "trusted")
+    ids = documents.select("doc_id").where("doc_id is not null").distinct()
+    ids.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left").write.parquet(f"{folder}/ids")
+    ids = spark.read.parquet(f"{folder}/ids")
+    wanted = min(MOST_BITS, BITS_PER_ID * ids.where("trusted").count())
+    table = np.zeros((max(1, -(-wanted // BITMAP_BITS)), BITMAP_BITS // 8), np.uint8)
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(table.size * 8))
+    set_bits = ids.where("trusted").select(bit.alias("bit"))
+    bitmap = F.bitmap_construct_agg(F.bitmap_bit_position(F.col("bit") + 1)).alias("bitmap")
+    for row in set_bits.groupBy(F.bitmap_bucket_number(F.col("bit") + 1).alias("part")).agg(bitmap).collect():
+        table[row["part"] - 1] = np.frombuffer(row["bitmap"], np.uint8)
+    others = ids.where("trusted is null").select("doc_id", bit.alias("bit")).join(set_bits, "bit", "left_semi")
+    # Read back from files, their size is known before the join, and a small table doesn't make the texts move.
+    others.select("doc_id", F.lit(True).alias("other")).write.parquet(f"{folder}/others")
+    marked = documents.join(spark.read.parquet(f"{folder}/others"), "doc_id", "left")
+    return marked.select("text", F.when(F.expr("doc_id is not null and other is null"), bit).alias("bit")), table.ravel()
+
+
+def _count(table: np.ndarray):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        raw, trusted = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            bits = batch["bit"].fill_null(0).to_numpy()
+            flags = (table[bits >> 3] >> (bits & 7) & 1 == 1) & batch["bit"].is_valid().to_numpy(zero_copy_only=False)
+            for start, stop in text_chunks(batch["text"]):
+                rows, buckets = _ngram_buckets(*text_bytes(batch["text"].slice(start, stop - start)))
+                raw += np.bincount(buckets, minlength=BUCKETS)
+                trusted += np.bincount(buckets[flags[start:stop][rows]], minlength=BUCKETS)
+        seen = np.flatnonzero(raw)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, raw[seen], trusted[seen])], ["bucket", "raw", "trusted"])
+
+    return count
 
 
-def ngram_counts(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Raw and trusted n-grams per bucket, each plus one, from all rows of (text, trusted)."""
-    counts = documents.select("text", "trusted").mapInArrow(_count_batches, "bucket long, raw long, trusted long")
+def ngram_counts(documents: DataFrame, trusted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Raw and trusted n-grams per bucket, each plus one, from all ``documents`` and the distinct ids of trusted ones."""
+    marked, table = mark_trusted(documents, trusted)
+    counts = marked.mapInArrow(_count(table), "bucket long, raw long, trusted long")
     sums = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).toPandas()
     raw, trusted = np.ones(BUCKETS), np.ones(BUCKETS)
     raw[sums["bucket"]] += sums["raw"]
@@ -136,7 +171,7 @@ def quality_rules(documents: DataFrame, labels: DataFrame, low_quantile: float =
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
     trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    counted = ngram_counts(documents.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left"))
+    counted = ngram_counts(documents, trusted)
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, score double, unseen_score double"
     id_type = documents.schema["doc_id"].dataType.simpleString()
     folder = run_folder(spark, "quality")
