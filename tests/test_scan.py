@@ -47,6 +47,13 @@ def test_next_values_look_behind_each_row(spark, width):
     assert {(r.k, r.seq, r.next) for r in got.collect()} == want
 
 
+def test_next_values_stay_the_same_when_more_rows_are_counted(spark):
+    df = spark.range(12).selectExpr("id as seq", "id % 2 as k")
+    more = spark.range(40).selectExpr("id % 4 as k")
+    got = next_values(df, ["k"], "seq", {"next": F.col("seq")}, width=8, counted=more)
+    assert sorted((r.seq, r.next) for r in got.collect()) == [(s, s + 2 if s < 10 else None) for s in range(12)]
+
+
 @pytest.mark.parametrize("width", [4, 12, 1 << 20])
 def test_held_counts_by_key_and_row(spark, width):
     rng = random.Random(11)

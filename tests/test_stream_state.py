@@ -7,6 +7,8 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brute import decoded_changes, history_rows, views_by_position
 from compare import diff, duck_connection, duck_rows, spark_rows
@@ -14,7 +16,7 @@ from logs import BAKERY, BASE_LOG, FRANCE, GERMANY, MAKER, ORDER, OVENS, SPARES,
 from tideview.jobs import checks, dumps, streams
 from tideview.plans.defined_view import DefinedView
 from tideview.schemas import DELETE_KEYS, TABLES, columns, struct_type
-from tideview.streaming import segments
+from tideview.streaming import changefeed, segments
 from tideview.streaming.changefeed import CHANGES, ViewMaintainer, _number_lines, follow_text_log, stream_change_log
 
 # Made up: the oven maker and the bakery now share a nation; rows leave, return and arrive late.
@@ -132,6 +134,31 @@ def test_a_stream_starts_from_stored_rows_and_their_copies(spark, scratch):
     assert view(maintainer) == start | {"1995-06-01": (Decimal("200.0000"), 2), "1996-04-20": (Decimal("250.5000"), 1)}
 
 
+def test_stored_rows_start_a_stream_without_a_search_for_deletes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(changefeed, "next_values", lambda *args, **more: pytest.fail("stored rows were searched for deletes"))
+    maintainer = ViewMaintainer(spark, f"{scratch}/state")
+    maintainer.seed({t: _typed(spark, t, [*BASE_LOG, OVENS]) for t in TABLES})
+    assert maintainer.table_changes("lineitem").where("w = 1 and at = seq and seq < 0").count() == 4
+
+
+def test_lines_delivered_again_count_once_after_a_start_from_stored_rows(spark, scratch):
+    maintainer = ViewMaintainer(spark, f"{scratch}/state")
+    maintainer.seed({t: _typed(spark, t, BASE_LOG) for t in TABLES})
+    batches = [[(1, item(9)), (1, item(9)), (2, delete(OVENS))], [(2, delete(OVENS)), (3, OVENS), (1, item(9))]]
+    for k, rows in enumerate(batches):
+        maintainer.apply(spark.createDataFrame(rows, "seq long, line string"), k)
+    assert {r.l_partkey: r.n for r in maintainer.tables()["lineitem"].groupBy("l_partkey").agg(F.count("*").alias("n")).collect()} == {5: 1, 6: 1, 7: 1, 9: 1}
+
+
+def test_partition_values_are_known_without_reading_rows(spark, scratch):
+    store = segments.SegmentStore(spark, scratch)
+    segment = store.write("rows", spark.sql("select id, id % 2 as part from range(4)"), ["part"])
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("part", T.LongType())])
+    spark.sparkContext.setJobGroup(scratch, "partition values")
+    assert store.values("rows", schema, segment, "part") == ["0", "1"]
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)) == []
+
+
 def test_text_log_is_followed_until_stopped(spark, scratch):
     folder, printed = f"{scratch}/log", []
     os.makedirs(folder)

stream_view_from_base: read stored lines fewer times per batch

Symptom: Starting the view from the stored tables and applying the log read every row about ten times, over many repeated stages.
Evidence: Whole tables were scanned only to list table names, key folders and log files. Stored rows, which delete nothing, were still sorted to look for deletes, and the join with earlier lines was worked out twice, once just to count keys.
Fix: Names come from the folders and file listing. Stored rows go straight to the table changes. Keys are counted without the join, and positions are compared with earlier lines only once a batch of the log is stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1816 -> 1686 s, shuffle 4.53 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 3.28 GB, longest task 30 -> 48 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 8560 -> 6716 s, shuffle 28.80 -> 22.34 GB, spill 0.00 -> 0.00 GB, read 25.68 -> 19.97 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 1678 -> 1678 MB; with hot keys, at 1 GB of input CPU 1698 -> 1584 s, shuffle 4.55 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 3.25 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -37,7 +37,8 @@ def state_folder(spark: SparkSession, folder: str, name: str) -> str:
     The first log file is part of the name: if it was replaced, so was the log, and the
     job starts afresh.
     """
-    file = spark.read.parquet(f"{folder}/{LOG_FILES}").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    # One row per file: as binary files they are listed, and their content isn't read.
+    file = spark.read.format("binaryFile").load(f"{folder}/{LOG_FILES}").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
     first = file.groupBy().agg(F.min(F.struct("*")).cast("string")).first()[0]
     return stable_folder(spark, name, f"{folder} {first}")
 

@@ -96,16 +96,18 @@ def running_max(
 
 
 def next_values(
-    df: DataFrame, keys: Sequence[str], order: str, values: dict[str, Column], width: int = DEFAULT_BUCKET_WIDTH
+    df: DataFrame, keys: Sequence[str], order: str, values: dict[str, Column], width: int = DEFAULT_BUCKET_WIDTH,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Add, per key, the smallest of each of ``values`` among rows with a strictly larger order.
 
     ``values`` must not fall as the order rises, so the smallest is the next one; null
     where no later row has one.  Only keys with more than ``width`` rows are split into
-    ranges; all others need one window and no join.
+    ranges; all others need one window and no join.  Rows are counted in ``counted``, if given:
+    the keys of ``df`` and maybe more, where these are cheaper to read than ``df`` is.
     """
     keys = list(keys)
-    hot = frequent_keys(df, keys, width)
+    hot = frequent_keys(df if counted is None else counted, keys, width)
     if hot is None:
         return _next_in_window(df, keys, order, values)
     usual = _next_in_window(df.join(hot, keys, "left_anti").select(*df.columns), keys, order, values)

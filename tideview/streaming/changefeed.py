@@ -37,6 +37,8 @@ from tideview.streaming.segments import SegmentStore
 # Folders that lines are spread over by their delete key; a batch reads those of its keys.
 KEY_PARTS = 16
 REJECTED = -1
+# Batch id of the stored rows that a log starts from.
+SEED = -1
 
 LINES = T.StructType(
     [T.StructField(n, t) for n, t in [
@@ -197,7 +199,7 @@ class ViewMaintainer:
             rows = part if rows is None else rows.unionByName(part)
         nothing = F.lit(None).cast("string")
         rows = rows.select((-1 - F.monotonically_increasing_id()).alias("seq"), nothing.alias("line"), nothing.alias("reason"), "table_name", F.lit(1).alias("weight"), "fields")
-        self._advance(_with_keys(rows), -1)
+        self._advance(_with_keys(rows), SEED)
 
     def apply(self, batch: DataFrame, batch_id: int, **more) -> None:
         """Apply raw log rows (seq, line, ...) as batch ``batch_id``; idempotent.
@@ -208,7 +210,8 @@ class ViewMaintainer:
             return
         lines = cl.classify(cl.parse(cl.distinct_positions(batch.select("seq", "line"))))
         lines = lines.withColumn("weight", F.when(F.col("op") == "INSERT", 1).when(F.col("op") == "DELETE", -1))
-        if self.store.record()["segments"].get("lines"):
+        # Stored rows of a seed have no position of the log.
+        if self.last_commit()[1] > SEED:
             first, last = batch.agg(F.min("seq"), F.max("seq")).first()
             known = self._lines().where(F.col("seq").between(first, last)).select("seq")
             lines = lines.join(known, "seq", "left_anti")
@@ -223,9 +226,9 @@ class ViewMaintainer:
         valid = store.read("lines", LINES, [new_lines]).where(F.col("part") != REJECTED)
         valid = valid.where(F.col("table_name").isin(*self.kept))
         if self.kept:
-            new_changes = store.write("changes", self._changes(valid), ["table_name"])
-            changes = store.read("changes", CHANGES, [new_changes])
-            touched = [r["table_name"] for r in changes.select("table_name").distinct().collect()]
+            rows = self._arrivals(valid) if batch_id == SEED else self._changes(valid, new_lines)
+            new_changes = store.write("changes", rows, ["table_name"])
+            touched = store.values("changes", CHANGES, new_changes, "table_name")
             if touched:
                 self._change_views(new_changes, touched, seen, batch_id, segments)
                 seen |= set(touched)
@@ -233,15 +236,24 @@ class ViewMaintainer:
         segments["lines"] = store.extend("lines", LINES, new_lines, ["part"])
         store.commit(batch_id, segments, tables=sorted(seen), **more)
 
-    def _changes(self, valid: DataFrame) -> DataFrame:
+    @staticmethod
+    def _arrivals(inserts: DataFrame) -> DataFrame:
+        """Rows that come with a seed.  It deletes nothing, so none of them has to look for its end."""
+        rows = inserts.select("seq", F.col("seq").alias("at"), F.lit(1).alias("w"), "table_name", "fields")
+        return rows.select("seq", "at", "w", *_typed_columns(), "table_name")
+
+    def _changes(self, valid: DataFrame, new_lines: list) -> DataFrame:
         """Rows that come or go because of new lines, at the positions where they do."""
-        lines = valid.withColumn("new", F.lit(True))
+        lines, keys = valid.withColumn("new", F.lit(True)), valid.select("key")
         if self.store.record()["segments"].get("lines"):
-            parts = [r["part"] for r in valid.select("part").distinct().collect()]
-            known = self._lines().where(F.col("part").isin(*parts)).join(valid.select("key").distinct(), "key", "left_semi")
+            parts = [int(p) for p in self.store.values("lines", LINES, new_lines, "part") if int(p) != REJECTED]
+            stored = self._lines().where(F.col("part").isin(*parts))
+            known = stored.join(valid.select("key").distinct(), "key", "left_semi")
             lines = lines.unionByName(known.withColumn("new", F.lit(False)))
+            # Counted without the join, which would be worked out twice.
+            keys = keys.unionByName(stored.select("key"))
         deleted = F.when(F.col("weight") < 0, F.col("seq"))
-        ends = next_values(lines, ["key"], "seq", {"end": deleted, "old_end": F.when(~F.col("new"), deleted)})
+        ends = next_values(lines, ["key"], "seq", {"end": deleted, "old_end": F.when(~F.col("new"), deleted)}, counted=keys)
         moved = F.col("new") | ~F.col("end").eqNullSafe(F.col("old_end"))
         step = lambda at, w: F.struct(at.alias("at"), F.lit(w).alias("w"))
         steps = F.array(

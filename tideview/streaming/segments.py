@@ -10,6 +10,7 @@ that count; folders of a batch that failed midway are never read.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 
@@ -51,6 +52,11 @@ class SegmentStore:
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*[f"{base}/segment={folder}" for folder, _ in segments]).select(*schema.names)
 
+    def values(self, name: str, schema: T.StructType, segment: list, part: str) -> list[str]:
+        """Values of the partition column ``part`` in a segment, from the names of its files; no row is read."""
+        files = self.read(name, schema, [segment]).inputFiles()
+        return sorted({value for file in files for value in re.findall(f"/segment={segment[0]}/(?:.*/)?{part}=([^/]*)/", file)})
+
     def write(self, name: str, rows: DataFrame, parts: list[str], level: int = 0) -> list:
         """Write a segment; it counts once a commit names it."""
         folder = f"s{uuid.uuid4().hex}"
