@@ -80,6 +80,19 @@ def test_repaired_lines_count_at_their_own_positions(spark, scratch):
     assert sorted(r.seq for r in left) == [14, 15, 16]
 
 
+def test_rejected_lines_are_stored_in_the_pass_that_stores_valid_ones(spark, scratch):
+    # Made up: lines without a table, with white space around them, blank, or delivered twice.
+    write_log(scratch, [*DAMAGED, "", "INSERT", "|", f"  {OVENS}\r", "DELETE|region|1|"], copies={3: 2, 4: 3, 8: 2})
+    plain, whole = load(spark, scratch), load(spark, scratch, store=f"{scratch}/kept", parts=corrections.BY_WEIGHT, keep_rejected=True)
+    texts = spark_rows(plain.parsed.join(corrections.cl.rejects(plain.parsed).select("seq"), "seq").select("seq", "line"))
+    assert spark_rows(whole.rejected) == texts and texts.total() == 12
+    names = ["seq", "op", "table_name", "fields", "weight"]
+    assert spark_rows(whole.valid.select(*names)) == spark_rows(plain.valid.select(*names))
+    # Apart, so that no insert is read to find deletes.
+    stored = f"{scratch}/kept/valid_changes/table_name=lineitem"
+    assert {name for name in os.listdir(stored) if name.startswith("weight")} == {"weight=1", "weight=-1"}
+
+
 def test_a_log_without_damage_changes_nothing(spark, scratch):
     write_log(scratch, BASE_LOG)
     rows = corrections.reapply_repaired_lines(spark, scratch).collect()

reapply_repaired_lines: check the log once and read inserts and deletes apart

Symptom: Repairing quarantined lines parsed and checked the whole log twice, and every look at the deletes of a table read its inserts too.
Evidence: Valid changes and the quarantine each started from the raw log with a shuffle of their own. Stored changes were split by table only, so replaying and correcting a table scanned all its changes two times each.
Fix: One pass stores valid changes and, in a partition of their own, the lines that fail. Inserts and deletes of a table are stored in separate partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1130 -> 915 s, shuffle 4.48 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.74 GB, longest task 14 -> 46 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 4885 -> 3553 s, shuffle 26.97 -> 13.82 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 17.21 GB, longest task 18 -> 49 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 1200 -> 935 s, shuffle 4.48 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.74 GB, longest task 22 -> 30 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -22,10 +22,10 @@ def log_path(folder: str) -> str:
     return f"{folder}/change_log.parquet"
 
 
-def load(spark: SparkSession, folder: str, store: str | None = None) -> cl.ChangeLog:
-    """The folder's change log; with ``store``, its valid changes are materialized there."""
+def load(spark: SparkSession, folder: str, store: str | None = None, **layout) -> cl.ChangeLog:
+    """The folder's change log; with ``store``, its valid changes are materialized there (in ``layout``)."""
     log = cl.ChangeLog.read(spark, log_path(folder))
-    return log.materialize(store) if store is not None else log
+    return log.materialize(store, **layout) if store is not None else log
 
 
 def changelog_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,8 @@ from tideview.sources.tables import read_base_tables, read_table
 
 # Ranges of the hash order in which a written log is numbered.
 NUMBERING_RANGES = 1 << 12
+# Inserts and deletes of a table are looked up apart, so they are stored apart.
+BY_WEIGHT = ("table_name", "weight")
 
 
 def _fields(table: str) -> Column:
@@ -163,8 +165,8 @@ def reapply_repaired(
 def reapply_repaired_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the log, then repair quarantined lines and correct the stored tables by them."""
     out = run_folder(spark, "repair")
-    log = load(spark, folder, store=out)
-    cl.rejects(log.parsed).write.parquet(f"{out}/built/quarantine")
+    log = load(spark, folder, store=out, parts=BY_WEIGHT, keep_rejected=True)
+    cl.rejects(cl.parsed_positions(log.rejected)).write.parquet(f"{out}/built/quarantine")
     rp.write_tables(rp.replay(log), f"{out}/built/tables")
     return reapply_repaired(spark, log, f"{out}/built", f"{out}/corrected")
 

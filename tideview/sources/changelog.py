@@ -11,6 +11,8 @@ a redelivered run that land in the same input split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,6 +123,21 @@ def valid_changes(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _valid_or_text(log: DataFrame) -> DataFrame:
+    """One row per ``seq``: a valid change without its text, and of any other line only the text.
+
+    Lines are checked before the de-duplication, so that their text and fields don't both travel.
+    The weight stands for ``op``.
+    """
+    valid = F.col("reason").isNull()
+    weight = F.when(F.col("op") == "INSERT", 1).otherwise(-1)
+    row = F.struct(
+        F.when(~valid, F.col("line")).alias("line"), F.when(valid, F.col("table_name")).alias("table_name"),
+        F.when(valid, F.col("fields")).alias("fields"), F.when(valid, weight).alias("weight"),
+    )
+    return classify(parse(log)).select("seq", row.alias("row")).groupBy("seq").agg(F.first("row").alias("row")).select("seq", "row.*")
+
+
 def rejects(parsed: DataFrame) -> DataFrame:
     """Lines that fail validation, verbatim, with the first failing reason."""
     return classify(parsed).where(F.col("reason").isNotNull()).select("seq", "line", "reason")
@@ -194,6 +211,9 @@ def parsed_positions(log: DataFrame) -> DataFrame:
 class ChangeLog:
     """The log's derived views, built once and shared by the jobs that need them."""
 
+    # Lines that fail validation (seq, line), if they were stored.
+    rejected: DataFrame | None = None
+
     def __init__(self, log: DataFrame | None, valid: DataFrame | None = None):
         self.raw = log
         self.parsed = parsed_positions(log.select("seq", "line")) if log is not None else None
@@ -203,19 +223,25 @@ class ChangeLog:
     def read(cls, spark: SparkSession, path: str) -> "ChangeLog":
         return cls(read_change_log(spark, path))
 
-    def materialize(self, folder: str) -> "ChangeLog":
-        """Store the valid changes once, partitioned by table, and read them back.
+    def materialize(self, folder: str, parts: Sequence[str] = ("table_name",), keep_rejected: bool = False) -> "ChangeLog":
+        """Store the valid changes once, partitioned by table (or ``parts``), and read them back.
 
         Jobs that derive several tables from one log then start from a
         Parquet scan (each decoder reads only its table's partition) instead
         of re-parsing the text for every table, and their plans stay small.
         The fields hold all of a valid line, so its text is not stored again.
+        With ``weight`` among the parts, inserts and deletes are read apart.  With
+        ``keep_rejected`` the same pass stores the lines that fail validation, as ``rejected``.
         """
         path = f"{folder}/valid_changes"
-        valid = self.valid.drop("line")
-        valid.write.mode("overwrite").partitionBy("table_name").parquet(path)
-        stored = valid.sparkSession.read.schema(valid.schema).parquet(path)
+        rows = _valid_or_text(self.raw.select("seq", "line")) if keep_rejected else self.valid.drop("line")
+        rows.write.mode("overwrite").partitionBy(*parts).parquet(path)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
         out = ChangeLog(None, valid=stored)
+        if keep_rejected:
+            op = F.when(F.col("weight") > 0, "INSERT").otherwise("DELETE")
+            out.valid = stored.where(F.col("table_name").isNotNull()).drop("line").withColumn("op", op)
+            out.rejected = stored.where(F.col("table_name").isNull()).select("seq", "line")
         out.raw, out.parsed = self.raw, self.parsed
         return out
 
