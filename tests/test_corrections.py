@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections import Counter
 
 import pytest
 
@@ -43,6 +44,17 @@ def test_catch_up_log_applied_to_the_base_gives_the_merged_tables(spark, data_ro
         assert got == want, f"{t}: {diff(got, want)}"
 
 
+def test_net_changes_of_a_key_come_from_one_pass_over_its_rows(spark, scratch):
+    # Made up: keys that gain, keep, lose and replace rows, with repeated and null texts.
+    rows = [(1, ["a"], 1, 3), (1, ["b"], 0, 1), (2, ["a"], 2, 2), (3, ["a"], 2, 0), (4, ["a"], 2, 1), (4, [None], 1, 1), (4, ["c"], 0, 2), (None, ["a"], 2, 1)]
+    spark.createDataFrame(rows, "k long, fields array<string>, before long, after long").write.parquet(f"{scratch}/copies")
+    changes = corrections.net_changes(spark.read.parquet(f"{scratch}/copies"), ["k"])
+    inserts = [("INSERT", "a", 1), ("INSERT", "a", 2), ("INSERT", "b", 1), ("INSERT", "a", 1), ("INSERT", None, 1), ("INSERT", "c", 1), ("INSERT", "c", 2)]
+    assert Counter((r.op, r.fields[0], r.copy) for r in changes.collect()) == Counter([*inserts, ("DELETE", "a", 1), ("DELETE", "a", 1), ("DELETE", None, 1)])
+    # One scan finds the keys that lost rows, the other gives the changes.
+    assert changes._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+
+
 # Made up: damaged lines that can be repaired, and some that can't.
 DAMAGED = [
     OVENS, MAKER, TRAYS.replace("INSERT", "insert"), BAKERY, ORDER.replace("1996-03-11", "1996-3-11"),

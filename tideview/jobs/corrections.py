catch_up_changelog: derive a key's deletes and inserts in one pass

Symptom: Finding the net difference read the stored changes three times per table and the counted rows twice for each step behind them.
Evidence: Looking for deletes scanned the inserts as well. Deletes and inserts were separate branches over the same counted rows, and numbering the changes ran both branches twice.
Fix: The log is stored with inserts and deletes apart, so a search for deletes reads only those. Both kinds of change now come from one pass over the counted rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1333 -> 1220 s, shuffle 5.20 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.09 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4885 -> 5034 s, shuffle 31.46 -> 31.42 GB, spill 0.00 -> 0.00 GB, read 28.92 -> 18.80 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1267 -> 1227 s, shuffle 5.20 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.09 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -64,10 +64,11 @@ def net_changes(copies: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     lost = copies.where("before > after").select(*keys).distinct().withColumn("lost", F.lit(True))
     marked = copies.join(lost, keys, "left").withColumn("lost", F.coalesce("lost", F.lit(False)))
-    deletes = marked.where("lost and before > 0").select(F.lit("DELETE").alias("op"), "fields", F.lit(1).cast("long").alias("copy"))
+    deleted = F.when(F.col("lost") & (F.col("before") > 0), 1).otherwise(0).cast("long")
     added = F.when(F.col("lost"), F.col("after")).otherwise(F.col("after") - F.col("before"))
-    inserts = marked.withColumn("n", added).where("n > 0")
-    return deletes.unionByName(inserts.select(F.lit("INSERT").alias("op"), "fields", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy")))
+    # Both counts of a row come from one pass over the copies.
+    counts = marked.select("fields", deleted.alias("DELETE"), added.alias("INSERT")).unpivot(["fields"], ["DELETE", "INSERT"], "op", "n")
+    return counts.where("n > 0").select("op", "fields", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy"))
 
 
 def catch_up_log(base: dict[str, DataFrame], log: cl.ChangeLog, folder: str) -> DataFrame:
@@ -91,7 +92,7 @@ def catch_up_log(base: dict[str, DataFrame], log: cl.ChangeLog, folder: str) ->
 def catch_up_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """A short log that brings any copy of the base tables up to date, written and read back."""
     out = run_folder(spark, "catch-up")
-    catch_up_log(read_base_tables(spark, folder), load(spark, folder, store=out), out).write.parquet(f"{out}/log")
+    catch_up_log(read_base_tables(spark, folder), load(spark, folder, store=out, parts=BY_WEIGHT), out).write.parquet(f"{out}/log")
     return spark.read.parquet(f"{out}/log")
 
 
